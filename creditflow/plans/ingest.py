@@ -28,6 +28,7 @@ from creditflow.sources.catalog import (
     create_external_table,
     read_snapshot,
     recover_partitions,
+    replace_table,
     write_partitioned,
 )
 from creditflow.sources.landing import Landing
@@ -141,19 +142,10 @@ def commit_ledger(spark: SparkSession, wh: Warehouse, new_ledger: DataFrame) ->
     computed from; the switch is a single catalog update.
     """
     create_database(spark, wh.work_db, f"{wh.root}/work")
-    name = ledger_table(wh)
     path = f"{wh.root}/ledger/version-{uuid.uuid4().hex}"
-    new_ledger.select("run_date", "notebook_name", "status").write.parquet(path)
-    bare = name.replace("`", "")
-    if spark.catalog.tableExists(bare):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(bare)
-    else:
-        spark.sql(
-            f"CREATE TABLE {name} (run_date DATE, notebook_name STRING, status STRING) "
-            f"USING PARQUET LOCATION '{path}'"
-        )
-    return spark.table(name)
+    return replace_table(
+        spark, ledger_table(wh), new_ledger.select("run_date", "notebook_name", "status"), path
+    )
 
 
 def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

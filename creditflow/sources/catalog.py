@@ -187,3 +187,21 @@ def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder ``path`` and point table ``name`` at it.
+
+    The switch is one catalog update, so readers see the old content or the
+    new one, never a partly written folder; the new folder never overlaps the
+    files ``df`` may have been computed from.
+    """
+    df.write.parquet(path)
+    bare = name.replace("`", "")
+    if spark.catalog.tableExists(bare):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(bare)
+    else:
+        cols = _ddl(df.schema)
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING PARQUET LOCATION '{path}'")
+    return spark.table(name)
