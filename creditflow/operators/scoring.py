@@ -335,3 +335,26 @@ def grade_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     g0, g1 = F.col("grade_before"), F.col("grade_after")
     change = F.when(g1 < g0, "up").when(g1 > g0, "down").when(g1 == g0, "same")
     return b.join(a, "member_id", "inner").select("member_id", "grade_before", "grade_after", change.alias("change"))
+
+
+def labelled_components(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """Unweighted component sums of scored rows whose loan is closed, with the outcome.
+
+    ``label`` is 1 when the row's loan is charged off and 0 when fully paid.
+    The loan-status points are left out of the financial sum because the
+    status is the outcome being predicted.
+    """
+    stage = _financial_stage(snap, card)
+    status = F.lower(F.trim(F.col("loan_status")))
+    pts = stage.where(status.isin("charged off", "fully paid")).select(
+        (status == "charged off").cast("int").alias("label"),
+        *_default_points_cols(card),
+        *_financial_points_cols(card),
+        *PAYMENT_POINT_COLS,
+    )
+    return pts.select(
+        _sum(PAYMENT_POINT_COLS).cast("double").alias("payment"),
+        _sum(DEFAULT_POINT_COLS).cast("double").alias("history"),
+        _sum(("home_pts", "credit_limit_pts", "grade_pts")).cast("double").alias("financial"),
+        "label",
+    ).dropna()
