@@ -53,17 +53,15 @@ def average_age(customers: DataFrame) -> DataFrame:
     )
 
 
-def _member_level(customers: DataFrame) -> DataFrame:
+def _member_level(customers: DataFrame, with_age: bool = False) -> DataFrame:
     """First aggregation level: one row per (country, state, member_id)."""
+    measures = [F.count(F.lit(1)).alias("rows"), F.max(is_premium().cast("int")).alias("premium")]
+    if with_age:
+        measures += [F.sum("age").alias("age_sum"), F.count("age").alias("age_n")]
     return (
         customers.where(F.col("country").isNotNull() & F.col("state").isNotNull())
         .groupBy("country", "state", "member_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.max(is_premium().cast("int")).alias("premium"),
-            F.sum("age").alias("age_sum"),
-            F.count("age").alias("age_n"),
-        )
+        .agg(*measures)
     )
 
 
@@ -93,7 +91,7 @@ def premium_percentage(customers: DataFrame) -> DataFrame:
 
 def state_customer_dashboard(customers: DataFrame) -> DataFrame:
     """One row per (country, state): rows, members, premium members, share and mean age."""
-    per_member = _member_level(customers)
+    per_member = _member_level(customers, with_age=True)
     member = F.col("member_id").isNotNull()
     return (
         per_member.groupBy("country", "state")
