@@ -40,6 +40,9 @@ class FeedSpec:
     strip_patterns: dict[str, str] = field(default_factory=dict)
     digit_columns: tuple[str, ...] = ()
 
+    def __hash__(self) -> int:
+        return hash((self.name, self.table, self.key_name, self.key_cols, self.columns))
+
     @property
     def raw_schema(self) -> T.StructType:
         return T.StructType(

@@ -1,18 +1,22 @@
 """The borrower scorecard: eleven point rules, three weights and grade bands.
 
-Each rule is a ``Column -> Column`` function whose branches are tried in order,
-first match wins.  Most rules have no ``otherwise``: an unexpected value yields
-NULL, and a NULL rule makes the weighted score NULL, which is how unscorable
-rows are surfaced instead of being silently defaulted.
-
-Weights are exact decimals so a score carries at most four decimal places and
-grading compares exact values.
+Each rule is a Spark SQL ``CASE`` expression over named columns, whose
+branches are tried in order, first match wins.  Most rules have no ``ELSE``:
+an unexpected value yields NULL, and a NULL rule makes the weighted score
+NULL, which is how unscorable rows are surfaced instead of being silently
+defaulted.
+
+The expression text is generated once per (columns, card) and handed to Spark
+as a single expression, so building a scoring plan costs a few calls into the
+JVM rather than one per branch.  Weights are exact decimals so a score carries
+at most four decimal places and grading compares exact values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,70 +61,103 @@ class Scorecard:
 DEFAULT_CARD = Scorecard()
 
 
-def _c(x) -> Column:
-    return F.col(x) if isinstance(x, str) else x
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _num(name: str) -> str:
+    return f"CAST({_q(name)} AS DOUBLE)"
 
 
-def last_payment_pts(last: str | Column, installment: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+def _case(branches, otherwise=None) -> str:
+    body = " ".join(f"WHEN {cond} THEN {value}" for cond, value in branches)
+    tail = f" ELSE {otherwise}" if otherwise is not None else ""
+    return f"CASE {body}{tail} END"
+
+
+@lru_cache(maxsize=None)
+def last_payment_sql(last: str, installment: str, card: Scorecard = DEFAULT_CARD) -> str:
+    x, i = _num(last), _num(installment)
+    return _case(
+        [
+            (f"{x} < {i} * 0.5", card.very_bad),
+            (f"{x} >= {i} * 0.5 AND {x} < {i}", card.bad),
+            (f"{x} = {i}", card.good),
+            (f"{x} > {i} AND {x} <= {i} * 1.5", card.very_good),
+            (f"{x} > {i} * 1.5", card.excellent),
+        ],
+        otherwise=card.unacceptable,
+    )
+
+
+def last_payment_pts(last: str, installment: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band the last payment against the monthly instalment (compared as doubles)."""
-    x, i = _c(last).cast("double"), _c(installment).cast("double")
-    return (
-        F.when(x < i * 0.5, card.very_bad)
-        .when((x >= i * 0.5) & (x < i), card.bad)
-        .when(x == i, card.good)
-        .when((x > i) & (x <= i * 1.5), card.very_good)
-        .when(x > i * 1.5, card.excellent)
-        .otherwise(card.unacceptable)
+    return F.expr(last_payment_sql(last, installment, card))
+
+
+@lru_cache(maxsize=None)
+def total_payment_sql(total: str, funded: str, card: Scorecard = DEFAULT_CARD) -> str:
+    t, f = _num(total), _num(funded)
+    return _case(
+        [
+            (f"{t} >= {f} * 0.5", card.very_good),
+            (f"{t} < {f} * 0.5 AND {t} > 0", card.good),
+            (f"{t} = 0 OR {t} IS NULL", card.unacceptable),
+        ]
     )
 
 
-def total_payment_pts(total: str | Column, funded: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+def total_payment_pts(total: str, funded: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band the total repaid against the investor-funded amount.
 
     Negative totals, or a missing funded amount with a non-zero total, match
     no branch and give NULL.
     """
-    t, f = _c(total).cast("double"), _c(funded).cast("double")
-    return (
-        F.when(t >= f * 0.5, card.very_good)
-        .when((t < f * 0.5) & (t > 0), card.good)
-        .when((t == 0) | t.isNull(), card.unacceptable)
-    )
-
-
-def _count_pts(n: Column, worst: int, card: Scorecard) -> Column:
-    return (
-        F.when(n == 0, card.excellent)
-        .when(n.between(1, 2), card.bad)
-        .when(n.between(3, 5), card.very_bad)
-        .when((n > 5) | n.isNull(), worst)
+    return F.expr(total_payment_sql(total, funded, card))
+
+
+@lru_cache(maxsize=None)
+def count_sql(n: str, worst: int, card: Scorecard = DEFAULT_CARD) -> str:
+    c = _q(n)
+    return _case(
+        [
+            (f"{c} = 0", card.excellent),
+            (f"{c} BETWEEN 1 AND 2", card.bad),
+            (f"{c} BETWEEN 3 AND 5", card.very_bad),
+            (f"{c} > 5 OR {c} IS NULL", worst),
+        ]
     )
 
 
-def delinq_pts(n: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+def delinq_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band delinquencies in the last two years; negative counts give NULL."""
-    return _count_pts(_c(n), card.unacceptable, card)
+    return F.expr(count_sql(n, card.unacceptable, card))
 
 
-def public_records_pts(n: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+def public_records_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band public records; above five or unknown scores very bad, not zero."""
-    return _count_pts(_c(n), card.very_bad, card)
+    return F.expr(count_sql(n, card.very_bad, card))
 
 
-def public_bankruptcies_pts(n: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+def public_bankruptcies_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band public bankruptcies."""
-    return _count_pts(_c(n), card.unacceptable, card)
+    return F.expr(count_sql(n, card.unacceptable, card))
 
 
-def enq_pts(n: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+def enq_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band credit enquiries in the last six months."""
-    return _count_pts(_c(n), card.unacceptable, card)
+    return F.expr(count_sql(n, card.unacceptable, card))
 
 
-def hardship_pts(flag: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+@lru_cache(maxsize=None)
+def hardship_sql(flag: str, card: Scorecard = DEFAULT_CARD) -> str:
+    f = _q(flag)
+    return _case([(f"{f} = 'N'", card.very_good), (f"{f} = 'Y' OR {f} IS NULL", card.bad)])
+
+
+def hardship_pts(flag: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Score the hardship flag: exactly ``N`` is good, ``Y`` or unknown bad, else NULL."""
-    f = _c(flag)
-    return F.when(f == "N", card.very_good).when((f == "Y") | f.isNull(), card.bad)
+    return F.expr(hardship_sql(flag, card))
 
 
 # Loan-status and home-ownership rules match lower-cased substrings, in order.
@@ -134,56 +171,67 @@ LOAN_STATUS_TERMS = (
 HOME_TERMS = (("own", "excellent"), ("rent", "good"), ("mortgage", "bad"))
 
 
-def loan_status_pts(status: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+def _contains(col_sql: str, term: str) -> str:
+    return f"contains({col_sql}, '{term}')"
+
+
+@lru_cache(maxsize=None)
+def loan_status_sql(status: str, card: Scorecard = DEFAULT_CARD) -> str:
+    s = f"lower({_q(status)})"
+    return _case(
+        [(" OR ".join(_contains(s, t) for t in terms), getattr(card, level)) for terms, level in LOAN_STATUS_TERMS]
+    )
+
+
+def loan_status_pts(status: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Score the loan status by substring of its lower-cased text."""
-    s = F.lower(_c(status))
-    expr = None
-    for terms, level in LOAN_STATUS_TERMS:
-        cond = None
-        for t in terms:
-            cond = s.contains(t) if cond is None else cond | s.contains(t)
-        pts = getattr(card, level)
-        expr = F.when(cond, pts) if expr is None else expr.when(cond, pts)
-    return expr
-
-
-def home_pts(ownership: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+    return F.expr(loan_status_sql(status, card))
+
+
+@lru_cache(maxsize=None)
+def home_sql(ownership: str, card: Scorecard = DEFAULT_CARD) -> str:
+    h = f"lower({_q(ownership)})"
+    branches = [(_contains(h, term), getattr(card, level)) for term, level in HOME_TERMS]
+    branches.append((f"{_contains(h, 'any')} OR {h} IS NULL", card.very_bad))
+    return _case(branches)
+
+
+def home_pts(ownership: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Score home ownership by substring; ``any`` or unknown is very bad, others NULL."""
-    h = F.lower(_c(ownership))
-    expr = None
-    for term, level in HOME_TERMS:
-        pts = getattr(card, level)
-        expr = F.when(h.contains(term), pts) if expr is None else expr.when(h.contains(term), pts)
-    return expr.when(h.contains("any") | h.isNull(), card.very_bad)
+    return F.expr(home_sql(ownership, card))
 
 
 # Funded amount as a share of the total credit limit: upper bound and level.
 CREDIT_LIMIT_BANDS = (
-    (0.10, "excellent"),
-    (0.20, "very_good"),
-    (0.30, "good"),
-    (0.50, "bad"),
-    (0.70, "very_bad"),
+    ("0.10", "excellent"),
+    ("0.20", "very_good"),
+    ("0.30", "good"),
+    ("0.50", "bad"),
+    ("0.70", "very_bad"),
 )
 
 
-def credit_limit_pts(funded: str | Column, limit: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
+@lru_cache(maxsize=None)
+def credit_limit_sql(funded: str, limit: str, card: Scorecard = DEFAULT_CARD) -> str:
+    f, lim = _num(funded), _num(limit)
+    branches, lower = [], None
+    for share, level in CREDIT_LIMIT_BANDS:
+        cond = f"{f} <= {lim} * {share}"
+        if lower is not None:
+            cond = f"{f} > {lim} * {lower} AND {cond}"
+        branches.append((cond, getattr(card, level)))
+        lower = share
+    branches.append((f"{f} > {lim} * {lower}", card.unacceptable))
+    return _case(branches)
+
+
+def credit_limit_pts(funded: str, limit: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band the funded amount against the credit limit; NULL if either is NULL.
 
     Compares ``funded <= limit * share`` (multiplying, never dividing) so a
-    zero limit is handled without a division.
+    zero limit needs no division.
     """
-    f, lim = _c(funded).cast("double"), _c(limit).cast("double")
-    expr = None
-    lower = None
-    for share, level in CREDIT_LIMIT_BANDS:
-        cond = f <= lim * share
-        if lower is not None:
-            cond = (f > lim * lower) & cond
-        pts = getattr(card, level)
-        expr = F.when(cond, pts) if expr is None else expr.when(cond, pts)
-        lower = share
-    return expr.when(f > lim * lower, card.unacceptable)
+    return F.expr(credit_limit_sql(funded, limit, card))
 
 
 # Grade letters with the point level of their sub-grade 1.  F and G share the
@@ -198,30 +246,43 @@ GRADE_LEVELS = (
 )
 
 
-def grade_pts(grade: str | Column, sub_grade: str | Column, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Grade base points times the sub-grade factor, as an exact decimal.
+def _in(col_sql: str, values) -> str:
+    return f"{col_sql} IN ({', '.join(repr(v) for v in values)})"
 
-    A sub-grade of another letter (``A`` with ``B1``) matches nothing: NULL.
-    """
-    g, sg = _c(grade), _c(sub_grade)
-    expr = None
+
+@lru_cache(maxsize=None)
+def grade_sql(grade: str, sub_grade: str, card: Scorecard = DEFAULT_CARD) -> str:
+    g, sg = _q(grade), _q(sub_grade)
+    branches = []
     for letters, level in GRADE_LEVELS:
         base = Decimal(getattr(card, level))
         for k, factor in enumerate(card.subgrade_factors, start=1):
-            cond = g.isin(*letters) & sg.isin(*[f"{x}{k}" for x in letters])
-            pts = F.lit((base * factor).quantize(Decimal("0.01"))).cast("decimal(10,2)")
-            expr = F.when(cond, pts) if expr is None else expr.when(cond, pts)
-    return expr
+            pts = (base * factor).quantize(Decimal("0.01"))
+            cond = f"{_in(g, letters)} AND {_in(sg, [f'{x}{k}' for x in letters])}"
+            branches.append((cond, f"CAST({pts} AS DECIMAL(10,2))"))
+    return _case(branches)
+
+
+def grade_pts(grade: str, sub_grade: str, card: Scorecard = DEFAULT_CARD) -> Column:
+    """Grade base points times the sub-grade factor, as an exact decimal.
+
+    A sub-grade of another letter (``A`` with ``B1``) matches nothing: NULL.
+    """
+    return F.expr(grade_sql(grade, sub_grade, card))
+
+
+@lru_cache(maxsize=None)
+def grade_for_sql(score: str, bands: tuple, grades: tuple) -> str:
+    s = _q(score)
+    branches = [(f"{s} > {threshold}", f"'{letter}'") for threshold, letter in zip(bands, grades)]
+    branches.append((f"{s} <= {bands[-1]}", f"'{grades[len(bands)]}'"))
+    return _case(branches)
 
 
-def grade_for(score: str | Column, bands, grades=DEFAULT_CARD.grades) -> Column:
+def grade_for(score: str, bands, grades=DEFAULT_CARD.grades) -> Column:
     """Map a score to a letter: above ``bands[0]`` the first grade, and so on.
 
     The last grade catches every remaining non-NULL score; a NULL score stays
-    NULL (no ``otherwise``).
+    NULL (no ``ELSE``).
     """
-    s = _c(score)
-    expr = None
-    for threshold, letter in zip(bands, grades):
-        expr = F.when(s > threshold, letter) if expr is None else expr.when(s > threshold, letter)
-    return expr.when(s <= bands[-1], grades[len(bands)])
+    return F.expr(grade_for_sql(score, tuple(bands), tuple(grades)))

@@ -13,37 +13,53 @@ it runs inside one scan stage with no shuffle.  Per feed, in order:
 from __future__ import annotations
 
 import datetime as dt
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.feeds import ACCOUNTS, CUSTOMERS, DEFAULTERS, INVESTORS, LOANS, PAYMENTS, FeedSpec
-from creditflow.functions.columns import digits_to_int, surrogate_key
 
 
-def _run_date(run_date: dt.date | str | Column) -> Column:
-    if isinstance(run_date, Column):
-        return run_date.cast("date")
-    return F.lit(run_date).cast("date")
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def clean_feed(raw: DataFrame, spec: FeedSpec, run_date: dt.date | str | Column) -> DataFrame:
-    """Clean one feed's raw rows into its work-table shape.
+@lru_cache(maxsize=None)
+def clean_sql(spec: FeedSpec) -> tuple[str, ...]:
+    """The cleaner's projection as SQL expressions, ``run_date`` left to the caller.
 
-    ``run_date`` is a date for a one-day load, or a column (such as
-    ``F.col("load_date")``) when several drops are cleaned at once.
+    Equivalent to :func:`surrogate_key`, :func:`strip_tokens`,
+    :func:`digits_to_int` and :func:`nullify_literal` applied in that order;
+    built once per feed and passed to Spark in a single call.
     """
-    cols = [surrogate_key(*spec.key_cols).alias(spec.key_name), _run_date(run_date).alias("run_date")]
+    parts = ", ".join(f"CAST({_q(c)} AS STRING)" for c in spec.key_cols)
+    exprs = [f"sha2(concat({parts}), 256) AS {_q(spec.key_name)}"]
     for name, typ, _ in spec.columns:
-        c = F.col(name)
+        c = _q(name)
         if name in spec.strip_patterns:
-            c = F.regexp_replace(c, spec.strip_patterns[name], "")
+            c = f"regexp_replace({c}, '{spec.strip_patterns[name]}', '')"
         if name in spec.digit_columns:
-            c = digits_to_int(c)
+            c = f"try_cast(trim(regexp_replace({c}, '[^0-9]', ' ')) AS INT)"
         elif spec.nullify_literal and typ == "string":
-            c = F.nullif(c, F.lit("null"))
-        cols.append(c.alias(spec.clean_name(name)))
-    return raw.select(*cols)
+            c = f"nullif({c}, 'null')"
+        exprs.append(f"{c} AS {_q(spec.clean_name(name))}")
+    return tuple(exprs)
+
+
+def clean_feed(raw: DataFrame, spec: FeedSpec, run_date: dt.date | str | Column) -> DataFrame:
+    """Clean one feed's raw rows into its work-table shape.
+
+    ``run_date`` is a date for a one-day load, or a column (such as
+    ``F.col("load_date")``) when several drops are cleaned at once.
+    """
+    if isinstance(run_date, Column):
+        raw = raw.withColumn("__run_date", run_date.cast("date"))
+        day = "__run_date AS run_date"
+    else:
+        day = f"DATE '{dt.date.fromisoformat(str(run_date)).isoformat()}' AS run_date"
+    key, *cols = clean_sql(spec)
+    return raw.selectExpr(key, day, *cols)
 
 
 def clean_customers(raw: DataFrame, run_date) -> DataFrame:

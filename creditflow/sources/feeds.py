@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from creditflow.feeds import FeedSpec
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(df: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bind the first columns of ``df`` to the feed's schema by position.
 
@@ -23,13 +27,9 @@ def conform(df: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFr
     the feed columns; any other extra column is dropped.
     """
     src = [c for c in df.columns if c not in keep][: len(spec.columns)]
-    cols = [
-        F.col(s).cast(t).alias(n) if s != n else F.col(s).cast(t)
-        for s, (n, t, _) in zip(src, spec.columns)
-    ]
-    for n, _, _ in spec.columns[len(src):]:
-        cols.append(F.lit(None).cast(spec.raw_schema[n].dataType).alias(n))
-    return df.select(*cols, *[F.col(k) for k in keep])
+    exprs = [f"CAST({_q(s)} AS {t}) AS {_q(n)}" for s, (n, t, _) in zip(src, spec.columns)]
+    exprs += [f"CAST(NULL AS {t}) AS {_q(n)}" for n, t, _ in spec.columns[len(src):]]
+    return df.selectExpr(*exprs, *[_q(k) for k in keep])
 
 
 def read_feed(

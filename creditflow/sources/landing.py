@@ -74,7 +74,17 @@ class Landing:
         return out.distinct()
 
     def latest_load_date(self, feeds=SCORED_FEEDS, offset: int = 0) -> dt.date | None:
-        """The most recent load date in ``feeds`` (``offset=1`` the one before)."""
+        """The most recent load date in ``feeds`` (``offset=1`` the one before).
+
+        The latest date is one job of map-side maxima; earlier offsets rank the
+        distinct dates, whose number is the number of drop days.
+        """
+        if offset == 0:
+            out = None
+            for f in feeds:
+                m = self.table(f).agg(F.max("load_date").alias("d"))
+                out = m if out is None else out.union(m)
+            return out.agg(F.max("d")).first()[0]
         rows = (
             self.load_dates(feeds)
             .where(F.col("load_date").isNotNull())
