@@ -52,6 +52,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "charge_off_rate_by_state": reports.charge_off_rate_by_state,
     "member_loan_profile": reports.member_loan_profile,
     "stratified_loan_sample": reports.stratified_loan_sample,
+    "vintage_charge_off_rates": reports.vintage_charge_off_rates,
+    "status_roll_rates": reports.status_roll_rates,
     "loan_current_state": reports.loan_current_state,
     "loan_status_history": reports.loan_status_history,
     "customer_current_state": reports.customer_current_state,

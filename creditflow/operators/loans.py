@@ -245,3 +245,50 @@ def stratified_sample(loans: DataFrame, accounts: DataFrame, fraction: float = 0
         int(fraction * buckets)
     )
     return graded.where(pick).select("grade", "loan_id")
+
+
+def vintage_charge_off_rates(loans: DataFrame) -> DataFrame:
+    """Charge-off rate of each issue-month cohort (vintage) among its closed loans.
+
+    A loan counts as closed when any of its rows is fully paid or charged off,
+    and as charged off when any row says so; the rate divides by closed loans.
+    """
+    status = F.lower(F.trim("loan_status"))
+    per_loan = (
+        loans.where(F.col("loan_id").isNotNull() & F.col("issue_date").isNotNull())
+        .groupBy(F.trunc("issue_date", "month").alias("vintage"), "loan_id")
+        .agg(
+            F.max(status.isin("fully paid", "charged off").cast("int")).alias("closed"),
+            F.max((status == "charged off").cast("int")).alias("co"),
+        )
+    )
+    return (
+        per_loan.groupBy("vintage")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.sum(F.coalesce("closed", F.lit(0))).cast("long").alias("closed"),
+            F.sum(F.coalesce("co", F.lit(0))).cast("long").alias("charged_off"),
+        )
+        .withColumn("charge_off_rate", F.when(F.col("closed") > 0, F.col("charged_off") / F.col("closed")))
+    )
+
+
+def status_roll_rates(history: DataFrame) -> DataFrame:
+    """Transitions between consecutive status periods of a loan, with their share.
+
+    ``history`` is a type-2 status history (one row per period).  Each period
+    followed by another gives one (from, to) transition; ``share`` is the
+    transition's part of all transitions leaving the same status.
+    """
+    moves = history.where(F.col("valid_to").isNotNull()).alias("a").join(
+        history.alias("b"),
+        (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.valid_to") == F.col("b.valid_from")),
+        "inner",
+    )
+    counts = moves.groupBy(
+        F.col("a.loan_status").alias("from_status"), F.col("b.loan_status").alias("to_status")
+    ).agg(F.count(F.lit(1)).alias("transitions"))
+    totals = counts.groupBy(F.col("from_status").alias("_from")).agg(F.sum("transitions").alias("_out"))
+    return counts.join(totals, F.col("from_status").eqNullSafe(F.col("_from")), "inner").select(
+        "from_status", "to_status", "transitions", (F.col("transitions") / F.col("_out")).alias("share")
+    )

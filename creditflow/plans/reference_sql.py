@@ -483,6 +483,23 @@ SELECT {key}, v AS {value}, load_date AS valid_from,
 LOAN_STATUS_HISTORY_SQL = _type2("loan_details", "loan_id", "loan_status")
 PREMIUM_STATUS_HISTORY_SQL = _type2("loan_customer_data", "cust_id", "prm_status")
 
+VINTAGE_CHARGE_OFF_RATES_SQL = """WITH l AS (SELECT CAST(date_trunc('month', issue_date) AS DATE) AS vintage, loan_id,
+  bool_or(lower(trim(loan_status)) IN ('fully paid', 'charged off')) AS closed,
+  bool_or(lower(trim(loan_status)) = 'charged off') AS co
+  FROM loan_details WHERE loan_id IS NOT NULL AND issue_date IS NOT NULL GROUP BY 1, 2)
+SELECT vintage, count(*) AS loans, count(*) FILTER (WHERE closed) AS closed,
+  count(*) FILTER (WHERE co) AS charged_off,
+  CASE WHEN count(*) FILTER (WHERE closed) = 0 THEN NULL
+       ELSE count(*) FILTER (WHERE co) / count(*) FILTER (WHERE closed) END AS charge_off_rate
+FROM l GROUP BY vintage"""
+
+STATUS_ROLL_RATES_SQL = f"""WITH h AS ({LOAN_STATUS_HISTORY_SQL}),
+m AS (SELECT a.loan_status AS from_status, b.loan_status AS to_status FROM h a
+  JOIN h b ON a.loan_id = b.loan_id AND a.valid_to = b.valid_from),
+c AS (SELECT from_status, to_status, count(*) AS transitions FROM m GROUP BY ALL)
+SELECT from_status, to_status, transitions,
+  transitions / sum(transitions) OVER (PARTITION BY from_status) AS share FROM c"""
+
 #: Report name -> reference SQL, for every report whose result is fully defined.
 REFERENCE_SQL = {
     "payment_points": PAYMENT_POINTS_SQL,
@@ -544,4 +561,6 @@ REFERENCE_SQL = {
     "payment_latest_snapshot": PAYMENT_LATEST_SNAPSHOT_SQL,
     "loan_status_history": LOAN_STATUS_HISTORY_SQL,
     "premium_status_history": PREMIUM_STATUS_HISTORY_SQL,
+    "vintage_charge_off_rates": VINTAGE_CHARGE_OFF_RATES_SQL,
+    "status_roll_rates": STATUS_ROLL_RATES_SQL,
 }

@@ -264,3 +264,13 @@ def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 premium flag history."""
     return history.premium_status_history(Landing(spark, data_dir).raw("loan_customer_data"))
+
+
+def vintage_charge_off_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge-off rate per issue-month cohort."""
+    return loans.vintage_charge_off_rates(Landing(spark, data_dir).raw("loan_details"))
+
+
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a loan's status moves from one value to another between periods."""
+    return loans.status_roll_rates(history.loan_status_history(Landing(spark, data_dir).raw("loan_details")))
