@@ -75,11 +75,15 @@ def top_investors_by_country(investors: DataFrame, k: int = 5) -> DataFrame:
 
 
 def investor_orphan_shares(investors: DataFrame, loans: DataFrame) -> DataFrame:
-    """Investor rows whose loan_id is NULL or matches no delivered loan."""
+    """Investor rows whose loan_id is NULL or matches no delivered loan.
+
+    Rows without a loan id skip the anti-join (they cannot match).
+    """
+    cols = ["investor_loan_id", "loan_id", "investor_id", "loan_funded_amt", "load_date"]
+    shares = investors.select(*cols)
     loan_ids = loans.select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
-    return investors.select("investor_loan_id", "loan_id", "investor_id", "loan_funded_amt", "load_date").join(
-        loan_ids, "loan_id", "left_anti"
-    ).select("investor_loan_id", "loan_id", "investor_id", "loan_funded_amt", "load_date")
+    keyed = shares.where(F.col("loan_id").isNotNull()).join(loan_ids, "loan_id", "left_anti").select(*cols)
+    return keyed.unionByName(shares.where(F.col("loan_id").isNull()))
 
 
 def investor_profile_counts(investors: DataFrame) -> DataFrame:

@@ -96,16 +96,18 @@ def surrogate_key_collisions(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphan_member_records(feeds: Mapping[str, DataFrame], customers: DataFrame) -> DataFrame:
-    """Loan-level rows whose member has no customer record (NULL member included)."""
-    members = customers.select("mem_id").where(F.col("mem_id").isNotNull()).distinct()
-    return _union_all(
-        [
-            df.select("loan_id", "mem_id", "load_date")
-            .join(members, "mem_id", "left_anti")
-            .select(F.lit(feed).alias("feed"), "loan_id", "mem_id", "load_date")
-            for feed, df in feeds.items()
-        ]
+    """Loan-level rows whose member has no customer record (NULL member included).
+
+    The feeds are stacked and checked with a single anti-join, so the customer
+    side is shuffled once.  Rows without a member id are orphans by definition
+    and skip the join instead of crowding the partition NULL keys hash to.
+    """
+    rows = _union_all(
+        [df.select(F.lit(feed).alias("feed"), "loan_id", "mem_id", "load_date") for feed, df in feeds.items()]
     )
+    members = customers.select("mem_id").where(F.col("mem_id").isNotNull()).distinct()
+    keyed = rows.where(F.col("mem_id").isNotNull()).join(members, "mem_id", "left_anti")
+    return keyed.select("feed", "loan_id", "mem_id", "load_date").unionByName(rows.where(F.col("mem_id").isNull()))
 
 
 def work_key(df: DataFrame, feed: str) -> DataFrame:
