@@ -52,6 +52,11 @@ class Snapshot:
     loans: DataFrame
     accounts: DataFrame
     by: tuple[str, ...] = ()
+    # Members with at least ``hot_rows`` credit-history rows (the ``max_hot``
+    # largest of them) are spread over ``salts`` tasks; ``salts=1`` turns it off.
+    hot_rows: int = 100_000
+    salts: int = 16
+    max_hot: int = 1024
 
 
 def _on(left: DataFrame, lkey: str, right: DataFrame, rkey: str, by: tuple[str, ...], prefix: str):
@@ -137,19 +142,85 @@ def _null_cols(names, dtype=None) -> list[Column]:
     return out
 
 
-def _credit_history_stage(snap: Snapshot, card: Scorecard) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Defaulters joined to payment points: (keyed rows, unkeyed rows, schema of pp)."""
-    by = snap.by
-    pp = payment_points(snap.payments, snap.customers, card, by).select(
-        *_prefixed(by, "pp_"), *_PP_COLS
+SALT = "_salt"
+
+
+def _hot_members(keyed: DataFrame, snap: Snapshot) -> DataFrame | None:
+    """The members (per ``by`` group) with the most credit-history rows, above the threshold.
+
+    One aggregation job; at most ``max_hot`` rows come back, so the set is a
+    small local relation that is safe to broadcast whatever the data size.
+    Members beyond it stay unsalted, which changes only how work is spread.
+    Returns None when no member is hot, leaving the plan unsalted.
+    """
+    rows = (
+        keyed.groupBy(*snap.by, "d_member")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= snap.hot_rows)
+        .orderBy(F.col("_rows").desc())
+        .limit(snap.max_hot)
+        .select(*snap.by, "d_member")
+        .collect()
+    )
+    if not rows:
+        return None
+    fields = [keyed.schema[b] for b in snap.by] + [keyed.schema["d_member"]]
+    schema = T.StructType(
+        [T.StructField(f"_hot_{f.name}", f.dataType) for f in fields[:-1]]
+        + [T.StructField("_hot_member", T.StringType())]
+    )
+    return keyed.sparkSession.createDataFrame([tuple(r) for r in rows], schema).withColumn("_hot", F.lit(True))
+
+
+def _mark_hot(df: DataFrame, member: str, hot: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    cond = F.col(member) == F.col("_hot_member")
+    for b in by:
+        cond = cond & (F.col(b) == F.col(f"_hot_{b}"))
+    return df.join(F.broadcast(hot), cond, "left").drop("_hot_member", *[f"_hot_{b}" for b in by])
+
+
+def _spread(df: DataFrame, member: str, hot: DataFrame, snap: Snapshot) -> DataFrame:
+    """Give a hot member's driving rows one of ``salts`` salt values, others salt 0."""
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(snap.salts)))
+    return _mark_hot(df, member, hot, snap.by).withColumn(SALT, F.coalesce(salt, F.lit(0).cast("long"))).drop(
+        "_hot"
+    )
+
+
+def _replicate(df: DataFrame, member: str, hot: DataFrame, snap: Snapshot) -> DataFrame:
+    """Copy a hot member's rows once per salt value so each salted task meets them all."""
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(snap.salts - 1).cast("long")))
+    return (
+        _mark_hot(df, member, hot, snap.by)
+        .withColumn(SALT, F.explode(F.coalesce(salts, F.array(F.lit(0).cast("long")))))
+        .drop("_hot")
     )
+
+
+def _credit_history_stage(snap: Snapshot, card: Scorecard):
+    """Defaulters joined to payment points.
+
+    Returns the keyed rows, the rows without a member id, the payment-point
+    frame (for its types), the join keys beyond the member, and the hot-member
+    set (None when salting is off).
+    """
+    by = snap.by
+    pp = payment_points(snap.payments, snap.customers, card, by)
     keyed, unkeyed = _defaulter_sides(snap.defaulters, by)
+    keys, hot = by, None
+    if snap.salts > 1:
+        hot = _hot_members(keyed, snap)
+    if hot is not None:
+        keyed = _spread(keyed, "d_member", hot, snap)
+        pp = _replicate(pp, "member_id", hot, snap)
+        keys = by + (SALT,)
+    pp = pp.select(*_prefixed(keys, "pp_"), *_PP_COLS)
     joined = (
-        keyed.join(pp, _on(keyed, "d_member", pp, "member_id", by, "pp_"), "left")
+        keyed.join(pp, _on(keyed, "d_member", pp, "member_id", keys, "pp_"), "left")
         .withColumn("matched", pp["member_id"].isNotNull())
-        .drop(*[f"pp_{b}" for b in by])
+        .drop(*[f"pp_{b}" for b in keys])
     )
-    return joined, unkeyed, pp
+    return joined, unkeyed, pp, keys, hot
 
 
 def default_points(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
@@ -158,7 +229,7 @@ def default_points(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     Identity and payment points come from the payment side, so a defaulter row
     without a payment or customer match has them all NULL.
     """
-    joined, unkeyed, pp = _credit_history_stage(snap, card)
+    joined, unkeyed, pp, _, _ = _credit_history_stage(snap, card)
     pp_types = dict(pp.dtypes)
     unkeyed = unkeyed.select(
         *snap.by, *[F.lit(None).cast(pp_types[c]).alias(c) for c in _PP_COLS], *_DEF_INPUTS
@@ -170,18 +241,21 @@ def default_points(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
 def _financial_stage(snap: Snapshot, card: Scorecard) -> DataFrame:
     """All rule inputs per scored row, before any point is computed."""
     by = snap.by
-    joined, unkeyed, pp = _credit_history_stage(snap, card)
-    loans = snap.loans.select(
-        *_prefixed(by, "l_"), F.col("member_id").alias("l_member"), *[n for n, _ in _LOAN_INPUTS]
-    )
-    accounts = snap.accounts.select(
-        *_prefixed(by, "a_"), F.col("member_id").alias("a_member"), *[n for n, _ in _ACCOUNT_INPUTS]
+    joined, unkeyed, pp, keys, hot = _credit_history_stage(snap, card)
+    loans = snap.loans.select(*by, "member_id", *[n for n, _ in _LOAN_INPUTS])
+    accounts = snap.accounts.select(*by, "member_id", *[n for n, _ in _ACCOUNT_INPUTS])
+    if hot is not None:
+        loans = _replicate(loans, "member_id", hot, snap)
+        accounts = _replicate(accounts, "member_id", hot, snap)
+    loans = loans.select(*_prefixed(keys, "l_"), F.col("member_id").alias("l_member"), *[n for n, _ in _LOAN_INPUTS])
+    accounts = accounts.select(
+        *_prefixed(keys, "a_"), F.col("member_id").alias("a_member"), *[n for n, _ in _ACCOUNT_INPUTS]
     )
     with_loans = joined.join(
-        loans, _on(joined, "d_member", loans, "l_member", by, "l_") & joined["matched"], "left"
+        loans, _on(joined, "d_member", loans, "l_member", keys, "l_") & joined["matched"], "left"
     )
     keyed = with_loans.join(
-        accounts, _on(with_loans, "d_member", accounts, "a_member", by, "a_") & with_loans["matched"], "left"
+        accounts, _on(with_loans, "d_member", accounts, "a_member", keys, "a_") & with_loans["matched"], "left"
     )
     carry = list(by) + list(_PP_COLS) + list(_DEF_INPUTS) + [n for n, _ in _LOAN_INPUTS] + [n for n, _ in _ACCOUNT_INPUTS]
     pp_types = dict(pp.dtypes)

@@ -1,6 +1,7 @@
 """Plan shapes, approximate answers within their bounds, and learned results."""
 
 import collections
+import dataclasses
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -149,3 +150,22 @@ def test_stratified_sample_is_reproducible_and_per_grade(spark, mid_dir):
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     grades = {r[0] for r in a.collect()}
     assert {"A", "B", "C"} <= grades
+
+
+def test_salting_hot_members_keeps_every_score_row(spark, small_dir):
+
+
+    land = Landing(spark, small_dir)
+    w = {f: land.work(f) for f in ("loan_payment", "loan_customer_data", "loan_defaulters", "loan_details", "account_details")}
+    multi = scoring.Snapshot(w["loan_payment"], w["loan_customer_data"], w["loan_defaulters"], w["loan_details"],
+                             w["account_details"], by=("run_date",))
+    plain = dataclasses.replace(multi, salts=1)
+    salted = dataclasses.replace(multi, hot_rows=2, salts=4)
+    keyed = scoring._defaulter_sides(multi.defaulters, multi.by)[0]
+    assert scoring._hot_members(keyed, salted) is not None
+    assert _rows(scoring.loan_grade(salted)) == _rows(scoring.loan_grade(plain))
+    assert _rows(scoring.default_points(salted)) == _rows(scoring.default_points(plain))
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
