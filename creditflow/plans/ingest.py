@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,34 @@ def load_feed(
     return name
 
 
+def load_feeds(
+    spark: SparkSession,
+    wh: Warehouse,
+    drops: dict[str, DataFrame],
+    run_date: dt.date,
+    mode: str = "append",
+    parallelism: int = 6,
+) -> dict[str, Exception | None]:
+    """Load several feeds' drops for one day as concurrent Spark jobs.
+
+    Each feed writes its own table, so the jobs are independent; submitting
+    them from separate threads lets Spark schedule their tasks side by side.
+    Returns each feed's error (None when it loaded).
+    """
+    for feed in drops:
+        ensure_work_table(spark, wh, FEEDS[feed])
+
+    def run(feed: str) -> Exception | None:
+        try:
+            load_feed(spark, wh, feed, drops[feed], run_date, mode)
+            return None
+        except Exception as exc:  # reported per feed to the caller
+            return exc
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(drops)))) as pool:
+        return dict(zip(drops, pool.map(run, list(drops))))
+
+
 def work_rows(spark: SparkSession, wh: Warehouse, feed: str, run_date: dt.date) -> DataFrame:
     """The work-table rows of one day, in the work table's column order."""
     spec = FEEDS[feed]
@@ -201,11 +230,11 @@ def run_daily_load(
         if feed not in FEEDS:
             result.failed.append(feed)
             result.errors[feed] = "unknown feed"
-            continue
-        try:
-            load_feed(spark, wh, feed, land.raw_day(feed, day), day)
+    errors = load_feeds(spark, wh, {f: land.raw_day(f, day) for f in names if f in FEEDS}, day)
+    for feed, exc in errors.items():
+        if exc is None:
             result.completed.append(feed)
-        except Exception as exc:  # a failing feed is recorded, the others still load
+        else:
             result.failed.append(feed)
             result.errors[feed] = str(exc)
     outcomes = [(day, f, led.COMPLETED) for f in result.completed] + [(day, f, led.FAILED) for f in result.failed]

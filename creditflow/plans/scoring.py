@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditflow.feeds import FEEDS, SCORED_FEEDS
 from creditflow.functions.scorecard import DEFAULT_CARD, Scorecard
 from creditflow.operators import scoring as sc
-from creditflow.plans.ingest import load_feed
+from creditflow.plans.ingest import load_feeds
 from creditflow.sources.catalog import (
     Warehouse,
     create_database,
@@ -163,8 +163,10 @@ def loan_score_run(spark: SparkSession, data_dir: str, day: dt.date | None = Non
     land = Landing(spark, data_dir)
     d = day if day is not None else land.latest_load_date(SCORED_FEEDS)
     wh = Warehouse.scratch(spark, "score")
-    for f in SCORED_FEEDS:
-        load_feed(spark, wh, f, land.raw_day(f, d), d)
+    errors = load_feeds(spark, wh, {f: land.raw_day(f, d) for f in SCORED_FEEDS}, d)
+    failed = {f: e for f, e in errors.items() if e is not None}
+    if failed:
+        raise RuntimeError(f"could not load {sorted(failed)} for {d}") from next(iter(failed.values()))
     return score_and_publish(spark, wh, d, card)
 
 
