@@ -108,6 +108,14 @@ def utc_date(ts: str | Column, dtype: T.DataType) -> Column:
     return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
 
 
-def distinct_rows_ignoring(df: DataFrame, ignore: str = "load_date") -> DataFrame:
-    """Drop re-sent copies: rows identical in every column except ``ignore``."""
-    return df.drop(ignore).dropDuplicates()
+def distinct_rows_ignoring(df: DataFrame, ignore: str = "load_date", cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """Drop re-sent copies: rows identical in every column except ``ignore``.
+
+    With ``cluster_by`` the rows are hash-partitioned on those columns first; a
+    later aggregation grouping by a superset of them then needs no shuffle of
+    its own.  Choose columns that spread a hot key (e.g. investor and loan).
+    """
+    rest = df.drop(ignore)
+    if cluster_by:
+        rest = rest.repartition(*cluster_by)
+    return rest.dropDuplicates()

@@ -16,7 +16,7 @@ from creditflow.functions.columns import distinct_rows_ignoring
 
 def investor_exposure(investors: DataFrame) -> DataFrame:
     """Shares, distinct loans, funded total and largest share per investor."""
-    inv = distinct_rows_ignoring(investors)
+    inv = distinct_rows_ignoring(investors, cluster_by=("investor_id", "loan_id"))
     per_loan = inv.groupBy("investor_id", "loan_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("loan_funded_amt").alias("amt"),
@@ -36,8 +36,7 @@ def loan_funding_coverage(loans: DataFrame, investors: DataFrame, low: float = 0
         F.col("loan_id").isNotNull() & F.col("fnd_amt").isNotNull()
     ).distinct()
     shares = (
-        distinct_rows_ignoring(investors)
-        .where(F.col("loan_id").isNotNull())
+        distinct_rows_ignoring(investors.where(F.col("loan_id").isNotNull()), cluster_by=("loan_id",))
         .groupBy("loan_id")
         .agg(F.sum("loan_funded_amt").alias("investor_total"))
     )
