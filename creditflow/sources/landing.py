@@ -93,3 +93,23 @@ class Landing:
             .collect()
         )
         return rows[offset][0] if len(rows) > offset else None
+
+
+def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing listing (path, modification_time, length) of every file below ``folder``.
+
+    Uses Spark's ``binaryFile`` source with only metadata columns selected, so
+    file contents are never read.  Modification times come back in UTC
+    wall-clock time.  Zero-length files are not listed by that source.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "modificationTime", "length")
+    )
+    return files.select(
+        "path",
+        F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("modification_time"),
+        "length",
+    )

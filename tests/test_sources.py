@@ -70,3 +70,19 @@ def test_query_views_binds_parameters(spark):
     df = spark.createDataFrame([("A", 1), ("B", 2), ("A", 3)], "g string, v int")
     out = query_views(spark, "SELECT g, sum(v) AS s FROM t WHERE g = :grade GROUP BY g", {"t": df}, {"grade": "A"})
     assert [tuple(r) for r in out.collect()] == [("A", 4)]
+
+
+def test_landing_listing_feeds_the_arrival_audit(spark):
+    from creditflow.operators.ledger import arrivals
+    from creditflow.sources.landing import list_landing_files
+
+    root = _scratch(spark, "landing")
+    for rel in ("2024-01-05/b0/loan_details.csv", "2024-01-05/b1/LOAN_PAYMENT.Csv", "2024-01-05/b2/notes.txt"):
+        os.makedirs(os.path.join(root, os.path.dirname(rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w") as f:
+            f.write("x\n")
+        os.utime(os.path.join(root, rel), (1704420000, 1704420000))  # 2024-01-05 02:00 UTC
+    listing = list_landing_files(spark, root)
+    assert listing.count() == 3
+    got = sorted((r["feed"], r["run_date"]) for r in arrivals(listing).collect())
+    assert got == [("LOAN_PAYMENT", DAY.replace(day=5)), ("loan_details", DAY.replace(day=5))]
