@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS
-from creditflow.functions.columns import key_source_text, surrogate_key
+from creditflow.functions.columns import key_source_text
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -109,7 +109,3 @@ def orphan_member_records(feeds: Mapping[str, DataFrame], customers: DataFrame)
     keyed = rows.where(F.col("mem_id").isNotNull()).join(members, "mem_id", "left_anti")
     return keyed.select("feed", "loan_id", "mem_id", "load_date").unionByName(rows.where(F.col("mem_id").isNull()))
 
-
-def work_key(df: DataFrame, feed: str) -> DataFrame:
-    """The surrogate key of each raw row, as the cleaner computes it."""
-    return df.withColumn(FEEDS[feed].key_name, surrogate_key(*FEEDS[feed].key_cols))

@@ -9,9 +9,10 @@ result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditflow.sources.catalog import replace_table
 
@@ -83,11 +84,13 @@ def run_complete_to_table(
     """Run a complete-mode aggregate until the landed input is consumed.
 
     Every batch's full result is written to a new folder and the table is
-    switched to it in one catalog update.
+    switched to it in one catalog update.  A batch replayed after a failure
+    writes a folder of its own, so the replay never collides with a partial
+    earlier attempt.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(spark, table, batch, f"{root}/epoch-{batch_id:08d}")
+        replace_table(spark, table, batch, f"{root}/epoch-{batch_id:08d}-{uuid.uuid4().hex[:8]}")
 
     q = (
         result.writeStream.outputMode("complete")
@@ -112,11 +115,3 @@ def run_append_to_folder(result: DataFrame, sink: str, checkpoint: str, name: st
     )
     q.awaitTermination()
 
-
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("run_date", T.DateType()),
-        T.StructField("notebook_name", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
