@@ -37,18 +37,28 @@ def drop_funding(investors: DataFrame) -> DataFrame:
     )
 
 
-def drop_investors(investors: DataFrame) -> DataFrame:
+def drop_investors(investors: DataFrame, retention: str | None = None) -> DataFrame:
     """Exact distinct investors per drop day.
 
     Deduplicating (day, investor) first keeps the state spread over the
     cluster by pair; the per-day count on top is one small row per day.
+
+    Without ``retention`` every pair seen stays in state.  When drops arrive in
+    day order, ``retention`` (e.g. ``"3 days"``) sets a watermark on the drop
+    day so pairs of days older than that are evicted; a drop arriving later
+    than the retention would then be ignored, so only set it for ordered feeds.
     """
-    return (
-        investors.where(F.col("investor_id").isNotNull())
-        .dropDuplicates(["load_date", "investor_id"])
-        .groupBy("load_date")
-        .agg(F.count(F.lit(1)).alias("investors"))
-    )
+    rows = investors.where(F.col("investor_id").isNotNull())
+    if retention is None:
+        dedup = rows.dropDuplicates(["load_date", "investor_id"])
+    else:
+        day = F.col("load_date").cast("timestamp")
+        dedup = (
+            rows.withColumn("_day_ts", day)
+            .withWatermark("_day_ts", retention)
+            .dropDuplicates(["_day_ts", "investor_id"])
+        )
+    return dedup.groupBy("load_date").agg(F.count(F.lit(1)).alias("investors"))
 
 
 def weekly_payment_windows(payments: DataFrame, watermark: str = "14 days", width: str = "7 days") -> DataFrame:

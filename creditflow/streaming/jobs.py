@@ -58,12 +58,18 @@ def run_ledger_status(
 
 
 def run_daily_funding_totals(
-    spark: SparkSession, investor_landing: str, out: StreamTables, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    investor_landing: str,
+    out: StreamTables,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    retention: str | None = None,
 ) -> DataFrame:
     """Running shares, funded total and distinct investors per drop day.
 
     Two stateful queries read the same drops: one sums per day, one keeps
-    the (day, investor) pairs seen so far; the published tables join on day.
+    the (day, investor) pairs seen so far (evicted after ``retention`` when
+    drops arrive in day order); the published tables join on day.
     """
     create_database(spark, out.database, out.root)
     schema = _with_load_date(INVESTORS.raw_schema)
@@ -79,7 +85,7 @@ def run_daily_funding_totals(
     )
     agg.run_complete_to_table(
         spark,
-        agg.drop_investors(source()),
+        agg.drop_investors(source(), retention),
         investors,
         f"{out.root}/drop_investors",
         f"{checkpoint}/investors",
