@@ -54,6 +54,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stratified_loan_sample": reports.stratified_loan_sample,
     "vintage_charge_off_rates": reports.vintage_charge_off_rates,
     "status_roll_rates": reports.status_roll_rates,
+    "payment_delinquency_ladder": reports.payment_delinquency_ladder,
+    "investor_concentration": reports.investor_concentration,
     "loan_current_state": reports.loan_current_state,
     "loan_status_history": reports.loan_status_history,
     "customer_current_state": reports.customer_current_state,

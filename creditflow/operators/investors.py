@@ -114,3 +114,34 @@ def heavy_investors(investors: DataFrame, total_rows: int, share: float = 0.01)
         .agg(F.count(F.lit(1)).alias("rows_estimate"))
         .where(F.col("rows_estimate") >= F.lit(threshold))
     )
+
+
+def investor_concentration(investors: DataFrame, top: int = 10) -> DataFrame:
+    """Per drop: funded total and the shares held by the largest and the top ``top`` investors.
+
+    Per-investor sums come from a grouped aggregate; the rank filter keeps only
+    the top ``top`` investors per drop before the shuffle, so a drop's many
+    small investors never meet in one task.
+    """
+    per = (
+        investors.where(F.col("investor_id").isNotNull())
+        .groupBy("load_date", "investor_id")
+        .agg(F.sum("loan_funded_amt").alias("amt"))
+    )
+    totals = investors.groupBy(F.col("load_date").alias("_day")).agg(F.sum("loan_funded_amt").alias("funded_total"))
+    w = Window.partitionBy("load_date").orderBy(F.col("amt").desc_nulls_last(), F.col("investor_id"))
+    leaders = (
+        per.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= top)
+        .groupBy("load_date")
+        .agg(
+            F.sum(F.when(F.col("_rank") == 1, F.col("amt"))).alias("top1"),
+            F.sum("amt").alias("topn"),
+        )
+    )
+    return totals.join(leaders, F.col("_day") == F.col("load_date"), "left").select(
+        F.col("_day").alias("load_date"),
+        "funded_total",
+        F.when(F.col("funded_total") > 0, F.col("top1") / F.col("funded_total")).alias("largest_share"),
+        F.when(F.col("funded_total") > 0, F.col("topn") / F.col("funded_total")).alias("top10_share"),
+    )

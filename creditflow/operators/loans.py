@@ -292,3 +292,32 @@ def status_roll_rates(history: DataFrame) -> DataFrame:
     return counts.join(totals, F.col("from_status").eqNullSafe(F.col("_from")), "inner").select(
         "from_status", "to_status", "transitions", (F.col("transitions") / F.col("_out")).alias("share")
     )
+
+
+#: Days-past-due bands of the delinquency ladder: (upper bound, label); beyond is "90+".
+DELINQUENCY_BANDS = ((0, "current"), (30, "1-30"), (60, "31-60"), (90, "61-90"))
+
+
+def payment_delinquency_ladder(latest_payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Loans and unpaid amount per days-past-due band as of ``as_of``.
+
+    ``latest_payments`` holds each loan's newest payment snapshot.  Days past
+    due count from the next payment date (never negative); a loan with no next
+    payment date is ``closed``.  ``outstanding`` sums investor funding minus
+    total repaid, floored at zero, with missing amounts as zero.
+    """
+    due = F.col("next_pymnt_d")
+    days = F.greatest(F.datediff(F.lit(as_of), due), F.lit(0))
+    band = F.when(due.isNull(), "closed")
+    for hi, label in DELINQUENCY_BANDS:
+        band = band.when(days <= hi, label)
+    band = band.otherwise("90+")
+    owed = F.greatest(
+        F.coalesce(F.col("funded_amnt_inv"), F.lit(0.0)) - F.coalesce(F.col("total_pymnt_rec").cast("double"), F.lit(0.0)),
+        F.lit(0.0),
+    )
+    return (
+        latest_payments.select("loan_id", band.alias("band"), owed.alias("owed"))
+        .groupBy("band")
+        .agg(F.countDistinct("loan_id").alias("loans"), F.sum("owed").alias("outstanding"))
+    )

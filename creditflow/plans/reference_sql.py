@@ -500,6 +500,28 @@ c AS (SELECT from_status, to_status, count(*) AS transitions FROM m GROUP BY ALL
 SELECT from_status, to_status, transitions,
   transitions / sum(transitions) OVER (PARTITION BY from_status) AS share FROM c"""
 
+PAYMENT_DELINQUENCY_LADDER_SQL = f"""WITH d AS (SELECT max(load_date) AS d FROM loan_payment),
+snap AS ({PAYMENT_LATEST_SNAPSHOT_SQL.replace("FROM loan_payment WHERE loan_id IS NOT NULL",
+                                               "FROM loan_payment WHERE loan_id IS NOT NULL AND load_date <= (SELECT max(load_date) FROM loan_payment)")}),
+x AS (SELECT loan_id,
+  CASE WHEN next_pymnt_d IS NULL THEN 'closed'
+       WHEN greatest((SELECT d FROM d) - next_pymnt_d, 0) <= 0 THEN 'current'
+       WHEN greatest((SELECT d FROM d) - next_pymnt_d, 0) <= 30 THEN '1-30'
+       WHEN greatest((SELECT d FROM d) - next_pymnt_d, 0) <= 60 THEN '31-60'
+       WHEN greatest((SELECT d FROM d) - next_pymnt_d, 0) <= 90 THEN '61-90' ELSE '90+' END AS band,
+  greatest(coalesce(funded_amnt_inv, 0) - coalesce(CAST(total_pymnt_rec AS DOUBLE), 0), 0) AS owed FROM snap)
+SELECT band, count(DISTINCT loan_id) AS loans, sum(owed) AS outstanding FROM x GROUP BY band"""
+
+INVESTOR_CONCENTRATION_SQL = """WITH per AS (SELECT load_date, investor_id, sum(loan_funded_amt) AS amt FROM loan_investors
+  WHERE investor_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY load_date ORDER BY amt DESC NULLS LAST, investor_id) AS rk FROM per),
+lead AS (SELECT load_date, sum(CASE WHEN rk = 1 THEN amt END) AS top1, sum(amt) AS topn FROM r WHERE rk <= 10 GROUP BY ALL),
+tot AS (SELECT load_date, sum(loan_funded_amt) AS funded_total FROM loan_investors GROUP BY ALL)
+SELECT t.load_date, t.funded_total,
+  CASE WHEN t.funded_total > 0 THEN l.top1 / t.funded_total END AS largest_share,
+  CASE WHEN t.funded_total > 0 THEN l.topn / t.funded_total END AS top10_share
+FROM tot t LEFT JOIN lead l ON l.load_date = t.load_date"""
+
 #: Report name -> reference SQL, for every report whose result is fully defined.
 REFERENCE_SQL = {
     "payment_points": PAYMENT_POINTS_SQL,
@@ -563,4 +585,6 @@ REFERENCE_SQL = {
     "premium_status_history": PREMIUM_STATUS_HISTORY_SQL,
     "vintage_charge_off_rates": VINTAGE_CHARGE_OFF_RATES_SQL,
     "status_roll_rates": STATUS_ROLL_RATES_SQL,
+    "payment_delinquency_ladder": PAYMENT_DELINQUENCY_LADDER_SQL,
+    "investor_concentration": INVESTOR_CONCENTRATION_SQL,
 }

@@ -274,3 +274,16 @@ def vintage_charge_off_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a loan's status moves from one value to another between periods."""
     return loans.status_roll_rates(history.loan_status_history(Landing(spark, data_dir).raw("loan_details")))
+
+
+def payment_delinquency_ladder(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """Loans and unpaid amount per days-past-due band, from each loan's newest payment snapshot up to a day."""
+    land = Landing(spark, data_dir)
+    d = _day(land, day, ("loan_payment",))
+    seen = land.raw("loan_payment").where(F.col("load_date") <= F.lit(d))
+    return loans.payment_delinquency_ladder(history.payment_latest_snapshot(seen), d)
+
+
+def investor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop: funded total and the shares of the largest and the ten largest investors."""
+    return investors.investor_concentration(Landing(spark, data_dir).raw("loan_investors"))
