@@ -231,3 +231,13 @@ def test_null_score_has_no_grade(spark):
     df = spark.createDataFrame([(None,), (0.0,), (650.0,), (650.5,)], "s double")
     got = [r[0] for r in df.select(sc.grade_for("s", sc.DEFAULT_CARD.coded_bands)).collect()]
     assert got == [None, "F", "B", "A"]
+
+
+def test_grade_migration_pairs_members_scored_once_on_both_days(spark):
+    schema = "member_id string, loan_final_grade string"
+    before = spark.createDataFrame(
+        [("M1", "B"), ("M2", "A"), ("M3", "C"), ("M4", None), ("M5", "A"), ("M5", "B"), (None, "A"), ("M6", "A")], schema
+    )
+    after = spark.createDataFrame([("M1", "A"), ("M2", "B"), ("M3", "C"), ("M4", "A"), ("M5", "A"), ("M7", "A")], schema)
+    got = sorted(tuple(r) for r in scoring.grade_migration(before, after).collect())
+    assert got == [("M1", "B", "A", "up"), ("M2", "A", "B", "down"), ("M3", "C", "C", "same"), ("M4", None, "A", None)]
