@@ -180,7 +180,12 @@ def _mark_hot(df: DataFrame, member: str, hot: DataFrame, by: tuple[str, ...]) -
 
 
 def _spread(df: DataFrame, member: str, hot: DataFrame, snap: Snapshot) -> DataFrame:
-    """Give a hot member's driving rows one of ``salts`` salt values, others salt 0."""
+    """Give a hot member's driving rows one of ``salts`` salt values, others salt 0.
+
+    The salt only decides which task handles a row.  The rows it joins with
+    are present under every salt, so a recomputed partition that draws other
+    salts after an executor loss still yields exactly the same result.
+    """
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(snap.salts)))
     return _mark_hot(df, member, hot, snap.by).withColumn(SALT, F.coalesce(salt, F.lit(0).cast("long"))).drop(
         "_hot"
