@@ -57,16 +57,25 @@ def read_feed(
     return conform(spark.read.format(fmt).load(path), spec)
 
 
-def read_landed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+def landed_rows(table: DataFrame, spec: FeedSpec) -> DataFrame:
     """All rows of a landed feed table that carries its drop day in ``load_date``."""
-    return conform(spark.read.parquet(path), spec, keep=("load_date",))
+    return conform(table, spec, keep=("load_date",))
 
 
-def read_landed_day(spark: SparkSession, path: str, spec: FeedSpec, day: dt.date) -> DataFrame:
+def landed_day(table: DataFrame, spec: FeedSpec, day: dt.date) -> DataFrame:
     """One drop of a landed feed table, raw columns only.
 
     The day filter is pushed into the Parquet scan; on a table partitioned by
     ``load_date`` it prunes to a single folder.
     """
-    df = spark.read.parquet(path).where(F.col("load_date") == F.lit(day))
-    return conform(df, spec, keep=("load_date",)).drop("load_date")
+    return conform(table.where(F.col("load_date") == F.lit(day)), spec, keep=("load_date",)).drop("load_date")
+
+
+def read_landed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """All rows of the landed feed table at ``path``."""
+    return landed_rows(spark.read.parquet(path), spec)
+
+
+def read_landed_day(spark: SparkSession, path: str, spec: FeedSpec, day: dt.date) -> DataFrame:
+    """One drop of the landed feed table at ``path``."""
+    return landed_day(spark.read.parquet(path), spec, day)

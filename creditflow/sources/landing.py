@@ -9,7 +9,7 @@ and to the cleaned rows a work table would hold.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +17,38 @@ from pyspark.sql import functions as F
 from creditflow.feeds import FEEDS, SCORED_FEEDS
 from creditflow.operators.cleaning import clean_feed
 from creditflow.operators.scoring import Snapshot
-from creditflow.sources.feeds import read_landed, read_landed_day
+from creditflow.sources.feeds import landed_day, landed_rows
 
 
-@dataclass(frozen=True)
+@dataclass
 class Landing:
+    """Typed access to one data folder for the lifetime of a job.
+
+    Each table is opened once per instance (its file listing and schema are
+    read once), so a job that looks at a table several times sees one
+    consistent set of files.
+    """
+
     spark: SparkSession
     data_dir: str
+    _opened: dict = field(default_factory=dict, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A landed table as stored."""
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
 
     def raw(self, feed: str) -> DataFrame:
         """Every row of a feed, typed by position, with ``load_date``."""
-        return read_landed(self.spark, self.path(feed), FEEDS[feed])
+        return landed_rows(self.table(feed), FEEDS[feed])
 
     def raw_day(self, feed: str, day: dt.date) -> DataFrame:
         """The raw rows of one drop of a feed."""
-        return read_landed_day(self.spark, self.path(feed), FEEDS[feed], day)
+        return landed_day(self.table(feed), FEEDS[feed], day)
 
     def work(self, feed: str) -> DataFrame:
         """Cleaned rows of every drop, ``run_date`` = the drop's ``load_date``."""
