@@ -145,38 +145,72 @@ def _null_cols(names, dtype=None) -> list[Column]:
 SALT = "_salt"
 
 
-def _hot_members(keyed: DataFrame, snap: Snapshot) -> DataFrame | None:
-    """The members (per ``by`` group) with the most credit-history rows, above the threshold.
-
-    One aggregation job; at most ``max_hot`` rows come back, so the set is a
-    small local relation that is safe to broadcast whatever the data size.
-    Members beyond it stay unsalted, which changes only how work is spread.
-    Returns None when no member is hot, leaving the plan unsalted.
+def _hot_members(keyed: DataFrame, snap: Snapshot) -> dict[str, DataFrame]:
+    """Members (per ``by`` group) with at least ``hot_rows`` rows on some side.
+
+    One aggregation job over the credit-history, loan and account snapshots;
+    each hot member is assigned to the side where it has the most rows, and at
+    most ``max_hot`` members come back, so every set is a small local relation
+    that is safe to broadcast whatever the data size.  Members beyond the cap
+    are processed unsalted, which changes only how work is spread.  Returns
+    ``{side: members}`` for the sides that have any.
     """
-    rows = (
-        keyed.groupBy(*snap.by, "d_member")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= snap.hot_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(snap.max_hot)
-        .select(*snap.by, "d_member")
-        .collect()
-    )
-    if not rows:
-        return None
-    fields = [keyed.schema[b] for b in snap.by] + [keyed.schema["d_member"]]
-    schema = T.StructType(
-        [T.StructField(f"_hot_{f.name}", f.dataType) for f in fields[:-1]]
-        + [T.StructField("_hot_member", T.StringType())]
+    by = snap.by
+    sides = (
+        ("defaulters", keyed.select(*by, F.col("d_member").alias("_m"))),
+        ("loans", snap.loans.where(F.col("member_id").isNotNull()).select(*by, F.col("member_id").alias("_m"))),
+        ("accounts", snap.accounts.where(F.col("member_id").isNotNull()).select(*by, F.col("member_id").alias("_m"))),
     )
-    return keyed.sparkSession.createDataFrame([tuple(r) for r in rows], schema).withColumn("_hot", F.lit(True))
+    counted = None
+    for side, df in sides:
+        c = (
+            df.groupBy(*by, "_m")
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= snap.hot_rows)
+            .withColumn("_side", F.lit(side))
+        )
+        counted = c if counted is None else counted.unionByName(c)
+    rows = counted.orderBy(F.col("_rows").desc()).limit(3 * snap.max_hot).collect()
+    best: dict = {}
+    for r in rows:
+        key = tuple(r[b] for b in by) + (r["_m"],)
+        if key not in best or r["_rows"] > best[key][1]:
+            best[key] = (r["_side"], r["_rows"])
+    chosen = sorted(best.items(), key=lambda kv: -kv[1][1])[: snap.max_hot]
+    fields = [T.StructField(f"_hot_{b}", keyed.schema[b].dataType) for b in by]
+    schema = T.StructType(fields + [T.StructField("_hot_member", T.StringType())])
+    out = {}
+    for side in ("defaulters", "loans", "accounts"):
+        members = [key for key, (s_, _) in chosen if s_ == side]
+        if members:
+            out[side] = keyed.sparkSession.createDataFrame(members, schema).withColumn("_hot", F.lit(True))
+    return out
 
 
-def _mark_hot(df: DataFrame, member: str, hot: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def _hot_cond(member: str, by: tuple[str, ...]) -> Column:
     cond = F.col(member) == F.col("_hot_member")
     for b in by:
         cond = cond & (F.col(b) == F.col(f"_hot_{b}"))
-    return df.join(F.broadcast(hot), cond, "left").drop("_hot_member", *[f"_hot_{b}" for b in by])
+    return cond
+
+
+def _only(df: DataFrame, member: str, hot: DataFrame, by: tuple[str, ...], keep: bool = True) -> DataFrame:
+    """Rows of ``df`` whose member is (``keep``) or is not in the hot set."""
+    return df.join(F.broadcast(hot), _hot_cond(member, by), "left_semi" if keep else "left_anti")
+
+
+def _all_salts(snap: Snapshot) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(snap.salts - 1).cast("long")))
+
+
+def _random_salt(snap: Snapshot) -> Column:
+    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(snap.salts))
+
+
+def _mark_hot(df: DataFrame, member: str, hot: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    return df.join(F.broadcast(hot), _hot_cond(member, by), "left").drop(
+        "_hot_member", *[f"_hot_{b}" for b in by]
+    )
 
 
 def _spread(df: DataFrame, member: str, hot: DataFrame, snap: Snapshot) -> DataFrame:
@@ -206,18 +240,18 @@ def _credit_history_stage(snap: Snapshot, card: Scorecard):
     """Defaulters joined to payment points.
 
     Returns the keyed rows, the rows without a member id, the payment-point
-    frame (for its types), the join keys beyond the member, and the hot-member
-    set (None when salting is off).
+    frame (for its types), the join keys beyond the member, and the hot
+    members by side (empty when none is hot or salting is off).
     """
     by = snap.by
     pp = payment_points(snap.payments, snap.customers, card, by)
     keyed, unkeyed = _defaulter_sides(snap.defaulters, by)
-    keys, hot = by, None
+    keys, hot = by, {}
     if snap.salts > 1:
         hot = _hot_members(keyed, snap)
-    if hot is not None:
-        keyed = _spread(keyed, "d_member", hot, snap)
-        pp = _replicate(pp, "member_id", hot, snap)
+    if "defaulters" in hot:
+        keyed = _spread(keyed, "d_member", hot["defaulters"], snap)
+        pp = _replicate(pp, "member_id", hot["defaulters"], snap)
         keys = by + (SALT,)
     pp = pp.select(*_prefixed(keys, "pp_"), *_PP_COLS)
     joined = (
@@ -244,25 +278,64 @@ def default_points(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
 
 
 def _financial_stage(snap: Snapshot, card: Scorecard) -> DataFrame:
-    """All rule inputs per scored row, before any point is computed."""
+    """All rule inputs per scored row, before any point is computed.
+
+    Rows of members hot on the loan or account side leave the shared chain:
+    their matched rows are copied once per salt and inner-joined to that
+    side's rows spread over the salts.  Inner is exact there because such a
+    member has rows on that side; its unmatched rows stay on the shared chain,
+    where they get NULL loan and account columns as usual.
+    """
     by = snap.by
     joined, unkeyed, pp, keys, hot = _credit_history_stage(snap, card)
-    loans = snap.loans.select(*by, "member_id", *[n for n, _ in _LOAN_INPUTS])
-    accounts = snap.accounts.select(*by, "member_id", *[n for n, _ in _ACCOUNT_INPUTS])
-    if hot is not None:
-        loans = _replicate(loans, "member_id", hot, snap)
-        accounts = _replicate(accounts, "member_id", hot, snap)
-    loans = loans.select(*_prefixed(keys, "l_"), F.col("member_id").alias("l_member"), *[n for n, _ in _LOAN_INPUTS])
-    accounts = accounts.select(
-        *_prefixed(keys, "a_"), F.col("member_id").alias("a_member"), *[n for n, _ in _ACCOUNT_INPUTS]
+    loan_cols = [n for n, _ in _LOAN_INPUTS]
+    acc_cols = [n for n, _ in _ACCOUNT_INPUTS]
+    carry = list(by) + list(_PP_COLS) + list(_DEF_INPUTS) + loan_cols + acc_cols
+    loans = snap.loans.select(*by, "member_id", *loan_cols)
+    accounts = snap.accounts.select(*by, "member_id", *acc_cols)
+
+    def right(df: DataFrame, prefix: str, k: tuple[str, ...], cols) -> DataFrame:
+        return df.select(*_prefixed(k, f"{prefix}_"), F.col("member_id").alias(f"{prefix}_member"), *cols)
+
+    paths = []
+    chain_left, chain_loans, chain_accounts = joined, loans, accounts
+    for side in ("loans", "accounts"):
+        if side in hot:
+            marked = _mark_hot(chain_left, "d_member", hot[side], by)
+            chain_left = marked.where(F.col("_hot").isNull() | ~F.col("matched")).drop("_hot")
+            left = marked.where(F.col("_hot") & F.col("matched")).drop("_hot")
+            if SALT in left.columns:
+                left = left.drop(SALT)
+            hk = by + (SALT,)
+            own_loans = _only(loans, "member_id", hot[side], by)
+            own_accounts = _only(accounts, "member_id", hot[side], by)
+            chain_loans = _only(chain_loans, "member_id", hot[side], by, keep=False)
+            chain_accounts = _only(chain_accounts, "member_id", hot[side], by, keep=False)
+            if side == "loans":
+                left = left.withColumn(SALT, _all_salts(snap))
+                ll = right(own_loans.withColumn(SALT, _random_salt(snap)), "l", hk, loan_cols)
+                j3 = left.join(ll, _on(left, "d_member", ll, "l_member", hk, "l_"), "inner")
+                aa = right(own_accounts.withColumn(SALT, _all_salts(snap)), "a", hk, acc_cols)
+                j4 = j3.join(aa, _on(j3, "d_member", aa, "a_member", hk, "a_"), "left")
+            else:
+                ll = right(own_loans, "l", by, loan_cols)
+                j3 = left.join(ll, _on(left, "d_member", ll, "l_member", by, "l_"), "left")
+                j3 = j3.withColumn(SALT, _all_salts(snap))
+                aa = right(own_accounts.withColumn(SALT, _random_salt(snap)), "a", hk, acc_cols)
+                j4 = j3.join(aa, _on(j3, "d_member", aa, "a_member", hk, "a_"), "inner")
+            paths.append(j4.select(*carry))
+
+    if "defaulters" in hot:
+        chain_loans = _replicate(chain_loans, "member_id", hot["defaulters"], snap)
+        chain_accounts = _replicate(chain_accounts, "member_id", hot["defaulters"], snap)
+    nl = right(chain_loans, "l", keys, loan_cols)
+    na = right(chain_accounts, "a", keys, acc_cols)
+    with_loans = chain_left.join(
+        nl, _on(chain_left, "d_member", nl, "l_member", keys, "l_") & chain_left["matched"], "left"
     )
-    with_loans = joined.join(
-        loans, _on(joined, "d_member", loans, "l_member", keys, "l_") & joined["matched"], "left"
+    chained = with_loans.join(
+        na, _on(with_loans, "d_member", na, "a_member", keys, "a_") & with_loans["matched"], "left"
     )
-    keyed = with_loans.join(
-        accounts, _on(with_loans, "d_member", accounts, "a_member", keys, "a_") & with_loans["matched"], "left"
-    )
-    carry = list(by) + list(_PP_COLS) + list(_DEF_INPUTS) + [n for n, _ in _LOAN_INPUTS] + [n for n, _ in _ACCOUNT_INPUTS]
     pp_types = dict(pp.dtypes)
     unkeyed = unkeyed.select(
         *by,
@@ -271,7 +344,10 @@ def _financial_stage(snap: Snapshot, card: Scorecard) -> DataFrame:
         *_null_cols(_LOAN_INPUTS),
         *_null_cols(_ACCOUNT_INPUTS),
     )
-    return keyed.select(*carry).unionByName(unkeyed)
+    out = chained.select(*carry).unionByName(unkeyed)
+    for p in paths:
+        out = out.unionByName(p)
+    return out
 
 
 def _points(snap: Snapshot, card: Scorecard) -> DataFrame:
