@@ -1,6 +1,6 @@
 """Catalogue of runnable jobs and a small command line to run one.
 
-    python -m creditflow.jobs <job> <data_dir> [--out PATH]
+    python -m creditflow.jobs <job> <data_dir> [--day YYYY-MM-DD] [--out PATH]
 
 runs a job over a folder of landed feed tables and either shows a sample or
 writes the full result as Parquet to ``--out``.
@@ -9,6 +9,8 @@ writes the full result as Parquet to ``--out``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,9 +100,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding <feed>.parquet tables")
     parser.add_argument("--out", help="write the full result here as Parquet")
+    parser.add_argument("--day", type=dt.date.fromisoformat, help="load date for jobs that take one (default: latest)")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    kwargs = {}
+    if args.day is not None:
+        if "day" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not take a day")
+        kwargs["day"] = args.day
     spark = SparkSession.builder.appName(f"creditflow-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.data_dir)
+    df = job(spark, args.data_dir, **kwargs)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
