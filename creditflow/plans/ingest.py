@@ -296,3 +296,26 @@ def quarantine_invalid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     q_path = f"{wh.root}/work/loan_quarantine"
     invalid.select("loan_id", "mem_id", "acc_id", "load_date", "reason").write.mode("append").parquet(q_path)
     return spark.read.parquet(q_path)
+
+
+def sync_ledger_to_database(
+    ledger: DataFrame,
+    url: str,
+    table: str,
+    day: dt.date,
+    options: dict | None = None,
+) -> DataFrame:
+    """Append the run ledger to a database table and read one day back through the database.
+
+    The day filter runs inside the database (a pushed query), so only that
+    day's rows travel back.  Connection options (driver, user, password, ...)
+    come from the caller.
+    """
+    from creditflow.sources.jdbc import append_jdbc, read_jdbc_query
+
+    append_jdbc(ledger.select("run_date", "notebook_name", "status"), url, table, options)
+    query = (
+        f"SELECT run_date, notebook_name, status FROM {table} "
+        f"WHERE run_date = DATE '{dt.date.fromisoformat(str(day)).isoformat()}'"
+    )
+    return read_jdbc_query(ledger.sparkSession, url, query, options)
