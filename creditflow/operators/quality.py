@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS
-from creditflow.functions.columns import key_source_text
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -77,18 +76,21 @@ def loan_reload_duplicates(loans: DataFrame) -> DataFrame:
 def surrogate_key_collisions(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Keys that two different source tuples hash to.
 
-    Equal keys mean equal hashed text, so rows are grouped by that text and the
-    hash is computed only for the colliding groups.
+    Equal keys mean equal hashed text, and tuples that share a text differ
+    only in where the part boundaries fall, so a text's distinct tuples are
+    its distinct part-length tuples.  Their set per text is bounded by the
+    ways to split the text (a property of the key's width, not of the data),
+    merges map-side, and needs one shuffle per feed; the hash is computed only
+    for the colliding texts.
     """
     frames = []
     for feed, df in raw.items():
-        parts = FEEDS[feed].key_cols
-        text = key_source_text(*parts)
+        parts = [F.col(p).cast("string") for p in FEEDS[feed].key_cols]
         frames.append(
-            df.select(text.alias("text"), *[F.col(p).cast("string").alias(f"_p{i}") for i, p in enumerate(parts)])
+            df.select(F.concat(*parts).alias("text"), F.array(*[F.length(p) for p in parts]).alias("split"))
             .where(F.col("text").isNotNull())
             .groupBy("text")
-            .agg(F.countDistinct(*[f"_p{i}" for i in range(len(parts))]).alias("tuples"))
+            .agg(F.size(F.collect_set("split")).cast("long").alias("tuples"))
             .where(F.col("tuples") >= 2)
             .select(F.lit(feed).alias("feed"), F.sha2("text", 256).alias("key"), "tuples")
         )

@@ -141,3 +141,16 @@ def test_quarantine_split_is_a_partition(spark):
     assert valid.count() + bad.count() == 5
     assert sorted(r["reason"] for r in bad.collect()) == ["acc_id", "loan_id", "mem_id"]
     assert valid.where(F.col("loan_id") == "L1").count() == 2
+
+
+def test_key_collisions_count_distinct_splits(spark):
+    from creditflow.operators.quality import surrogate_key_collisions
+
+    # Made-up investor rows: ('ab','c','x') and ('a','bc','x') share a key, repeats do not count.
+    rows = [("ab", "c", "x", 1.0, "Individual", 30, "S", "K", DAY), ("a", "bc", "x", 1.0, "Individual", 30, "S", "K", DAY),
+            ("a", "bc", "x", 2.0, "Individual", 30, "S", "K", DAY), ("abc", "", "x", 1.0, "Individual", 30, "S", "K", DAY),
+            ("q", "r", "s", 1.0, "Individual", 30, "S", "K", DAY), (None, "r", "s", 1.0, "Individual", 30, "S", "K", DAY)]
+    schema = T.StructType(nullable(FEEDS["loan_investors"].raw_schema).fields + [T.StructField("load_date", T.DateType())])
+    df = spark.createDataFrame(rows, schema)
+    got = [tuple(r) for r in surrogate_key_collisions({"loan_investors": df}).collect()]
+    assert got == [("loan_investors", sha("abcx"), 3)]
