@@ -43,14 +43,22 @@ def read_feed(
     """Typed scan of one feed drop.
 
     CSV: empty fields are NULL, short rows are padded with NULL and extra
-    fields dropped; the literal text ``null`` stays text.  An ``ExtraColumn``
+    fields dropped; the literal text ``null`` stays text and surrounding
+    spaces are kept.  An ``ExtraColumn``
     produced by a trailing delimiter is dropped.
     """
     if fmt == "csv":
         df = (
             spark.read.format("csv")
             .schema(spec.raw_schema)
-            .options(header=str(header).lower(), sep=sep, nullValue="", quote='"')
+            .options(
+                header=str(header).lower(),
+                sep=sep,
+                nullValue="",
+                quote='"',
+                ignoreLeadingWhiteSpace="false",
+                ignoreTrailingWhiteSpace="false",
+            )
             .load(path)
         )
         return df.drop("ExtraColumn")

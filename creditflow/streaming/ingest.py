@@ -95,7 +95,9 @@ def feed_stream(
     schema = T.StructType(spec.raw_schema.fields + [T.StructField("load_date", T.DateType())])
     reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.options(header="true", nullValue="", quote='"')
+        reader = reader.options(
+            header="true", nullValue="", quote='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+        )
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     raw = reader.options(**(options or {})).load(landing)

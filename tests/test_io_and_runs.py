@@ -147,3 +147,25 @@ def test_stream_ingest_refuses_reused_path(spark, small_dir):
         dst.write(src.read())
     with pytest.raises(ReusedPathError):
         run_feed_ingest(spark, LOANS, paths)
+
+
+def test_stream_ingest_reads_csv_drops(spark, small_dir):
+    root = f"{shared_dir(spark)}/test-csv-stream-{uuid.uuid4().hex[:8]}"
+    paths = StreamPaths(f"{root}/landing", f"{root}/sink", f"{root}/ck", f"{root}/archive")
+    table = spark.read.parquet(f"{small_dir}/loan_details.parquet")
+    days = sorted(r[0] for r in table.select("load_date").distinct().collect())[:12]
+    (
+        table.where(F.col("load_date").isin(*days))
+        .repartition("load_date")
+        .write.partitionBy("load_date")
+        .option("header", "true")
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(paths.landing)
+    )
+    out = run_feed_ingest(spark, LOANS, paths, fmt="csv", max_files_per_trigger=5)
+    expected = (
+        Landing(spark, small_dir).work("loan_details").where(F.col("run_date").isin(*days)).select(*LOANS.clean_columns)
+    )
+    assert _bag(out) == _bag(expected)

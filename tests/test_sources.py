@@ -48,7 +48,9 @@ def test_csv_drop_cleans_like_the_landed_table(spark, small_dir):
     land = Landing(spark, small_dir)
     day = land.latest_load_date(("loan_details",))
     folder = _scratch(spark, "drop")
-    land.raw_day("loan_details", day).coalesce(1).write.option("header", "true").option("nullValue", "").csv(
+    land.raw_day("loan_details", day).coalesce(1).write.options(
+        header="true", nullValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(
         os.path.join(folder, "loan_details")
     )
     from_csv = clean_feed(read_feed(spark, os.path.join(folder, "loan_details"), LOANS), LOANS, day)
