@@ -99,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one loan analytics job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding <feed>.parquet tables")
-    parser.add_argument("--out", help="write the full result here as Parquet")
+    parser.add_argument("--out", help="write the full result here as Parquet (must not exist yet)")
     parser.add_argument("--day", type=dt.date.fromisoformat, help="load date for jobs that take one (default: latest)")
     args = parser.parse_args(argv)
     job = JOBS[args.job]
@@ -111,7 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"creditflow-{args.job}").getOrCreate()
     df = job(spark, args.data_dir, **kwargs)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(20, truncate=False)
 

@@ -43,10 +43,10 @@ def publish_summaries(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame
 
 
 def load_all_customer_drops(spark: SparkSession, land: Landing, wh: Warehouse) -> None:
-    """Load every customer drop into ``customer_details`` in one write."""
+    """Load every customer drop into a new ``customer_details`` table in one write."""
     name = ensure_work_table(spark, wh, CUSTOMERS)
     cleaned = clean_feed(land.raw(CUSTOMERS.name), CUSTOMERS, F.col("load_date"))
-    write_partitioned(cleaned, wh.work_path(CUSTOMERS.table), "run_date", mode="replace")
+    write_partitioned(cleaned, wh.work_path(CUSTOMERS.table), "run_date", mode="append")
     recover_partitions(spark, name)
     spark.catalog.refreshTable(name.replace("`", ""))
 

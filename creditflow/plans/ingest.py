@@ -246,10 +246,13 @@ def run_daily_load(
 
 
 def write_signal(spark: SparkSession, wh: Warehouse, name: str) -> str:
-    """Write a completion marker folder that downstream jobs can wait for."""
+    """Write a completion marker folder that downstream jobs can wait for.
+
+    A marker left by an earlier successful run is kept as it is.
+    """
     path = f"{wh.root}/signals/{name}"
     spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).isoformat(),)], "written string").write.mode(
-        "overwrite"
+        "ignore"
     ).json(path)
     return path
 

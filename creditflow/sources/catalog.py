@@ -153,11 +153,16 @@ def write_and_register(
 def publish_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> DataFrame:
     """Store a result as an external Parquet table and return it read back.
 
-    ``mode="overwrite"`` replaces the content on every run; ``mode="ignore"``
-    keeps a table that already exists.
+    ``mode="overwrite"`` gives the table fresh content on every run: the
+    result is written to a new version folder below ``path`` and the table is
+    switched to it in one catalog update, so readers never see a partial
+    result and no earlier file is deleted.  ``mode="ignore"`` keeps a table
+    that already exists.
     """
-    df.write.format("parquet").mode(mode).option("path", path).saveAsTable(name.replace("`", ""))
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    if mode == "ignore" and spark.catalog.tableExists(name.replace("`", "")):
+        return spark.table(name)
+    return replace_table(spark, name, df, f"{path.rstrip('/')}/version-{uuid.uuid4().hex}")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -183,9 +188,10 @@ def query_views(spark: SparkSession, sql: str, views: dict[str, DataFrame], para
 def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
     """Cut a long lineage by writing ``df`` to shared storage and reading it back.
 
-    Survives executor loss, unlike a local checkpoint.
+    Survives executor loss, unlike a local checkpoint.  ``path`` must be a
+    new folder; nothing existing is replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
