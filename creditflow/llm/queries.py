@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.llm.licenses import document_licenses, known_license_digests
+from creditflow.llm.near_vectors import near_duplicate_vectors
+from creditflow.llm.nearest import nearest_neighbours
 from creditflow.llm.packing import pack_documents
 from creditflow.llm.scratch import scratch_path
 from creditflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -54,3 +56,14 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-store")
     write_token_store(_table(spark, data_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
