@@ -27,18 +27,22 @@ _VISIBLE[0xC3:0xF5] = True
 _VISIBLE[[0xE1, 0xE2, 0xE3]] = False
 
 
-class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file, special strings as plain text."""
+class PieceEncoder:
+    """Encodes texts piece by piece; subclasses say how to encode a list of pieces."""
 
-    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_PIECES):
-        from tokenizers import Tokenizer
+    vocabulary_size: int
 
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
+    def __init__(self, remembered: int = REMEMBERED_PIECES):
         self._remembered = remembered
         self._forget()
 
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a piece starts at each byte but the last."""
+        return (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+
     def _forget(self) -> None:
         self._keys = np.empty(0, dtype=np.uint64)
         self._first = np.empty(0, dtype=np.int64)
@@ -47,8 +51,7 @@ class TextEncoder:
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces and remember their ids."""
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        ids = self.encode_pieces(pieces)
         counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(counts.sum()))
         first = len(self._ids) + np.cumsum(counts) - counts
@@ -77,7 +80,7 @@ class TextEncoder:
                 yield row, np.empty(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
                 continue
             cuts = np.zeros(len(data) + 1, dtype=bool)
-            cuts[: len(data) - 1] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+            cuts[: len(data) - 1] = self.cuts(data)
             cuts[offsets] = True
             bounds = np.flatnonzero(cuts)
             starts, ends = bounds[:-1], bounds[1:]
@@ -103,6 +106,21 @@ class TextEncoder:
             yield row, self._ids[take], filled[np.searchsorted(bounds, offsets)]
 
 
+class TextEncoder(PieceEncoder):
+    """Encodes texts with a ``tokenizers`` file, special strings as plain text."""
+
+    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_PIECES):
+        from tokenizers import Tokenizer
+
+        super().__init__(remembered)
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.encode_special_tokens = True
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+
 _encoders: dict[str, TextEncoder] = {}
 
 

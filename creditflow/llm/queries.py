@@ -13,6 +13,8 @@ from creditflow.llm.nearest import nearest_neighbours
 from creditflow.llm.packing import pack_documents
 from creditflow.llm.scratch import scratch_path
 from creditflow.llm.toxicity import fit_toxicity, score_toxicity
+from creditflow.llm.repeated_passages import remove_repeated_passages
+from creditflow.llm.sentence_pieces import decode_documents, encode_documents
 from creditflow.llm.token_store import read_token_store, write_token_store
 
 
@@ -67,3 +69,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents encoded with SentencePiece and decoded again: checksums of both."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = decode_documents(encode_documents(_table(spark, data_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id", "n_tokens", F.crc32("token_ids").alias("ids_crc32"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of 50 words that an earlier one has: counts and a checksum."""
+    cut = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
