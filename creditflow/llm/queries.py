@@ -15,6 +15,7 @@ from creditflow.llm.scratch import scratch_path
 from creditflow.llm.toxicity import fit_toxicity, score_toxicity
 from creditflow.llm.repeated_passages import remove_repeated_passages
 from creditflow.llm.sentence_pieces import decode_documents, encode_documents
+from creditflow.llm.similar_documents import similar_documents
 from creditflow.llm.token_store import read_token_store, write_token_store
 
 
@@ -84,3 +85,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages of 50 words that an earlier one has: counts and a checksum."""
     cut = remove_repeated_passages(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of all documents linked by four fifths of their five-word shingles."""
+    return similar_documents(_table(spark, data_dir, "documents"))
