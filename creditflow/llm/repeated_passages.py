@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditflow.llm.fm_index import WordIndex
 from creditflow.llm.hashing import SpanHasher, Words, words
@@ -189,12 +190,17 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, carry: bool = False) -> DataFrame:
     """Cut repeated passages out of ``docs (doc_id, text, ...)``.
 
     Returns one row per document: ``doc_id, n_words, n_removed`` and
-    ``kept_text``, the remaining words joined by single spaces.
+    ``kept_text``, the remaining words joined by single spaces.  With ``carry``
+    the struct ``document`` holds the columns that the row came with.
     """
+    rows = _texts(docs)
+    if carry:
+        document = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+        rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), document)
     repeats = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +217,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     found = [found[i] for i in np.flatnonzero(np.cumsum(depth)[:-1] == 0)]
                 removed.append(total[-1] - len(found))
                 kept.append(b" ".join(found).decode())
-            yield _batch({"doc_id": batch.column(0), "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.string())})
+            columns = {
+                "doc_id": batch.column(0),
+                "n_words": pa.array(total, pa.int64()),
+                "n_removed": pa.array(removed, pa.int64()),
+                "kept_text": pa.array(kept, pa.string()),
+            }
+            yield _batch(columns | ({"document": batch.column(3)} if carry else {}))
 
-    return _texts(docs).join(repeats, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    found = rows.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats", *(["document"] if carry else []))
+    schema = T.StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
+    return found.mapInArrow(cut, schema.add(found.schema["document"]) if carry else schema)
