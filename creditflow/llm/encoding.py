@@ -9,13 +9,18 @@ of the whole text.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from creditflow.llm.hashing import BYTE_VALUES, SpanHasher, row_chunks, text_bytes
 
+#: Texts are encoded together up to this many bytes.
+CHUNK_BYTES = 2 << 20
+
 #: Pieces a worker remembers before it starts afresh (about 60 bytes each).
 REMEMBERED_PIECES = 2_000_000
 
@@ -46,20 +51,23 @@ class PieceEncoder:
     def _forget(self) -> None:
         self._keys = np.empty(0, dtype=np.uint64)
         self._first = np.empty(0, dtype=np.int64)
-        self._counts = np.empty(0, dtype=np.int64)
+        self._counts = np.empty(0, dtype=np.int32)
         self._ids = np.empty(0, dtype=np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces and remember their ids."""
-        ids = self.encode_pieces(pieces)
-        counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(counts.sum()))
-        first = len(self._ids) + np.cumsum(counts) - counts
+        sizes, found = [], [self._ids]
+        for at in range(0, len(pieces), 4096):  # few at a time: encodings are large objects
+            ids = self.encode_pieces(pieces[at : at + 4096])
+            sizes.append(np.fromiter(map(len, ids), dtype=np.int32, count=len(ids)))
+            found.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32))
+        counts = np.concatenate(sizes)
+        first = len(self._ids) + np.cumsum(counts, dtype=np.int64) - counts
         order = np.argsort(merged := np.concatenate([self._keys, keys]), kind="stable")
         self._keys = merged[order]
         self._first = np.concatenate([self._first, first])[order]
         self._counts = np.concatenate([self._counts, counts])[order]
-        self._ids = np.concatenate([self._ids, flat])
+        self._ids = np.concatenate(found)
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(self._keys, keys)
@@ -73,7 +81,7 @@ class PieceEncoder:
         ``ids[offsets[i]:offsets[i + 1]]`` belong to row ``first row + i``.
         """
         all_data, all_offsets = text_bytes(column)
-        for row, end in row_chunks(all_offsets, 8 << 20):
+        for row, end in row_chunks(all_offsets, CHUNK_BYTES):
             data = all_data[all_offsets[row] : all_offsets[end]]
             offsets = all_offsets[row : end + 1] - all_offsets[row]
             if not len(data):
@@ -110,6 +118,8 @@ class TextEncoder(PieceEncoder):
     """Encodes texts with a ``tokenizers`` file, special strings as plain text."""
 
     def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_PIECES):
+        # Spark runs a worker per core; threads inside one would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         super().__init__(remembered)

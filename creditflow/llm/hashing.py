@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed together up to this many bytes; a longer one is hashed alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
@@ -44,7 +44,7 @@ _inverses = np.ones(1, dtype=np.uint64)
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < n:
-        size = 1 << int(n).bit_length()
+        size = -(-n // (1 << 18)) << 18
         for name, base in (("_powers", _BASE), ("_inverses", _INVERSE)):
             factors = np.full(size, base, dtype=np.uint64)
             factors[0] = 1
