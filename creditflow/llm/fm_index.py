@@ -44,7 +44,7 @@ class WaveletTree:
             bit = (row >> level & 1).astype(bool)
             packed = np.packbits(np.pad(bit, (0, -len(bit) % 64 + 64)), bitorder="little").view("<u8")
             words.append(packed)
-            counts.append(np.concatenate([[0], np.cumsum(np.bitwise_count(packed[:-1]), dtype=np.int64)]))
+            counts.append(np.concatenate([[0], np.cumsum(np.bitwise_count(packed[:-1]), dtype=np.int32)]).astype(np.int32))
             self._zeros.append(int((~bit).sum()))
             row = np.concatenate([row[~bit], row[bit]])
         self._words, self._counts = words, counts
@@ -77,13 +77,14 @@ class WordIndex:
         inside = np.ones(n, dtype=bool)
         inside[self.ends] = False
         self.text[inside] = symbols + 1
-        self.documents = documents
+        # Only the order of the documents matters.
+        self.documents = np.unique(documents, return_inverse=True)[1].astype(np.int32)
         ranks = self._ranks(n, inside, len(sizes))
         order = np.empty(n, dtype=np.int64)
         order[ranks[-1]] = np.arange(n)
         self._first = np.concatenate([[0], np.cumsum(np.bincount(self.text, minlength=len(distinct) + 1))])
         self._tree = WaveletTree(self.text[order - 1], len(distinct) + 1)
-        self._owner = _LeastOf(np.repeat(documents, sizes + 1)[order])
+        self._owner = _LeastOf(np.repeat(self.documents, sizes + 1)[order])
         self._common = _LeastOf(self._shared_lengths(order, ranks))
         self._n = n
 
@@ -114,7 +115,7 @@ class WordIndex:
             same[same] = rank[a[same]] == rank[b[same]]
             step = same * (1 << level)
             a, b, length = a + step, b + step, length + step
-        return np.concatenate([[0], length, [0]])
+        return np.concatenate([[0], length, [0]]).astype(np.int32)
 
     def _widened(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The next larger interval around each, and the words that its suffixes share."""

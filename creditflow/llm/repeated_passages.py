@@ -34,8 +34,8 @@ from creditflow.llm.vectors import runs
 #: Words of the groups that anchors are chosen from.
 ANCHOR_WORDS = 8
 #: Distinct stretches of one anchor that share a shard, and words that share an index.
-SHARD_STRETCHES = 4000
-INDEX_WORDS = 250_000
+SHARD_STRETCHES = 1500
+INDEX_WORDS = 120_000
 
 
 def _least_over(values: np.ndarray, width: int) -> np.ndarray:
