@@ -2,9 +2,9 @@
 
 Natural text repeats its words, so a worker keeps the ids of the space-led
 pieces it has seen and gives only new ones to the tokenizer.  Texts are cut
-only where a single space leads into a visible character; no token of a
-tokenizer that splits at white space spans such a place, so the ids equal those
-of the whole text.
+only where a single space leads into a visible character or a letter meets a
+stop; no token of a tokenizer that splits at both spans such a place, so the ids
+equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ _VISIBLE[0x21:0x7F] = True
 _VISIBLE[0xC3:0xF5] = True
 _VISIBLE[[0xE1, 0xE2, 0xE3]] = False
 
+_LETTERS, _STOPS = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_STOPS[[ord(c) for c in ",.;:!?"]] = True
+
 
 class PieceEncoder:
     """Encodes texts piece by piece; subclasses say how to encode a list of pieces."""
@@ -46,7 +50,9 @@ class PieceEncoder:
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Whether a piece starts at each byte but the last."""
-        return (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+        starts = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+        starts[1:] |= _LETTERS[data[:-2]] & _STOPS[data[1:-1]]
+        return starts
 
     def _forget(self) -> None:
         self._keys = np.empty(0, dtype=np.uint64)

@@ -26,6 +26,9 @@ from creditflow.llm.encoding import PieceEncoder
 
 SPACE = "▁"
 
+#: Pairs of pieces that a worker remembers before it starts afresh (about 250 bytes each).
+REMEMBERED_PAIRS = 250_000
+
 
 class PieceTransducer(PieceEncoder):
     """The compiled model.  Pieces of text start at a space that follows another character."""
@@ -79,7 +82,7 @@ class PieceTransducer(PieceEncoder):
         key = (before, piece)
         found = self._apart.get(key)
         if found is None:
-            if len(self._apart) > 2_000_000:
+            if len(self._apart) > REMEMBERED_PAIRS:
                 self._apart.clear()
             found = self._apart[key] = self._merged(before + piece) == ([before, piece] if before else [piece])
         return found
