@@ -1,14 +1,12 @@
 """The borrower scorecard: eleven point rules, three weights and grade bands.
 
-Each rule is a Spark SQL ``CASE`` expression over named columns, whose
-branches are tried in order, first match wins.  Most rules have no ``ELSE``:
-an unexpected value yields NULL, and a NULL rule makes the weighted score
-NULL, which is how unscorable rows are surfaced instead of being silently
-defaulted.
-
-The expression text is generated once per (columns, card) and handed to Spark
-as a single expression, so building a scoring plan costs a few calls into the
-JVM rather than one per branch.  Weights are exact decimals so a score carries
+Amounts and counts are judged by bands, texts by what they contain; the tables
+below hold both.  An unexpected value has no points (NULL), and a NULL rule makes
+the weighted score NULL, which is how unscorable rows are surfaced instead of
+being silently defaulted.
+
+Each rule is handed to Spark as one SQL expression, so building a scoring plan
+costs a few calls into the JVM rather than one per branch.  Weights are exact decimals so a score carries
 at most four decimal places and grading compares exact values.
 """
 
@@ -65,7 +63,7 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _num(name: str) -> str:
+def _number(name: str) -> str:
     return f"CAST({_q(name)} AS DOUBLE)"
 
 
@@ -75,163 +73,111 @@ def _case(branches, otherwise=None) -> str:
     return f"CASE {body}{tail} END"
 
 
-@lru_cache(maxsize=None)
-def last_payment_sql(last: str, installment: str, card: Scorecard = DEFAULT_CARD) -> str:
-    x, i = _num(last), _num(installment)
-    return _case(
-        [
-            (f"{x} < {i} * 0.5", card.very_bad),
-            (f"{x} >= {i} * 0.5 AND {x} < {i}", card.bad),
-            (f"{x} = {i}", card.good),
-            (f"{x} > {i} AND {x} <= {i} * 1.5", card.very_good),
-            (f"{x} > {i} * 1.5", card.excellent),
-        ],
-        otherwise=card.unacceptable,
-    )
+@dataclass(frozen=True)
+class Bands:
+    """Upper ends of value bands in rising order, each with its point level.
 
+    An end is (limit, level), or (limit, level, "<") where the limit itself
+    belongs to the next band.  ``beyond`` is the level above the last end.
+    """
 
-def last_payment_pts(last: str, installment: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Band the last payment against the monthly instalment (compared as doubles)."""
-    return F.expr(last_payment_sql(last, installment, card))
+    ends: tuple[tuple, ...]
+    beyond: str
+
+    def sql(self, value: str, card: Scorecard, unit: str | None = None) -> str:
+        """Points of ``value``, with limits counted in ``unit``; NULL if either is NULL."""
+        steps = [(f"{value} IS NULL" + (f" OR {unit} IS NULL" if unit else ""), "NULL")]
+        for limit, level, *how in self.ends:
+            end = f"{unit} * {limit}D" if unit else str(limit)
+            steps.append((f"{value} {how[0] if how else '<='} {end}", getattr(card, level)))
+        return _case(steps, getattr(card, self.beyond))
+
+
+#: Last payment in instalments.
+LAST_PAYMENT = Bands(((0.5, "very_bad", "<"), (1, "bad", "<"), (1, "good"), (1.5, "very_good")), "excellent")
+#: Funded amount in total credit limits.
+CREDIT_LIMIT = Bands(((0.1, "excellent"), (0.2, "very_good"), (0.3, "good"), (0.5, "bad"), (0.7, "very_bad")), "unacceptable")
+#: Delinquencies, bankruptcies or enquiries; public records beyond five are judged less harshly.
+INCIDENTS = Bands(((0, "excellent"), (2, "bad"), (5, "very_bad")), "unacceptable")
+PUBLIC_RECORDS = Bands(INCIDENTS.ends, "very_bad")
+
+#: Parts of the lower-cased text and their level; the first part found decides.
+LOAN_STATUS = {
+    "fully paid": "excellent",
+    "current": "good",
+    "in grace period": "bad",
+    "late (16-30 days)": "very_bad",
+    "late (31-120 days)": "very_bad",
+    "charged off": "unacceptable",
+}
+HOME_OWNERSHIP = {"own": "excellent", "rent": "good", "mortgage": "bad"}
 
 
-@lru_cache(maxsize=None)
-def total_payment_sql(total: str, funded: str, card: Scorecard = DEFAULT_CARD) -> str:
-    t, f = _num(total), _num(funded)
-    return _case(
-        [
-            (f"{t} >= {f} * 0.5", card.very_good),
-            (f"{t} < {f} * 0.5 AND {t} > 0", card.good),
-            (f"{t} = 0 OR {t} IS NULL", card.unacceptable),
-        ]
-    )
+def last_payment_pts(last: str, installment: str, card: Scorecard = DEFAULT_CARD) -> Column:
+    """Band the last payment by the monthly instalment; unknown amounts are unacceptable."""
+    points = LAST_PAYMENT.sql(_number(last), card, _number(installment))
+    return F.expr(f"coalesce({points}, {card.unacceptable})")
 
 
 def total_payment_pts(total: str, funded: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Band the total repaid against the investor-funded amount.
+    """Judge the total repaid: half of what investors funded, less, or nothing.
 
-    Negative totals, or a missing funded amount with a non-zero total, match
-    no branch and give NULL.
+    A negative total has no points, nor has a total that cannot be compared
+    because the funded amount is unknown.
     """
-    return F.expr(total_payment_sql(total, funded, card))
+    paid, half = _number(total), f"{_number(funded)} / 2"
+    some = f"if({half} IS NULL, NULL, {card.good})"
+    return F.expr(_case([(f"{paid} >= {half}", card.very_good), (f"{paid} > 0", some), (f"coalesce({paid}, 0) = 0", card.unacceptable)]))
 
 
-@lru_cache(maxsize=None)
-def count_sql(n: str, worst: int, card: Scorecard = DEFAULT_CARD) -> str:
-    c = _q(n)
-    return _case(
-        [
-            (f"{c} = 0", card.excellent),
-            (f"{c} BETWEEN 1 AND 2", card.bad),
-            (f"{c} BETWEEN 3 AND 5", card.very_bad),
-            (f"{c} > 5 OR {c} IS NULL", worst),
-        ]
-    )
+def _incident_pts(count: str, bands: Bands, card: Scorecard) -> Column:
+    """An unknown count is as bad as a very high one; a negative count has no points."""
+    worst = getattr(card, bands.beyond)
+    return F.expr(f"if({_q(count)} < 0, NULL, coalesce({bands.sql(_q(count), card)}, {worst}))")
 
 
 def delinq_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Band delinquencies in the last two years; negative counts give NULL."""
-    return F.expr(count_sql(n, card.unacceptable, card))
+    """Band delinquencies in the last two years."""
+    return _incident_pts(n, INCIDENTS, card)
 
 
 def public_records_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Band public records; above five or unknown scores very bad, not zero."""
-    return F.expr(count_sql(n, card.very_bad, card))
+    """Band public records."""
+    return _incident_pts(n, PUBLIC_RECORDS, card)
 
 
 def public_bankruptcies_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band public bankruptcies."""
-    return F.expr(count_sql(n, card.unacceptable, card))
+    return _incident_pts(n, INCIDENTS, card)
 
 
 def enq_pts(n: str, card: Scorecard = DEFAULT_CARD) -> Column:
     """Band credit enquiries in the last six months."""
-    return F.expr(count_sql(n, card.unacceptable, card))
-
-
-@lru_cache(maxsize=None)
-def hardship_sql(flag: str, card: Scorecard = DEFAULT_CARD) -> str:
-    f = _q(flag)
-    return _case([(f"{f} = 'N'", card.very_good), (f"{f} = 'Y' OR {f} IS NULL", card.bad)])
+    return _incident_pts(n, INCIDENTS, card)
 
 
 def hardship_pts(flag: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Score the hardship flag: exactly ``N`` is good, ``Y`` or unknown bad, else NULL."""
-    return F.expr(hardship_sql(flag, card))
-
-
-# Loan-status and home-ownership rules match lower-cased substrings, in order.
-LOAN_STATUS_TERMS = (
-    (("fully paid",), "excellent"),
-    (("current",), "good"),
-    (("in grace period",), "bad"),
-    (("late (16-30 days)", "late (31-120 days)"), "very_bad"),
-    (("charged off",), "unacceptable"),
-)
-HOME_TERMS = (("own", "excellent"), ("rent", "good"), ("mortgage", "bad"))
+    """Judge the hardship flag; unknown counts as ``Y``, any other text has no points."""
+    return F.expr(f"element_at(map('N', {card.very_good}, 'Y', {card.bad}), coalesce({_q(flag)}, 'Y'))")
 
 
-def _contains(col_sql: str, term: str) -> str:
-    return f"contains({col_sql}, '{term}')"
-
-
-@lru_cache(maxsize=None)
-def loan_status_sql(status: str, card: Scorecard = DEFAULT_CARD) -> str:
-    s = f"lower({_q(status)})"
-    return _case(
-        [(" OR ".join(_contains(s, t) for t in terms), getattr(card, level)) for terms, level in LOAN_STATUS_TERMS]
-    )
+def _text_sql(text: str, levels: dict[str, str], card: Scorecard) -> str:
+    return _case([(f"contains(lower({text}), '{part}')", getattr(card, level)) for part, level in levels.items()])
 
 
 def loan_status_pts(status: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Score the loan status by substring of its lower-cased text."""
-    return F.expr(loan_status_sql(status, card))
-
-
-@lru_cache(maxsize=None)
-def home_sql(ownership: str, card: Scorecard = DEFAULT_CARD) -> str:
-    h = f"lower({_q(ownership)})"
-    branches = [(_contains(h, term), getattr(card, level)) for term, level in HOME_TERMS]
-    branches.append((f"{_contains(h, 'any')} OR {h} IS NULL", card.very_bad))
-    return _case(branches)
+    """Judge the loan status by what its text contains."""
+    return F.expr(_text_sql(_q(status), LOAN_STATUS, card))
 
 
 def home_pts(ownership: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Score home ownership by substring; ``any`` or unknown is very bad, others NULL."""
-    return F.expr(home_sql(ownership, card))
-
-
-# Funded amount as a share of the total credit limit: upper bound and level.
-CREDIT_LIMIT_BANDS = (
-    ("0.10", "excellent"),
-    ("0.20", "very_good"),
-    ("0.30", "good"),
-    ("0.50", "bad"),
-    ("0.70", "very_bad"),
-)
-
-
-@lru_cache(maxsize=None)
-def credit_limit_sql(funded: str, limit: str, card: Scorecard = DEFAULT_CARD) -> str:
-    f, lim = _num(funded), _num(limit)
-    branches, lower = [], None
-    for share, level in CREDIT_LIMIT_BANDS:
-        cond = f"{f} <= {lim} * {share}"
-        if lower is not None:
-            cond = f"{f} > {lim} * {lower} AND {cond}"
-        branches.append((cond, getattr(card, level)))
-        lower = share
-    branches.append((f"{f} > {lim} * {lower}", card.unacceptable))
-    return _case(branches)
+    """Judge home ownership by what its text contains; unknown counts as ``any``."""
+    return F.expr(_text_sql(f"coalesce({_q(ownership)}, 'any')", HOME_OWNERSHIP | {"any": "very_bad"}, card))
 
 
 def credit_limit_pts(funded: str, limit: str, card: Scorecard = DEFAULT_CARD) -> Column:
-    """Band the funded amount against the credit limit; NULL if either is NULL.
-
-    Compares ``funded <= limit * share`` (multiplying, never dividing) so a
-    zero limit needs no division.
-    """
-    return F.expr(credit_limit_sql(funded, limit, card))
+    """Band the funded amount by the credit limit; multiplying, so a limit of zero needs no care."""
+    return F.expr(CREDIT_LIMIT.sql(_number(funded), card, _number(limit)))
 
 
 # Grade letters with the point level of their sub-grade 1.  F and G share the

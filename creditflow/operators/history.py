@@ -1,9 +1,8 @@
 """Current-state tables and type-2 histories built from the daily drops.
 
-Skew: one id may hold a large share of rows.  The "latest version" tables find
-each id's latest date with a map-side-combined aggregate and join it back, so
-a hot id is split by Spark's skew-join handling instead of being sorted inside
-one window partition.  The histories first collapse rows to one per (id, day);
+Skew: one id may hold a large share of rows.  The "latest version" tables keep
+only first-ranked rows, which Spark does in every partition before the shuffle,
+so an id's older versions never travel.  The histories first collapse rows to one per (id, day);
 an id then has at most one row per drop day, which bounds each window
 partition by the number of drop days, not by the data.
 """
@@ -20,13 +19,9 @@ def latest_versions(df: DataFrame, key: str, order: str = "load_date") -> DataFr
     Rows with a NULL key are left out.  Distinct rows that share the latest
     value are all kept, as an upsert by ``key`` applied drop by drop would.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    latest = keyed.groupBy(F.col(key).alias("_key")).agg(F.max(order).alias("_latest"))
-    return (
-        keyed.join(latest, (F.col(key) == F.col("_key")) & (F.col(order) == F.col("_latest")), "inner")
-        .select(*df.columns)
-        .dropDuplicates()
-    )
+    newest = Window.partitionBy(key).orderBy(F.desc(order))
+    ranked = df.where(F.col(key).isNotNull()).withColumn("_rank", F.rank().over(newest))
+    return ranked.where(F.col("_rank") == 1).select(*df.columns).dropDuplicates()
 
 
 def merge_drop(current: DataFrame, drop: DataFrame, key: str, order: str = "load_date") -> DataFrame:
@@ -45,16 +40,9 @@ def payment_latest_snapshot(payments: DataFrame) -> DataFrame:
     A NULL payment date ranks earliest; an older snapshot re-sent in a later
     drop does not displace a newer one.
     """
-    keyed = payments.where(F.col("loan_id").isNotNull())
-    best = keyed.groupBy(F.col("loan_id").alias("_key")).agg(
-        F.max(F.struct("last_pymnt_d", "load_date")).alias("_b")
-    ).select("_key", F.col("_b.last_pymnt_d").alias("_pay_d"), F.col("_b.load_date").alias("_load_d"))
-    cond = (
-        (F.col("loan_id") == F.col("_key"))
-        & F.col("last_pymnt_d").eqNullSafe(F.col("_pay_d"))
-        & (F.col("load_date") == F.col("_load_d"))
-    )
-    return keyed.join(best, cond, "inner").select(*payments.columns).dropDuplicates()
+    newest = Window.partitionBy("loan_id").orderBy(F.desc_nulls_last("last_pymnt_d"), F.desc("load_date"))
+    ranked = payments.where(F.col("loan_id").isNotNull()).withColumn("_rank", F.rank().over(newest))
+    return ranked.where(F.col("_rank") == 1).select(*payments.columns).dropDuplicates()
 
 
 def _nullsafe_differs(a: Column, b: Column) -> Column:

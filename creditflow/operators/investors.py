@@ -100,19 +100,21 @@ def investor_profile_counts(investors: DataFrame) -> DataFrame:
     )
 
 
-def heavy_investors(investors: DataFrame, total_rows: int, share: float = 0.01) -> DataFrame:
-    """Investors holding at least ``share`` of all ``total_rows`` investor rows.
+def heavy_investors(investors: DataFrame, share: float = 0.01) -> DataFrame:
+    """Investors holding at least ``share`` of all rows, found in one pass.
 
-    Counts are exact (zero error, inside any error bound): a grouped count
-    combines map-side, so only one partial count per investor and partition is
-    shuffled, and the hot investor costs no more than any other.
+    A sketch of fixed size counts the most frequent investors; its counts are
+    off by less than a tenth of a percent of all rows.  Investors down to 95% of
+    ``share`` are listed, so none at ``share`` is missed.
     """
-    threshold = share * total_rows
+    listed = 0.95 * share
+    found = investors.agg(
+        F.expr(f"approx_top_k(investor_id, {int(1 / listed) + 2}, 10000)").alias("top"), F.count("*").alias("total")
+    )
     return (
-        investors.where(F.col("investor_id").isNotNull())
-        .groupBy("investor_id")
-        .agg(F.count(F.lit(1)).alias("rows_estimate"))
-        .where(F.col("rows_estimate") >= F.lit(threshold))
+        found.select(F.explode("top").alias("top"), "total")
+        .where(F.col("top.item").isNotNull() & (F.col("top.count") >= F.lit(listed) * F.col("total")))
+        .select(F.col("top.item").alias("investor_id"), F.col("top.count").alias("rows_estimate"))
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,15 +153,18 @@ def borrower_segments(
     """K-means segments of borrowers (members) on income, amount, rate, grade and history.
 
     A member's features average over its loans; features are standardised so
-    no unit dominates the distance.
+    no unit dominates the distance.  An unknown income, and every feature of a
+    member whose loans carry no id, takes the mean of all members.
     """
     per_loan = loan_features(loans, accounts, defaulters)
     members = loans.select("loan_id", "mem_id").where(F.col("mem_id").isNotNull()).distinct()
     per_member = (
-        members.join(per_loan, "loan_id", "inner")
+        members.join(per_loan.withColumn("annual_inc", F.nullif("annual_inc", F.lit(0.0))), "loan_id", "left")
         .groupBy("mem_id")
         .agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES], F.count("loan_id").alias("loans"))
     )
+    columns = list(SEGMENT_FEATURES)
+    per_member = Imputer(inputCols=columns, outputCols=columns).fit(per_member).transform(per_member)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)
     model = Pipeline(stages=_assembler(SEGMENT_FEATURES) + [km]).fit(per_member)
     return model.transform(per_member).select("mem_id", "segment", "loans", *SEGMENT_FEATURES)

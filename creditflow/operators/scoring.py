@@ -15,6 +15,9 @@ once and no intermediate result is shuffled again.  Defaulter rows whose own
 member id is NULL can match nothing; they skip the joins entirely instead of
 piling into the single partition that NULL keys hash to.
 
+The price of that is that one member's rows meet in one task; Spark's adaptive
+skew-join handling can split only the join of payments and customers.
+
 A member with n rows in each of the four loan-level tables yields n**4 score
 rows; that fan-out is part of the published result and is never deduplicated.
 """
@@ -52,11 +55,6 @@ class Snapshot:
     loans: DataFrame
     accounts: DataFrame
     by: tuple[str, ...] = ()
-    # Members with at least ``hot_rows`` credit-history rows (the ``max_hot``
-    # largest of them) are spread over ``salts`` tasks; ``salts=1`` turns it off.
-    hot_rows: int = 100_000
-    salts: int = 16
-    max_hot: int = 1024
 
 
 def _on(left: DataFrame, lkey: str, right: DataFrame, rkey: str, by: tuple[str, ...], prefix: str):
@@ -142,124 +140,17 @@ def _null_cols(names, dtype=None) -> list[Column]:
     return out
 
 
-SALT = "_salt"
-
-
-def _hot_members(keyed: DataFrame, snap: Snapshot) -> dict[str, DataFrame]:
-    """Members (per ``by`` group) with at least ``hot_rows`` rows on some side.
-
-    One aggregation job over the credit-history, loan and account snapshots;
-    each hot member is assigned to the side where it has the most rows, and at
-    most ``max_hot`` members come back, so every set is a small local relation
-    that is safe to broadcast whatever the data size.  Members beyond the cap
-    are processed unsalted, which changes only how work is spread.  Returns
-    ``{side: members}`` for the sides that have any.
-    """
-    by = snap.by
-    sides = (
-        ("defaulters", keyed.select(*by, F.col("d_member").alias("_m"))),
-        ("loans", snap.loans.where(F.col("member_id").isNotNull()).select(*by, F.col("member_id").alias("_m"))),
-        ("accounts", snap.accounts.where(F.col("member_id").isNotNull()).select(*by, F.col("member_id").alias("_m"))),
-    )
-    counted = None
-    for side, df in sides:
-        c = (
-            df.groupBy(*by, "_m")
-            .agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= snap.hot_rows)
-            .withColumn("_side", F.lit(side))
-        )
-        counted = c if counted is None else counted.unionByName(c)
-    rows = counted.orderBy(F.col("_rows").desc()).limit(3 * snap.max_hot).collect()
-    best: dict = {}
-    for r in rows:
-        key = tuple(r[b] for b in by) + (r["_m"],)
-        if key not in best or r["_rows"] > best[key][1]:
-            best[key] = (r["_side"], r["_rows"])
-    chosen = sorted(best.items(), key=lambda kv: -kv[1][1])[: snap.max_hot]
-    fields = [T.StructField(f"_hot_{b}", keyed.schema[b].dataType) for b in by]
-    schema = T.StructType(fields + [T.StructField("_hot_member", T.StringType())])
-    out = {}
-    for side in ("defaulters", "loans", "accounts"):
-        members = [key for key, (s_, _) in chosen if s_ == side]
-        if members:
-            out[side] = keyed.sparkSession.createDataFrame(members, schema).withColumn("_hot", F.lit(True))
-    return out
-
-
-def _hot_cond(member: str, by: tuple[str, ...]) -> Column:
-    cond = F.col(member) == F.col("_hot_member")
-    for b in by:
-        cond = cond & (F.col(b) == F.col(f"_hot_{b}"))
-    return cond
-
-
-def _only(df: DataFrame, member: str, hot: DataFrame, by: tuple[str, ...], keep: bool = True) -> DataFrame:
-    """Rows of ``df`` whose member is (``keep``) or is not in the hot set."""
-    return df.join(F.broadcast(hot), _hot_cond(member, by), "left_semi" if keep else "left_anti")
-
-
-def _all_salts(snap: Snapshot) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(snap.salts - 1).cast("long")))
-
-
-def _random_salt(snap: Snapshot) -> Column:
-    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(snap.salts))
-
-
-def _mark_hot(df: DataFrame, member: str, hot: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    return df.join(F.broadcast(hot), _hot_cond(member, by), "left").drop(
-        "_hot_member", *[f"_hot_{b}" for b in by]
-    )
-
-
-def _spread(df: DataFrame, member: str, hot: DataFrame, snap: Snapshot) -> DataFrame:
-    """Give a hot member's driving rows one of ``salts`` salt values, others salt 0.
-
-    The salt only decides which task handles a row.  The rows it joins with
-    are present under every salt, so a recomputed partition that draws other
-    salts after an executor loss still yields exactly the same result.
-    """
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(snap.salts)))
-    return _mark_hot(df, member, hot, snap.by).withColumn(SALT, F.coalesce(salt, F.lit(0).cast("long"))).drop(
-        "_hot"
-    )
-
-
-def _replicate(df: DataFrame, member: str, hot: DataFrame, snap: Snapshot) -> DataFrame:
-    """Copy a hot member's rows once per salt value so each salted task meets them all."""
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(snap.salts - 1).cast("long")))
-    return (
-        _mark_hot(df, member, hot, snap.by)
-        .withColumn(SALT, F.explode(F.coalesce(salts, F.array(F.lit(0).cast("long")))))
-        .drop("_hot")
-    )
-
-
 def _credit_history_stage(snap: Snapshot, card: Scorecard):
-    """Defaulters joined to payment points.
-
-    Returns the keyed rows, the rows without a member id, the payment-point
-    frame (for its types), the join keys beyond the member, and the hot
-    members by side (empty when none is hot or salting is off).
-    """
+    """Defaulters joined to payment points, the rows without a member id, and the payment-point frame."""
     by = snap.by
-    pp = payment_points(snap.payments, snap.customers, card, by)
+    pp = payment_points(snap.payments, snap.customers, card, by).select(*_prefixed(by, "pp_"), *_PP_COLS)
     keyed, unkeyed = _defaulter_sides(snap.defaulters, by)
-    keys, hot = by, {}
-    if snap.salts > 1:
-        hot = _hot_members(keyed, snap)
-    if "defaulters" in hot:
-        keyed = _spread(keyed, "d_member", hot["defaulters"], snap)
-        pp = _replicate(pp, "member_id", hot["defaulters"], snap)
-        keys = by + (SALT,)
-    pp = pp.select(*_prefixed(keys, "pp_"), *_PP_COLS)
     joined = (
-        keyed.join(pp, _on(keyed, "d_member", pp, "member_id", keys, "pp_"), "left")
+        keyed.join(pp, _on(keyed, "d_member", pp, "member_id", by, "pp_"), "left")
         .withColumn("matched", pp["member_id"].isNotNull())
-        .drop(*[f"pp_{b}" for b in keys])
+        .drop(*[f"pp_{b}" for b in by])
     )
-    return joined, unkeyed, pp, keys, hot
+    return joined, unkeyed, pp
 
 
 def default_points(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
@@ -268,7 +159,7 @@ def default_points(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     Identity and payment points come from the payment side, so a defaulter row
     without a payment or customer match has them all NULL.
     """
-    joined, unkeyed, pp, _, _ = _credit_history_stage(snap, card)
+    joined, unkeyed, pp = _credit_history_stage(snap, card)
     pp_types = dict(pp.dtypes)
     unkeyed = unkeyed.select(
         *snap.by, *[F.lit(None).cast(pp_types[c]).alias(c) for c in _PP_COLS], *_DEF_INPUTS
@@ -278,64 +169,15 @@ def default_points(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
 
 
 def _financial_stage(snap: Snapshot, card: Scorecard) -> DataFrame:
-    """All rule inputs per scored row, before any point is computed.
-
-    Rows of members hot on the loan or account side leave the shared chain:
-    their matched rows are copied once per salt and inner-joined to that
-    side's rows spread over the salts.  Inner is exact there because such a
-    member has rows on that side; its unmatched rows stay on the shared chain,
-    where they get NULL loan and account columns as usual.
-    """
+    """All rule inputs per scored row, before any point is computed."""
     by = snap.by
-    joined, unkeyed, pp, keys, hot = _credit_history_stage(snap, card)
-    loan_cols = [n for n, _ in _LOAN_INPUTS]
-    acc_cols = [n for n, _ in _ACCOUNT_INPUTS]
-    carry = list(by) + list(_PP_COLS) + list(_DEF_INPUTS) + loan_cols + acc_cols
-    loans = snap.loans.select(*by, "member_id", *loan_cols)
-    accounts = snap.accounts.select(*by, "member_id", *acc_cols)
-
-    def right(df: DataFrame, prefix: str, k: tuple[str, ...], cols) -> DataFrame:
-        return df.select(*_prefixed(k, f"{prefix}_"), F.col("member_id").alias(f"{prefix}_member"), *cols)
-
-    paths = []
-    chain_left, chain_loans, chain_accounts = joined, loans, accounts
-    for side in ("loans", "accounts"):
-        if side in hot:
-            marked = _mark_hot(chain_left, "d_member", hot[side], by)
-            chain_left = marked.where(F.col("_hot").isNull() | ~F.col("matched")).drop("_hot")
-            left = marked.where(F.col("_hot") & F.col("matched")).drop("_hot")
-            if SALT in left.columns:
-                left = left.drop(SALT)
-            hk = by + (SALT,)
-            own_loans = _only(loans, "member_id", hot[side], by)
-            own_accounts = _only(accounts, "member_id", hot[side], by)
-            chain_loans = _only(chain_loans, "member_id", hot[side], by, keep=False)
-            chain_accounts = _only(chain_accounts, "member_id", hot[side], by, keep=False)
-            if side == "loans":
-                left = left.withColumn(SALT, _all_salts(snap))
-                ll = right(own_loans.withColumn(SALT, _random_salt(snap)), "l", hk, loan_cols)
-                j3 = left.join(ll, _on(left, "d_member", ll, "l_member", hk, "l_"), "inner")
-                aa = right(own_accounts.withColumn(SALT, _all_salts(snap)), "a", hk, acc_cols)
-                j4 = j3.join(aa, _on(j3, "d_member", aa, "a_member", hk, "a_"), "left")
-            else:
-                ll = right(own_loans, "l", by, loan_cols)
-                j3 = left.join(ll, _on(left, "d_member", ll, "l_member", by, "l_"), "left")
-                j3 = j3.withColumn(SALT, _all_salts(snap))
-                aa = right(own_accounts.withColumn(SALT, _random_salt(snap)), "a", hk, acc_cols)
-                j4 = j3.join(aa, _on(j3, "d_member", aa, "a_member", hk, "a_"), "inner")
-            paths.append(j4.select(*carry))
-
-    if "defaulters" in hot:
-        chain_loans = _replicate(chain_loans, "member_id", hot["defaulters"], snap)
-        chain_accounts = _replicate(chain_accounts, "member_id", hot["defaulters"], snap)
-    nl = right(chain_loans, "l", keys, loan_cols)
-    na = right(chain_accounts, "a", keys, acc_cols)
-    with_loans = chain_left.join(
-        nl, _on(chain_left, "d_member", nl, "l_member", keys, "l_") & chain_left["matched"], "left"
-    )
-    chained = with_loans.join(
-        na, _on(with_loans, "d_member", na, "a_member", keys, "a_") & with_loans["matched"], "left"
-    )
+    rows, unkeyed, pp = _credit_history_stage(snap, card)
+    carried = [*by, *_PP_COLS, *_DEF_INPUTS]
+    for side, prefix, inputs in ((snap.loans, "l", _LOAN_INPUTS), (snap.accounts, "a", _ACCOUNT_INPUTS)):
+        names = [n for n, _ in inputs]
+        side = side.select(*_prefixed(by, f"{prefix}_"), F.col("member_id").alias(f"{prefix}_member"), *names)
+        rows = rows.join(side, _on(rows, "d_member", side, f"{prefix}_member", by, f"{prefix}_") & rows["matched"], "left")
+        carried += names
     pp_types = dict(pp.dtypes)
     unkeyed = unkeyed.select(
         *by,
@@ -344,10 +186,7 @@ def _financial_stage(snap: Snapshot, card: Scorecard) -> DataFrame:
         *_null_cols(_LOAN_INPUTS),
         *_null_cols(_ACCOUNT_INPUTS),
     )
-    out = chained.select(*carry).unionByName(unkeyed)
-    for p in paths:
-        out = out.unionByName(p)
-    return out
+    return rows.select(*carried).unionByName(unkeyed)
 
 
 def _points(snap: Snapshot, card: Scorecard) -> DataFrame:

@@ -19,130 +19,6 @@ def _nul(c: str) -> str:
     return f"CASE WHEN {c} = 'null' THEN NULL ELSE {c} END"
 
 
-# Scoring over one day ----------------------------------------------------------------
-
-def scoring_ctes(day_sql: str) -> str:
-    """The one-day scoring CTEs for the day given by the SQL expression ``day_sql``."""
-    return _SCORING_CTES_TEMPLATE.replace("__DAY__", day_sql)
-
-
-_SCORING_CTES_TEMPLATE = f"""
-WITH day AS (SELECT __DAY__ AS d),
-pay AS (
-  SELECT {_nul('mem_id')} AS member_id, CAST(last_pymnt_amnt AS DOUBLE) AS x,
-         CAST(installment AS DOUBLE) AS i, CAST(total_pymnt_rec AS DOUBLE) AS t,
-         CAST(funded_amnt_inv AS DOUBLE) AS f
-  FROM loan_payment WHERE load_date = (SELECT d FROM day)),
-cus AS (
-  SELECT mem_id AS member_id, state, country, fst_name AS first_name, lst_name AS last_name
-  FROM loan_customer_data WHERE load_date = (SELECT d FROM day)),
-pp AS (
-  SELECT c.member_id, c.state, c.country, c.first_name, c.last_name,
-    CASE WHEN p.x < 0.5 * p.i THEN 100 WHEN p.x < p.i THEN 250 WHEN p.x = p.i THEN 500
-         WHEN p.x <= 1.5 * p.i THEN 650 WHEN p.x > 1.5 * p.i THEN 800 ELSE 0 END AS last_payment_pts,
-    CASE WHEN p.t >= 0.5 * p.f THEN 650 WHEN p.t > 0 AND p.t < 0.5 * p.f THEN 500
-         WHEN p.t = 0 OR p.t IS NULL THEN 0 END AS total_payment_pts
-  FROM pay p JOIN cus c ON p.member_id = c.member_id),
-dfl AS (
-  SELECT {_nul('mem_id')} AS member_id, delinq_2yrs AS n1, pub_rec AS n2,
-         pub_rec_bankruptcies AS n3, inq_last_6mths AS n4, {_nul('hardship_flag')} AS hf
-  FROM loan_defaulters WHERE load_date = (SELECT d FROM day)),
-dp AS (
-  SELECT pp.member_id, pp.state, pp.country, pp.first_name, pp.last_name,
-    pp.last_payment_pts, pp.total_payment_pts,
-    CASE WHEN n1 = 0 THEN 800 WHEN n1 BETWEEN 1 AND 2 THEN 250 WHEN n1 BETWEEN 3 AND 5 THEN 100
-         WHEN n1 > 5 OR n1 IS NULL THEN 0 END AS delinq_pts,
-    CASE WHEN n2 = 0 THEN 800 WHEN n2 BETWEEN 1 AND 2 THEN 250 WHEN n2 BETWEEN 3 AND 5 THEN 100
-         WHEN n2 > 5 OR n2 IS NULL THEN 100 END AS public_records_pts,
-    CASE WHEN n3 = 0 THEN 800 WHEN n3 BETWEEN 1 AND 2 THEN 250 WHEN n3 BETWEEN 3 AND 5 THEN 100
-         WHEN n3 > 5 OR n3 IS NULL THEN 0 END AS public_bankruptcies_pts,
-    CASE WHEN n4 = 0 THEN 800 WHEN n4 BETWEEN 1 AND 2 THEN 250 WHEN n4 BETWEEN 3 AND 5 THEN 100
-         WHEN n4 > 5 OR n4 IS NULL THEN 0 END AS enq_pts,
-    CASE WHEN hf = 'N' THEN 650 WHEN hf = 'Y' OR hf IS NULL THEN 250 END AS hardship_pts
-  FROM dfl LEFT JOIN pp ON pp.member_id = dfl.member_id),
-ln AS (
-  SELECT {_nul('mem_id')} AS member_id, {_nul('loan_status')} AS loan_status, fnd_amt AS funded_amount
-  FROM loan_details WHERE load_date = (SELECT d FROM day)),
-ac AS (
-  SELECT mem_id AS member_id, home_ownership, CAST(tot_hi_cred_lim AS DOUBLE) AS lim, grade, sub_grade
-  FROM account_details WHERE load_date = (SELECT d FROM day)),
-fp AS (
-  SELECT dp.*,
-    CASE WHEN lower(l.loan_status) LIKE '%fully paid%' THEN 800
-         WHEN lower(l.loan_status) LIKE '%current%' THEN 500
-         WHEN lower(l.loan_status) LIKE '%in grace period%' THEN 250
-         WHEN lower(l.loan_status) LIKE '%late (16-30 days)%' OR lower(l.loan_status) LIKE '%late (31-120 days)%' THEN 100
-         WHEN lower(l.loan_status) LIKE '%charged off%' THEN 0 END AS loan_status_pts,
-    CASE WHEN lower(a.home_ownership) LIKE '%own%' THEN 800
-         WHEN lower(a.home_ownership) LIKE '%rent%' THEN 500
-         WHEN lower(a.home_ownership) LIKE '%mortgage%' THEN 250
-         WHEN lower(a.home_ownership) LIKE '%any%' OR a.home_ownership IS NULL THEN 100 END AS home_pts,
-    CASE WHEN l.funded_amount <= a.lim * 0.1 THEN 800 WHEN l.funded_amount <= a.lim * 0.2 THEN 650
-         WHEN l.funded_amount <= a.lim * 0.3 THEN 500 WHEN l.funded_amount <= a.lim * 0.5 THEN 250
-         WHEN l.funded_amount <= a.lim * 0.7 THEN 100 WHEN l.funded_amount > a.lim * 0.7 THEN 0 END AS credit_limit_pts,
-    CASE
-      WHEN a.grade = 'A' AND a.sub_grade = 'A1' THEN 800.00 WHEN a.grade = 'A' AND a.sub_grade = 'A2' THEN 640.00
-      WHEN a.grade = 'A' AND a.sub_grade = 'A3' THEN 480.00 WHEN a.grade = 'A' AND a.sub_grade = 'A4' THEN 320.00
-      WHEN a.grade = 'A' AND a.sub_grade = 'A5' THEN 160.00
-      WHEN a.grade = 'B' AND a.sub_grade = 'B1' THEN 650.00 WHEN a.grade = 'B' AND a.sub_grade = 'B2' THEN 520.00
-      WHEN a.grade = 'B' AND a.sub_grade = 'B3' THEN 390.00 WHEN a.grade = 'B' AND a.sub_grade = 'B4' THEN 260.00
-      WHEN a.grade = 'B' AND a.sub_grade = 'B5' THEN 130.00
-      WHEN a.grade = 'C' AND a.sub_grade = 'C1' THEN 500.00 WHEN a.grade = 'C' AND a.sub_grade = 'C2' THEN 400.00
-      WHEN a.grade = 'C' AND a.sub_grade = 'C3' THEN 300.00 WHEN a.grade = 'C' AND a.sub_grade = 'C4' THEN 200.00
-      WHEN a.grade = 'C' AND a.sub_grade = 'C5' THEN 100.00
-      WHEN a.grade = 'D' AND a.sub_grade = 'D1' THEN 250.00 WHEN a.grade = 'D' AND a.sub_grade = 'D2' THEN 200.00
-      WHEN a.grade = 'D' AND a.sub_grade = 'D3' THEN 150.00 WHEN a.grade = 'D' AND a.sub_grade = 'D4' THEN 100.00
-      WHEN a.grade = 'D' AND a.sub_grade = 'D5' THEN 50.00
-      WHEN a.grade = 'E' AND a.sub_grade = 'E1' THEN 100.00 WHEN a.grade = 'E' AND a.sub_grade = 'E2' THEN 80.00
-      WHEN a.grade = 'E' AND a.sub_grade = 'E3' THEN 60.00 WHEN a.grade = 'E' AND a.sub_grade = 'E4' THEN 40.00
-      WHEN a.grade = 'E' AND a.sub_grade = 'E5' THEN 20.00
-      WHEN a.grade IN ('F', 'G') AND a.sub_grade IN ('F1', 'F2', 'F3', 'F4', 'F5', 'G1', 'G2', 'G3', 'G4', 'G5') THEN 0.00
-    END AS grade_pts
-  FROM dp LEFT JOIN ln l ON dp.member_id = l.member_id LEFT JOIN ac a ON a.member_id = dp.member_id),
-sc AS (
-  SELECT member_id, first_name, last_name, state, country,
-    (last_payment_pts + total_payment_pts) * 0.20 AS payment_history_pts,
-    (delinq_pts + public_records_pts + public_bankruptcies_pts + enq_pts + hardship_pts) * 0.45 AS defaulters_history_pts,
-    (loan_status_pts + home_pts + credit_limit_pts + grade_pts) * 0.35 AS financial_health_pts
-  FROM fp),
-ls AS (
-  SELECT member_id, first_name, last_name, state, country,
-    payment_history_pts + defaulters_history_pts + financial_health_pts AS loan_score FROM sc),
-graded AS (
-  SELECT member_id, first_name, last_name, state, country, CAST(loan_score AS DOUBLE) AS loan_score,
-    CASE WHEN loan_score > 650 THEN 'A' WHEN loan_score > 500 THEN 'B' WHEN loan_score > 250 THEN 'C'
-         WHEN loan_score > 100 THEN 'D' WHEN loan_score > 0 THEN 'E' WHEN loan_score <= 0 THEN 'F' END
-      AS loan_final_grade
-  FROM ls)
-"""
-
-SCORING_CTES = scoring_ctes(_LATEST_SCORED_DAY)
-
-PAYMENT_POINTS_SQL = SCORING_CTES + "SELECT * FROM pp"
-DEFAULT_POINTS_SQL = SCORING_CTES + "SELECT * FROM dp"
-FINANCIAL_POINTS_SQL = SCORING_CTES + "SELECT * EXCLUDE (grade_pts), CAST(grade_pts AS DOUBLE) AS grade_pts FROM fp"
-SCORE_COMPONENTS_SQL = SCORING_CTES + """SELECT member_id, first_name, last_name, state, country,
-  CAST(payment_history_pts AS DOUBLE) AS payment_history_pts,
-  CAST(defaulters_history_pts AS DOUBLE) AS defaulters_history_pts,
-  CAST(financial_health_pts AS DOUBLE) AS financial_health_pts FROM sc"""
-LOAN_SCORES_SQL = SCORING_CTES + "SELECT member_id, first_name, last_name, state, country, CAST(loan_score AS DOUBLE) AS loan_score FROM ls"
-LOAN_GRADES_SQL = SCORING_CTES + "SELECT * FROM graded"
-LOAN_GRADES_DOCUMENTED_SQL = SCORING_CTES + """SELECT member_id, first_name, last_name, state, country,
-  CAST(loan_score AS DOUBLE) AS loan_score,
-  CASE WHEN loan_score > 2500 THEN 'A' WHEN loan_score > 2000 THEN 'B' WHEN loan_score > 1500 THEN 'C'
-       WHEN loan_score > 1000 THEN 'D' WHEN loan_score > 750 THEN 'E' WHEN loan_score <= 750 THEN 'F' END
-    AS loan_final_grade FROM ls"""
-OFF_BASELINE_PAYMENTS_SQL = SCORING_CTES + "SELECT * FROM pp WHERE last_payment_pts <> 500 OR total_payment_pts <> 500"
-UNGRADED_BORROWERS_SQL = SCORING_CTES + "SELECT * FROM graded WHERE loan_final_grade IS NULL"
-GRADE_A_BORROWERS_SQL = SCORING_CTES + "SELECT * FROM graded WHERE loan_final_grade = 'A'"
-SCORE_FANOUT_BY_MEMBER_SQL = SCORING_CTES + """SELECT member_id, count(*) AS score_rows,
-  count(DISTINCT loan_score) AS distinct_scores FROM graded WHERE member_id IS NOT NULL
-  GROUP BY member_id HAVING count(*) > 1"""
-GRADE_DISTRIBUTION_BY_COUNTRY_SQL = SCORING_CTES + """SELECT country, loan_final_grade, count(*) AS score_rows,
-  avg(loan_score) AS avg_score FROM graded GROUP BY country, loan_final_grade"""
-
-# Customer summaries ------------------------------------------------------------------
-
 CUSTOMER_COUNTS_SQL = "SELECT state, country, count(*) AS total_count FROM loan_customer_data GROUP BY state, country"
 
 PREMIUM_COUNTS_SQL = """SELECT country, state, count(DISTINCT mem_id) AS total_premium_members_count
@@ -531,107 +407,7 @@ FROM tot t LEFT JOIN lead l ON l.load_date = t.load_date"""
 
 # Every load date scored against its own snapshot: each CTE keeps load_date and
 # every join also matches it.
-LOAN_SCORE_BACKFILL_SQL = f"""
-WITH pay AS (
-  SELECT load_date, {_nul('mem_id')} AS member_id, CAST(last_pymnt_amnt AS DOUBLE) AS x,
-         CAST(installment AS DOUBLE) AS i, CAST(total_pymnt_rec AS DOUBLE) AS t, CAST(funded_amnt_inv AS DOUBLE) AS f
-  FROM loan_payment),
-cus AS (SELECT load_date, mem_id AS member_id, state, country, fst_name AS first_name, lst_name AS last_name
-  FROM loan_customer_data),
-pp AS (
-  SELECT c.load_date, c.member_id, c.state, c.country, c.first_name, c.last_name,
-    CASE WHEN p.x < 0.5 * p.i THEN 100 WHEN p.x < p.i THEN 250 WHEN p.x = p.i THEN 500
-         WHEN p.x <= 1.5 * p.i THEN 650 WHEN p.x > 1.5 * p.i THEN 800 ELSE 0 END AS r1,
-    CASE WHEN p.t >= 0.5 * p.f THEN 650 WHEN p.t > 0 AND p.t < 0.5 * p.f THEN 500
-         WHEN p.t = 0 OR p.t IS NULL THEN 0 END AS r2
-  FROM pay p JOIN cus c ON p.member_id = c.member_id AND p.load_date = c.load_date),
-dfl AS (SELECT load_date, {_nul('mem_id')} AS member_id, delinq_2yrs AS n1, pub_rec AS n2,
-  pub_rec_bankruptcies AS n3, inq_last_6mths AS n4, {_nul('hardship_flag')} AS hf FROM loan_defaulters),
-dp AS (
-  SELECT dfl.load_date AS score_date, pp.member_id, pp.state, pp.country, pp.first_name, pp.last_name, pp.r1, pp.r2,
-    CASE WHEN n1 = 0 THEN 800 WHEN n1 BETWEEN 1 AND 2 THEN 250 WHEN n1 BETWEEN 3 AND 5 THEN 100
-         WHEN n1 > 5 OR n1 IS NULL THEN 0 END AS r3,
-    CASE WHEN n2 = 0 THEN 800 WHEN n2 BETWEEN 1 AND 2 THEN 250 WHEN n2 BETWEEN 3 AND 5 THEN 100
-         WHEN n2 > 5 OR n2 IS NULL THEN 100 END AS r4,
-    CASE WHEN n3 = 0 THEN 800 WHEN n3 BETWEEN 1 AND 2 THEN 250 WHEN n3 BETWEEN 3 AND 5 THEN 100
-         WHEN n3 > 5 OR n3 IS NULL THEN 0 END AS r5,
-    CASE WHEN n4 = 0 THEN 800 WHEN n4 BETWEEN 1 AND 2 THEN 250 WHEN n4 BETWEEN 3 AND 5 THEN 100
-         WHEN n4 > 5 OR n4 IS NULL THEN 0 END AS r6,
-    CASE WHEN hf = 'N' THEN 650 WHEN hf = 'Y' OR hf IS NULL THEN 250 END AS r7
-  FROM dfl LEFT JOIN pp ON pp.member_id = dfl.member_id AND pp.load_date = dfl.load_date),
-ln AS (SELECT load_date, {_nul('mem_id')} AS member_id, {_nul('loan_status')} AS loan_status, fnd_amt AS fa
-  FROM loan_details),
-ac AS (SELECT load_date, mem_id AS member_id, home_ownership, CAST(tot_hi_cred_lim AS DOUBLE) AS lim, grade, sub_grade
-  FROM account_details),
-fp AS (
-  SELECT dp.*,
-    CASE WHEN lower(l.loan_status) LIKE '%fully paid%' THEN 800 WHEN lower(l.loan_status) LIKE '%current%' THEN 500
-         WHEN lower(l.loan_status) LIKE '%in grace period%' THEN 250
-         WHEN lower(l.loan_status) LIKE '%late (16-30 days)%' OR lower(l.loan_status) LIKE '%late (31-120 days)%' THEN 100
-         WHEN lower(l.loan_status) LIKE '%charged off%' THEN 0 END AS r8,
-    CASE WHEN lower(a.home_ownership) LIKE '%own%' THEN 800 WHEN lower(a.home_ownership) LIKE '%rent%' THEN 500
-         WHEN lower(a.home_ownership) LIKE '%mortgage%' THEN 250
-         WHEN lower(a.home_ownership) LIKE '%any%' OR a.home_ownership IS NULL THEN 100 END AS r9,
-    CASE WHEN l.fa <= a.lim * 0.1 THEN 800 WHEN l.fa <= a.lim * 0.2 THEN 650 WHEN l.fa <= a.lim * 0.3 THEN 500
-         WHEN l.fa <= a.lim * 0.5 THEN 250 WHEN l.fa <= a.lim * 0.7 THEN 100 WHEN l.fa > a.lim * 0.7 THEN 0 END AS r10,
-    CASE
-      WHEN a.grade = 'A' AND a.sub_grade = 'A1' THEN 800.00 WHEN a.grade = 'A' AND a.sub_grade = 'A2' THEN 640.00
-      WHEN a.grade = 'A' AND a.sub_grade = 'A3' THEN 480.00 WHEN a.grade = 'A' AND a.sub_grade = 'A4' THEN 320.00
-      WHEN a.grade = 'A' AND a.sub_grade = 'A5' THEN 160.00
-      WHEN a.grade = 'B' AND a.sub_grade = 'B1' THEN 650.00 WHEN a.grade = 'B' AND a.sub_grade = 'B2' THEN 520.00
-      WHEN a.grade = 'B' AND a.sub_grade = 'B3' THEN 390.00 WHEN a.grade = 'B' AND a.sub_grade = 'B4' THEN 260.00
-      WHEN a.grade = 'B' AND a.sub_grade = 'B5' THEN 130.00
-      WHEN a.grade = 'C' AND a.sub_grade = 'C1' THEN 500.00 WHEN a.grade = 'C' AND a.sub_grade = 'C2' THEN 400.00
-      WHEN a.grade = 'C' AND a.sub_grade = 'C3' THEN 300.00 WHEN a.grade = 'C' AND a.sub_grade = 'C4' THEN 200.00
-      WHEN a.grade = 'C' AND a.sub_grade = 'C5' THEN 100.00
-      WHEN a.grade = 'D' AND a.sub_grade = 'D1' THEN 250.00 WHEN a.grade = 'D' AND a.sub_grade = 'D2' THEN 200.00
-      WHEN a.grade = 'D' AND a.sub_grade = 'D3' THEN 150.00 WHEN a.grade = 'D' AND a.sub_grade = 'D4' THEN 100.00
-      WHEN a.grade = 'D' AND a.sub_grade = 'D5' THEN 50.00
-      WHEN a.grade = 'E' AND a.sub_grade = 'E1' THEN 100.00 WHEN a.grade = 'E' AND a.sub_grade = 'E2' THEN 80.00
-      WHEN a.grade = 'E' AND a.sub_grade = 'E3' THEN 60.00 WHEN a.grade = 'E' AND a.sub_grade = 'E4' THEN 40.00
-      WHEN a.grade = 'E' AND a.sub_grade = 'E5' THEN 20.00
-      WHEN a.grade IN ('F', 'G') AND a.sub_grade IN ('F1', 'F2', 'F3', 'F4', 'F5', 'G1', 'G2', 'G3', 'G4', 'G5') THEN 0.00
-    END AS r11
-  FROM dp LEFT JOIN ln l ON dp.member_id = l.member_id AND l.load_date = dp.score_date
-          LEFT JOIN ac a ON a.member_id = dp.member_id AND a.load_date = dp.score_date),
-ls AS (SELECT score_date, member_id, first_name, last_name, state, country,
-  (r1 + r2) * 0.20 + (r3 + r4 + r5 + r6 + r7) * 0.45 + (r8 + r9 + r10 + r11) * 0.35 AS s FROM fp)
-SELECT member_id, first_name, last_name, state, country, CAST(s AS DOUBLE) AS loan_score,
-  CASE WHEN s > 650 THEN 'A' WHEN s > 500 THEN 'B' WHEN s > 250 THEN 'C' WHEN s > 100 THEN 'D'
-       WHEN s > 0 THEN 'E' WHEN s <= 0 THEN 'F' END AS loan_final_grade,
-  score_date
-FROM ls"""
-
-_MIGRATION_AFTER = _LATEST_SCORED_DAY
-_MIGRATION_BEFORE = f"""(SELECT load_date FROM (
-    SELECT load_date, count(*) AS c FROM (SELECT DISTINCT load_date, mem_id FROM loan_defaulters WHERE mem_id IS NOT NULL) x
-    WHERE load_date < {_LATEST_SCORED_DAY}
-      AND mem_id IN (SELECT mem_id FROM loan_defaulters WHERE load_date = {_LATEST_SCORED_DAY})
-    GROUP BY load_date ORDER BY c DESC, load_date DESC LIMIT 1))"""
-
-
-GRADE_MIGRATION_SQL = f"""
-SELECT b.member_id, b.g AS grade_before, a.g AS grade_after,
-  CASE WHEN a.g < b.g THEN 'up' WHEN a.g > b.g THEN 'down' WHEN a.g = b.g THEN 'same' END AS change
-FROM ({scoring_ctes(_MIGRATION_BEFORE)} SELECT member_id, max(loan_final_grade) AS g FROM graded
-      WHERE member_id IS NOT NULL GROUP BY member_id HAVING count(*) = 1) b
-JOIN ({scoring_ctes(_MIGRATION_AFTER)} SELECT member_id, max(loan_final_grade) AS g FROM graded
-      WHERE member_id IS NOT NULL GROUP BY member_id HAVING count(*) = 1) a ON a.member_id = b.member_id"""
-
-#: Report name -> reference SQL, for every report whose result is fully defined.
 REFERENCE_SQL = {
-    "payment_points": PAYMENT_POINTS_SQL,
-    "default_points": DEFAULT_POINTS_SQL,
-    "financial_points": FINANCIAL_POINTS_SQL,
-    "score_components": SCORE_COMPONENTS_SQL,
-    "loan_scores": LOAN_SCORES_SQL,
-    "loan_score_run": LOAN_GRADES_SQL,
-    "loan_grades_documented": LOAN_GRADES_DOCUMENTED_SQL,
-    "off_baseline_payments": OFF_BASELINE_PAYMENTS_SQL,
-    "ungraded_borrowers": UNGRADED_BORROWERS_SQL,
-    "grade_a_borrowers": GRADE_A_BORROWERS_SQL,
-    "score_fanout_by_member": SCORE_FANOUT_BY_MEMBER_SQL,
-    "grade_distribution_by_country": GRADE_DISTRIBUTION_BY_COUNTRY_SQL,
     "customer_counts": CUSTOMER_COUNTS_SQL,
     "premium_counts": PREMIUM_COUNTS_SQL,
     "premium_percentage": PREMIUM_PERCENTAGE_SQL,
@@ -683,6 +459,4 @@ REFERENCE_SQL = {
     "status_roll_rates": STATUS_ROLL_RATES_SQL,
     "payment_delinquency_ladder": PAYMENT_DELINQUENCY_LADDER_SQL,
     "investor_concentration": INVESTOR_CONCENTRATION_SQL,
-    "loan_score_backfill": LOAN_SCORE_BACKFILL_SQL,
-    "grade_migration": GRADE_MIGRATION_SQL,
 }

@@ -155,9 +155,7 @@ def investor_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_investors(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Investors holding at least ``share`` of all investor rows."""
-    inv = Landing(spark, data_dir).raw("loan_investors")
-    total = inv.count()
-    return investors.heavy_investors(inv, total, share)
+    return investors.heavy_investors(Landing(spark, data_dir).raw("loan_investors"), share)
 
 
 # Loans, accounts, payments ---------------------------------------------------------

@@ -24,10 +24,11 @@ def conform(df: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFr
     """Bind the first columns of ``df`` to the feed's schema by position.
 
     Columns named in ``keep`` (such as ``load_date``) are carried along after
-    the feed columns; any other extra column is dropped.
+    the feed columns; any other extra column is dropped.  A value that is not of
+    its column's type becomes NULL.
     """
     src = [c for c in df.columns if c not in keep][: len(spec.columns)]
-    exprs = [f"CAST({_q(s)} AS {t}) AS {_q(n)}" for s, (n, t, _) in zip(src, spec.columns)]
+    exprs = [f"TRY_CAST({_q(s)} AS {t}) AS {_q(n)}" for s, (n, t, _) in zip(src, spec.columns)]
     exprs += [f"CAST(NULL AS {t}) AS {_q(n)}" for n, t, _ in spec.columns[len(src):]]
     return df.selectExpr(*exprs, *[_q(k) for k in keep])
 

@@ -1,7 +1,6 @@
 """Plan shapes, approximate answers within their bounds, and learned results."""
 
 import collections
-import dataclasses
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -152,46 +151,22 @@ def test_stratified_sample_is_reproducible_and_per_grade(spark, mid_dir):
     assert {"A", "B", "C"} <= grades
 
 
-def test_salting_hot_members_keeps_every_score_row(spark, small_dir):
-    land = Landing(spark, small_dir)
-    w = {f: land.work(f) for f in ("loan_payment", "loan_customer_data", "loan_defaulters", "loan_details", "account_details")}
-    multi = scoring.Snapshot(w["loan_payment"], w["loan_customer_data"], w["loan_defaulters"], w["loan_details"],
-                             w["account_details"], by=("run_date",))
-    plain = dataclasses.replace(multi, salts=1)
-    salted = dataclasses.replace(multi, hot_rows=2, salts=4)
-    keyed = scoring._defaulter_sides(multi.defaulters, multi.by)[0]
-    assert scoring._hot_members(keyed, salted)
-    assert _rows(scoring.loan_grade(salted)) == _rows(scoring.loan_grade(plain))
-    assert _rows(scoring.default_points(salted)) == _rows(scoring.default_points(plain))
-
-
-def test_salting_each_hot_side_keeps_every_combination(spark):
-    # Made-up members: D is hot on credit history, L on loans, A on accounts,
-    # U is unmatched (no payment), Q is ordinary; some members lack a side.
-    pay = [("D", 100.0, 100.0, 10.0, 100.0), ("L", 60.0, 100.0, 60.0, 100.0), ("A", 200.0, 100.0, 0.0, 100.0),
-           ("Q", 100.0, 100.0, 100.0, 100.0), ("A", 50.0, 100.0, 70.0, 100.0)]
-    cus = [(m, "S", "K", "F", "L") for m in ("D", "L", "A", "Q", "U")]
-    dfl = [("D", i % 3, 0, 0, 1, "N") for i in range(5)] + [("L", 0, 1, 0, 0, "Y"), ("A", 2, 0, 0, 0, None),
-                                                         ("Q", 0, 0, 0, 0, "N"), ("U", 1, 1, 1, 1, "N"),
-                                                         ("L", 1, 1, 1, 1, "N")]
-    loans = [("L", s, 1000.0 * (i + 1)) for i, s in enumerate(["Current", "Fully Paid", "Charged Off", "Current",
-                                                                 "In Grace Period", "Late (16-30 days)"])]
-    loans += [("D", "Current", 500.0), ("A", "Fully Paid", 900.0), ("U", "Current", 100.0)]
-    accounts = [("A", h, 5000.0 * (i + 1), "B", "B2") for i, h in enumerate(["OWN", "RENT", "MORTGAGE", "ANY", "OTHER"])]
-    accounts += [("D", "OWN", 9000.0, "A", "A1"), ("L", "RENT", 20000.0, "C", "C1"), ("Q", None, None, "A", "A1")]
+def test_member_with_most_rows_stays_complete(spark):
+    # Made-up members: H has nearly all credit-history rows.
     from tests.test_scorecard import ACC, CUS, DEF, LOAN, PAY
 
+    members = [f"M{i}" for i in range(200)] + ["H"]
+    history = spark.range(60_000).selectExpr(
+        "if(id < 200, concat('M', id), 'H') AS member_id", "int(id % 7) AS defaulters_2yrs", "int(id % 3) AS public_records",
+        "0 AS public_records_bankruptcies", "int(id % 2) AS enquiries_6mnths", "'N' AS hardship_flag",
+    ).to(spark.createDataFrame([], DEF).schema)
     snap = scoring.Snapshot(
-        spark.createDataFrame(pay, PAY), spark.createDataFrame(cus, CUS), spark.createDataFrame(dfl, DEF),
-        spark.createDataFrame(loans, LOAN), spark.createDataFrame(accounts, ACC),
+        spark.createDataFrame([(m, 100.0, 100.0, 10.0, 100.0) for m in members], PAY),
+        spark.createDataFrame([(m, "S", "K", "F", "L") for m in members], CUS),
+        history,
+        spark.createDataFrame([("H", "Current", 500.0), ("H", "Fully Paid", 500.0)], LOAN),
+        spark.createDataFrame([("H", "OWN", 9000.0, "A", "A1")], ACC),
     )
-    salted = dataclasses.replace(snap, hot_rows=3, salts=4)
-    keyed = scoring._defaulter_sides(snap.defaulters, ())[0]
-    assert set(scoring._hot_members(keyed, salted)) == {"defaulters", "loans", "accounts"}
-    plain = dataclasses.replace(snap, salts=1)
-    assert _rows(scoring.financial_points(salted)) == _rows(scoring.financial_points(plain))
-    assert _rows(scoring.loan_grade(salted)) == _rows(scoring.loan_grade(plain))
-
-
-def _rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    counts = {r["member_id"]: r["count"] for r in scoring.loan_grade(snap).groupBy("member_id").count().collect()}
+    assert counts.pop("H") == 2 * 59_800
+    assert len(counts) == 200 and set(counts.values()) == {1}
