@@ -64,29 +64,49 @@ with or without fee is hereby granted.
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
 
-#: Pattern and replacement, applied in order to lower-case text.
+#: Pattern and replacement, applied in order to lower-case text.  None reaches across lines.
 CANONICAL_RULES = (
-    (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|\(c\)|©)(?:[^\p{L}\n]|\(c\))*(?:\d|©|\(c\)|by\b).*$", " "),  # copyright lines
+    (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|\(c\)|©)(?:[^\p{L}\n]|\(c\))*(?:\d|©|\(c\)|by\b).*$", ""),  # copyright lines
     (r"\(c\)|©", " copyright "),
-    (r"[^\p{L}\p{N}]+", " "),  # punctuation and white space
-    (r"\b(sub)?licenc", "$1licens"),
-    (r"(\p{L}{3}is)e(d|s|r|rs)?\b", "$1$2"),
-    (r"(\p{L}{3})is(ation|ing)\b", "$1iz$2"),
-    (r"(behavi|col|fav|hon|lab)our", "$1or"),
+    (r"[^\p{L}\p{N}\n]+", " "),  # punctuation and white space
 )
 
-
-def canonical_text(text: Column) -> Column:
-    """Reduce a text to the form in which equal licences are equal strings."""
+#: Parts of words with an equivalent spelling.
+EQUIVALENT_SPELLINGS = {
+    "licenc": "licens",
+    "isation": "ization",
+    "ising": "izing",
+    "ised": "ized",
+    "behaviour": "behavior",
+    "colour": "color",
+    "favour": "favor",
+    "honour": "honor",
+    "labour": "labor",
+}
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text, each in the form in which equal licences are equal strings."""
     text = F.lower(text)
     for pattern, replacement in CANONICAL_RULES:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text)
+    for spelling, other in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(spelling), F.lit(other))
+    return F.transform(F.split(text, "\n"), lambda line: F.trim(line))
+
+
+def _whole(lines: Column) -> Column:
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+
+
+def _digest(canonical: Column) -> Column:
+    """SHA-256 of a canonical text; null where nothing is left of it."""
+    return F.sha2(F.nullif(canonical, F.lit("")), 256)
 
 
 def license_digest(text: Column) -> Column:
-    """SHA-256 of the canonical text; null where nothing is left of it."""
-    return F.sha2(F.nullif(canonical_text(text), F.lit("")), 256)
+    """SHA-256 of the canonical form of a whole text."""
+    return _digest(_whole(canonical_lines(text)))
 
 
 def known_license_digests(spark: SparkSession) -> DataFrame:
@@ -111,10 +131,12 @@ def document_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``license`` names the licence that the whole text is; ``notices`` lists the
     licences that single lines of it are, sorted.
     """
-    docs = docs.select("doc_id", "text")
-    lines = docs.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "text"))
+    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    parts = lines.select("doc_id", F.posexplode(F.concat(F.array(_whole(F.col("lines"))), F.col("lines"))).alias("line", "part"))
     found = (
-        match_licenses(lines, known)
+        parts.where("part <> ''")
+        .select("doc_id", "line", _digest(F.col("part")).alias("digest"))
+        .join(known, "digest")
         .groupBy("doc_id")
         .agg(
             F.min(F.when(F.col("line") == 0, F.col("license"))).alias("license"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.encoding import PieceEncoder
+from creditflow.llm.vectors import small_batches
 
 SPACE = "▁"
 
@@ -135,7 +136,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs (doc_id, text, ...)`` to ``doc_id, n_tokens, token_ids`` (little-endian unsigned 32-bit)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, ids, offsets in transducer(model_file).encode(_with_first_space(batch.column(1))):
                 ends = pa.py_buffer((offsets * 4).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
@@ -158,7 +159,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         surfaces = transducer(model_file).surfaces
         sizes = np.array([len(s) for s in surfaces])
         first, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(surfaces), dtype=np.uint8)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = []
             for ids in batch.column(2).to_pylist():
                 ids = np.frombuffer(ids or b"", dtype="<u4")

@@ -107,8 +107,10 @@ class ToxicityModel:
     slope: float
 
     def word_probabilities(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        slots = _slots(features)
-        total = np.where(self.features[slots] == features, self.weights[slots], 0).sum(axis=0)
+        total = np.zeros(features.shape[1])
+        for kind in features:
+            slots = _slots(kind)
+            total += np.where(self.features[slots] == kind, self.weights[slots], 0)
         own = np.exp(np.clip(total + self.transitions[3], -20, 20))
         ahead, back = _Chains(first).odds(own.astype(np.float64), *np.exp(self.transitions[:3]))
         return ahead * back / (1 + ahead * back)
@@ -161,28 +163,33 @@ def train_model(texts: pa.Array, toxic: np.ndarray, share_toxic: float, rounds:
     """Fit the chain on labelled texts; ``share_toxic`` is the share among all labelled documents."""
     rows = _first_copies(texts)
     texts, toxic = texts.take(pa.array(rows)), toxic[rows]
-    parts = list(words(texts, fold_case=True, between=_SEPARATORS))
-    sizes = np.concatenate([np.diff(p.first) for p in parts]) if parts else np.zeros(0, dtype=np.int64)
     if toxic.all() or not toxic.any():
         odds = np.log(max(share_toxic, 1e-6) / max(1 - share_toxic, 1e-6))
         return ToxicityModel(*_no_features(), np.zeros(4), odds, 0.0)
-    features, first = np.concatenate([_features(p) for p in parts], axis=1), np.concatenate([[0], np.cumsum(sizes)])
+    # Only features and sizes are held of the parts; their byte tables are large.
+    parts = [(_features(p), np.diff(p.first)) for p in words(texts, fold_case=True, between=_SEPARATORS)]
+    features = np.concatenate([p[0] for p in parts], axis=1)
+    first = np.concatenate([[0], *(p[1] for p in parts)]).cumsum()
+    del parts
     target = _word_labels(features, first, toxic)
     chains, n = _Chains(first), max(1, int(target.sum()))
     model = ToxicityModel(*_no_features(), np.array([-1.0, 0.0, 0.0, -4.0]), 0.0, 1.0)
-    distinct, seen = np.unique(features, return_counts=True)
-    by_count = distinct[np.argsort(seen, kind="stable")]
-    model.features[_slots(by_count)] = by_count  # of features that share a slot the most frequent stays
-    local = _slots(features)
-    local = np.where(model.features[local] == features, local, len(model.weights))
+    uses = np.zeros(len(model.weights), dtype=np.int64)
+    for kind in features:  # of features that share a slot the most frequent stays
+        distinct, seen = np.unique(kind, return_counts=True)
+        order = np.argsort(seen, kind="stable")
+        distinct, seen = distinct[order], seen[order]
+        more = seen > uses[_slots(distinct)]
+        model.features[_slots(distinct[more])], uses[_slots(distinct[more])] = distinct[more], seen[more]
+    local = [np.where(model.features[_slots(kind)] == kind, _slots(kind), len(model.weights)).astype(np.int32) for kind in features]
     weights = np.zeros(len(model.weights) + 5)
     weights[-4:] = model.transitions
     moment, spread = np.zeros_like(weights), np.zeros_like(weights)
     joined = np.flatnonzero(chains.follows)
     was, now = target[joined - 1], target[joined]
     for step in range(1, rounds + 1):
-        own = np.exp(np.clip(weights[:-4][local].sum(axis=0) + weights[-1], -20, 20))
-        enter, leave, stay = np.exp(weights[-4:-1])
+        own = np.exp(np.clip(sum(weights[kind] for kind in local) + weights[-1], -20, 20)).astype(np.float32)
+        enter, leave, stay = np.exp(weights[-4:-1]).tolist()
         ahead, back = chains.odds(own, enter, leave, stay)
         error = ahead * back / (1 + ahead * back) - target
         before, after = ahead[joined - 1], (own * back)[joined]
