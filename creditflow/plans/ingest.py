@@ -29,6 +29,7 @@ from creditflow.sources.catalog import (
     create_external_table,
     read_snapshot,
     recover_partitions,
+    replace_partition,
     replace_table,
     write_partitioned,
 )
@@ -51,25 +52,16 @@ def ensure_work_table(spark: SparkSession, wh: Warehouse, spec: FeedSpec) -> str
     return name
 
 
-def load_feed(
-    spark: SparkSession,
-    wh: Warehouse,
-    feed: str,
-    raw: DataFrame,
-    run_date: dt.date,
-    mode: str = "append",
-) -> str:
-    """Clean one drop into its work table and register the day's partition.
+def load_feed(spark: SparkSession, wh: Warehouse, feed: str, raw: DataFrame, run_date: dt.date) -> str:
+    """Clean one drop and make it the day's partition of its work table.
 
-    ``mode="append"`` adds the rows; ``mode="replace"`` atomically swaps the
-    ``run_date`` partition, which makes a retry after a failure load the day
-    exactly once.
+    Loading a day again replaces it, so a retry after any failure, or with
+    another or an empty drop, leaves exactly the last drop's rows.
     """
     spec = FEEDS[feed]
     name = ensure_work_table(spark, wh, spec)
-    write_partitioned(clean_feed(raw, spec, run_date), wh.work_path(spec.table), "run_date", mode)
-    recover_partitions(spark, name)
-    spark.catalog.refreshTable(name.replace("`", ""))
+    path = f"{wh.root}/work/{spec.table}-loads/{run_date}/{uuid.uuid4().hex}"
+    replace_partition(spark, name, clean_feed(raw, spec, run_date), path, "run_date", run_date)
     return name
 
 
@@ -78,7 +70,6 @@ def load_feeds(
     wh: Warehouse,
     drops: dict[str, DataFrame],
     run_date: dt.date,
-    mode: str = "append",
     parallelism: int = 6,
 ) -> dict[str, Exception | None]:
     """Load several feeds' drops for one day as concurrent Spark jobs.
@@ -92,7 +83,7 @@ def load_feeds(
 
     def run(feed: str) -> Exception | None:
         try:
-            load_feed(spark, wh, feed, drops[feed], run_date, mode)
+            load_feed(spark, wh, feed, drops[feed], run_date)
             return None
         except Exception as exc:  # reported per feed to the caller
             return exc
@@ -201,8 +192,12 @@ class DailyLoadResult:
         return not self.failed
 
 
-def latest_arrival_day(listing: DataFrame) -> dt.date | None:
-    return led.arrivals(listing).agg(F.max("run_date")).first()[0]
+def latest_pending_day(land: Landing) -> dt.date | None:
+    """The latest day with a feed still to load; if there is none, the latest day with arrivals."""
+    listing = land.listing()
+    pending = led.pending_feeds(listing, land.ledger()).where(F.col("feed").isin(*FEEDS))
+    pending = pending.agg(F.max("run_date")).first()[0]
+    return pending or led.arrivals(listing).agg(F.max("run_date")).first()[0]
 
 
 def run_daily_load(
@@ -246,11 +241,12 @@ def run_daily_load(
 
 
 def write_signal(spark: SparkSession, wh: Warehouse, name: str) -> str:
-    """Write a completion marker folder that downstream jobs can wait for.
+    """Write this run's completion marker, a new folder below ``signals/<name>``.
 
-    A marker left by an earlier successful run is kept as it is.
+    Downstream jobs wait for a marker of the run they follow; one of an earlier
+    run of the same day is no sign that this run is complete.
     """
-    path = f"{wh.root}/signals/{name}"
+    path = f"{wh.root}/signals/{name}/{uuid.uuid4().hex}"
     spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).isoformat(),)], "written string").write.mode(
         "ignore"
     ).json(path)
@@ -260,7 +256,7 @@ def write_signal(spark: SparkSession, wh: Warehouse, name: str) -> str:
 def daily_feed_load(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Run one day's ingest into a fresh warehouse seeded with the landed ledger."""
     land = Landing(spark, data_dir)
-    d = day if day is not None else latest_arrival_day(land.listing())
+    d = day if day is not None else latest_pending_day(land)
     wh = Warehouse.scratch(spark, "daily")
     return run_daily_load(spark, land, wh, d).ledger
 
@@ -268,15 +264,15 @@ def daily_feed_load(spark: SparkSession, data_dir: str, day: dt.date | None = No
 def rerun_feed_load(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Load a day's loan feed, then retry it: the day's partition holds it once.
 
-    The first load appends like a normal run; the retry replaces the
-    ``run_date`` partition atomically and records the day completed.
+    The retry switches the day's partition to its own rows and records the day
+    completed.
     """
     land = Landing(spark, data_dir)
     d = day if day is not None else land.latest_load_date(("loan_details",))
     wh = Warehouse.scratch(spark, "rerun")
     ledger = current_ledger(spark, wh, land.ledger())
-    load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d), d, mode="append")
-    load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d), d, mode="replace")
+    load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d), d)
+    load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d), d)
     done = spark.createDataFrame([(d, "loan_details", led.COMPLETED)], LEDGER_SCHEMA)
     commit_ledger(spark, wh, led.upsert_ledger(ledger, done))
     return work_rows(spark, wh, "loan_details", d)
@@ -297,8 +293,8 @@ def quarantine_invalid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     write_partitioned(clean_feed(valid, LOANS, F.col("load_date")), wh.work_path(LOANS.table), "run_date")
     recover_partitions(spark, name)
     q_path = f"{wh.root}/work/loan_quarantine"
-    invalid.select("loan_id", "mem_id", "acc_id", "load_date", "reason").write.mode("append").parquet(q_path)
-    return spark.read.parquet(q_path)
+    rejected = invalid.select("loan_id", "mem_id", "acc_id", "load_date", "reason")
+    return replace_table(spark, wh.work("loan_quarantine"), rejected, q_path)
 
 
 def sync_ledger_to_database(

@@ -85,7 +85,10 @@ WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.run_date = l.run_date AND u.notebook_n
 UNION ALL SELECT run_date, notebook_name, status FROM u"""
 
 DAILY_FEED_LOAD_SQL = f"""WITH {_ARRIVALS},
-d AS (SELECT max(run_date) AS d FROM arr),
+d AS (SELECT coalesce(max(a.run_date) FILTER (
+        a.feed IN ('loan_customer_data', 'account_details', 'loan_details', 'loan_defaulters', 'loan_payment', 'loan_investors')
+        AND NOT EXISTS (SELECT 1 FROM run_ledger l WHERE l.run_date = a.run_date
+                        AND l.notebook_name = a.feed AND l.status = 'completed')), max(a.run_date)) AS d FROM arr a),
 p AS (SELECT a.run_date, a.feed FROM arr a WHERE a.run_date = (SELECT d FROM d)
       AND NOT EXISTS (SELECT 1 FROM run_ledger l WHERE l.run_date = a.run_date
                       AND l.notebook_name = a.feed AND l.status = 'completed'))

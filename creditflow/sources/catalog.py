@@ -132,6 +132,20 @@ def write_partitioned(
     w.save(path)
 
 
+def replace_partition(spark: SparkSession, name: str, df: DataFrame, path: str, by: str, value) -> None:
+    """Make ``df`` the whole content of one partition of table ``name``.
+
+    The rows go to the new folder ``path``; then the partition is pointed at it
+    in one catalog update.  Readers see the old rows or the new ones, a failed
+    write changes nothing, and a repeated one leaves the rows there once.
+    """
+    df.drop(by).write.parquet(path)
+    partition = f"PARTITION (`{by}` = '{value}')"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name.replace("`", ""))
+
+
 def write_and_register(
     df: DataFrame,
     name: str,

@@ -18,16 +18,20 @@ def _bag(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_append_then_replace_loads_a_day_once(spark, small_dir):
+def test_loading_a_day_again_leaves_its_last_drop_once(spark, small_dir):
     land = Landing(spark, small_dir)
     day = land.latest_load_date(("loan_details",))
     wh = Warehouse.scratch(spark, "test-rerun")
     raw = land.raw_day("loan_details", day)
-    ingest.load_feed(spark, wh, "loan_details", raw, day, mode="append")
-    ingest.load_feed(spark, wh, "loan_details", raw, day, mode="append")
-    assert ingest.work_rows(spark, wh, "loan_details", day).count() == 2 * raw.count()
-    ingest.load_feed(spark, wh, "loan_details", raw, day, mode="replace")
-    assert _bag(ingest.work_rows(spark, wh, "loan_details", day)) == _bag(land.work_day("loan_details", day))
+    for _ in range(2):
+        ingest.load_feed(spark, wh, "loan_details", raw, day)
+        assert _bag(ingest.work_rows(spark, wh, "loan_details", day)) == _bag(land.work_day("loan_details", day))
+    failing = raw.withColumn("mem_id", F.raise_error(F.lit("interrupted")).cast("string"))
+    with pytest.raises(Exception, match="interrupted"):
+        ingest.load_feed(spark, wh, "loan_details", failing, day)
+    assert ingest.work_rows(spark, wh, "loan_details", day).count() == raw.count()
+    ingest.load_feed(spark, wh, "loan_details", raw.limit(0), day)
+    assert ingest.work_rows(spark, wh, "loan_details", day).count() == 0
 
 
 def test_replace_leaves_other_days_untouched(spark, small_dir):
@@ -37,7 +41,7 @@ def test_replace_leaves_other_days_untouched(spark, small_dir):
     wh = Warehouse.scratch(spark, "test-days")
     ingest.load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d1), d1)
     ingest.load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d2), d2)
-    ingest.load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d2), d2, mode="replace")
+    ingest.load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d2), d2)
     assert read_snapshot(spark, wh.work("loan_details"), d1).count() == land.raw_day("loan_details", d1).count()
 
 
@@ -52,7 +56,7 @@ def test_snapshot_read_prunes_partitions(spark, small_dir):
 
 def test_daily_load_twice_gives_same_ledger_and_loads_nothing_more(spark, small_dir):
     land = Landing(spark, small_dir)
-    day = ingest.latest_arrival_day(land.listing())
+    day = ingest.latest_pending_day(land)
     wh = Warehouse.scratch(spark, "test-daily")
     first = ingest.run_daily_load(spark, land, wh, day)
     ledger1 = _bag(first.ledger)
@@ -100,7 +104,7 @@ def test_backfill_resumes_without_rescoring(spark, small_dir):
 
 def test_end_to_end_day_publishes_every_table(spark, small_dir):
     land = Landing(spark, small_dir)
-    day = ingest.latest_arrival_day(land.listing())
+    day = ingest.latest_pending_day(land)
     wh = Warehouse.scratch(spark, "test-e2e")
     result = daily.run_day(spark, land, wh, day)
     assert set(result.summaries) == set(daily.SUMMARY_TABLES)

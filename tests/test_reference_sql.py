@@ -14,7 +14,7 @@ def test_job_matches_reference_on_odd_rows(spark, odd_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["loan_score_run", "financial_points", "premium_percentage", "daily_feed_load", "member_loan_profile"],
+    ["investor_exposure", "loan_current_state", "premium_percentage", "daily_feed_load", "member_loan_profile"],
 )
 def test_job_matches_reference_on_small_scale(spark, small_dir, name):
     assert_same_bag(JOBS[name](spark, small_dir), duck(small_dir).sql(REFERENCE_SQL[name]))
