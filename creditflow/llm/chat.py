@@ -70,16 +70,18 @@ def reply_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = jump.select(
             "tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("further")
         )
-        jump = stored(
-            jump.join(above, ["tree_id", "up"], "left").select(
+        moved = (
+            jump.where("up IS NOT NULL")
+            .join(above, ["tree_id", "up"])
+            .select(
                 "tree_id",
                 "node_id",
                 F.col("next").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-            ),
-            "replies",
+                (F.col("total") + F.col("more")).alias("total"),
+                (F.col("depth") + F.col("further")).alias("depth"),
+            )
         )
+        jump = stored(moved.unionByName(jump.where("up IS NULL")), "replies")
         jumps.append(jump)
     rooted = jump.where("up IS NULL").select("tree_id", "node_id", "total", "depth")
     replied = jumps[0].where("up IS NOT NULL").select("tree_id", F.col("up").alias("node_id"))
@@ -93,7 +95,8 @@ def reply_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     # Every distance above the leaf is one sum of different powers of two.
     for step in reversed(jumps):
         higher = path.join(step.where("up IS NOT NULL").select("tree_id", "node_id", "up"), ["tree_id", "node_id"])
-        path = path.unionByName(higher.select("tree_id", "leaf_id", F.col("up").alias("node_id")))
+        # Stored, as each step reads the last one twice.
+        path = stored(path.unionByName(higher.select("tree_id", "leaf_id", F.col("up").alias("node_id"))), "path")
     return (
         path.join(rooted.select("tree_id", "node_id", "depth"), ["tree_id", "node_id"])
         .join(nodes.select("tree_id", "node_id", "role", "text"), ["tree_id", "node_id"])
