@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.plans import daily, ingest, models, reports, scoring
+from creditflow.plans import daily, ingest, models, portfolio, reports, scoring
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_status": reports.feed_status,
@@ -58,6 +58,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "status_roll_rates": reports.status_roll_rates,
     "payment_delinquency_ladder": reports.payment_delinquency_ladder,
     "investor_concentration": reports.investor_concentration,
+    "loan_book": portfolio.loan_book,
+    "loan_outliers": portfolio.loan_outliers,
+    "expected_loss_by_grade": portfolio.expected_loss_by_grade,
+    "investor_returns": portfolio.investor_returns,
+    "recovery_on_charged_off": portfolio.recovery_on_charged_off,
+    "repeat_borrowing_cohorts": portfolio.repeat_borrowing_cohorts,
     "loan_current_state": reports.loan_current_state,
     "loan_status_history": reports.loan_status_history,
     "customer_current_state": reports.customer_current_state,

@@ -410,7 +410,92 @@ FROM tot t LEFT JOIN lead l ON l.load_date = t.load_date"""
 
 # Every load date scored against its own snapshot: each CTE keeps load_date and
 # every join also matches it.
+def _newest(feed: str, order: str) -> str:
+    """The newest row of each loan in a feed; ties go to the greatest row."""
+    columns = {
+        "loan_details": "mem_id acc_id loan_amt fnd_amt term interest installment issue_date loan_status purpose title disbursement_method",
+        "account_details": "acc_id mem_id grade sub_grade emp_title emp_length home_ownership annual_inc verification_status tot_hi_cred_lim application_type annual_inc_joint verification_status_joint",
+        "loan_defaulters": "mem_id def_id delinq_2yrs delinq_amnt pub_rec pub_rec_bankruptcies inq_last_6mths total_rec_late_fee hardship_flag hardship_type hardship_length hardship_amount",
+        "loan_payment": "mem_id latest_transaction_id funded_amnt_inv total_pymnt_rec installment last_pymnt_amnt next_pymnt_d pymnt_method",
+    }[feed].split()
+    by = ", ".join(f"{c} DESC NULLS LAST" for c in [*order.split(), *columns])
+    return f"SELECT * FROM {feed} WHERE loan_id <> 'null' QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY {by}) = 1"
+
+
+def _label(c: str) -> str:
+    return f"nullif(nullif(upper(trim({c}, ' ')), ''), 'NULL')"
+
+
+LOAN_BOOK_SQL = f"""SELECT loan_id, l.mem_id, l.issue_date, l.fnd_amt AS funded_amount,
+  TRY_CAST(replace(replace(l.term, 'months', ''), ' ', '') AS INTEGER) AS term_months,
+  TRY_CAST(replace(replace(l.interest, '%', ''), ' ', '') AS DOUBLE) AS interest_rate,
+  {_label("l.loan_status")} AS loan_status, {_label("l.purpose")} AS purpose,
+  {_label("a.grade")} AS grade, {_label("a.home_ownership")} AS home_ownership, a.annual_inc AS annual_income,
+  d.delinq_2yrs, p.total_pymnt_rec AS total_paid, p.last_pymnt_d AS last_payment_date
+FROM ({_newest("loan_details", "load_date")}) l
+LEFT JOIN ({_newest("account_details", "load_date")}) a USING (loan_id)
+LEFT JOIN ({_newest("loan_defaulters", "load_date")}) d USING (loan_id)
+LEFT JOIN ({_newest("loan_payment", "last_pymnt_d load_date")}) p USING (loan_id)"""
+
+LOAN_OUTLIERS_SQL = f"""WITH book AS ({LOAN_BOOK_SQL}),
+m AS (SELECT loan_id, 'funded_amount' AS measure, grade, funded_amount AS value FROM book
+  UNION ALL SELECT loan_id, 'interest_rate', grade, interest_rate FROM book
+  UNION ALL SELECT loan_id, 'annual_income', grade, CAST(annual_income AS DOUBLE) FROM book),
+q AS (SELECT grade, measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM m GROUP BY ALL)
+SELECT loan_id, m.measure, m.grade, value, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+FROM m JOIN q ON m.grade IS NOT DISTINCT FROM q.grade AND m.measure = q.measure
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)"""
+
+EXPECTED_LOSS_BY_GRADE_SQL = f"""WITH book AS ({LOAN_BOOK_SQL}),
+b AS (SELECT grade, coalesce(funded_amount, 0) AS funded,
+    greatest(coalesce(funded_amount, 0) - coalesce(CAST(total_paid AS DOUBLE), 0), 0) AS gap,
+    CASE loan_status WHEN 'CHARGED OFF' THEN 'lost' WHEN 'FULLY PAID' THEN 'paid' ELSE 'open' END AS state FROM book),
+g AS (SELECT grade, count(*) FILTER (state = 'open') AS open_loans, count(*) FILTER (state <> 'open') AS closed_loans,
+    count(*) FILTER (state = 'lost') AS charged_off_loans,
+    sum(gap) FILTER (state = 'lost') / nullif(sum(funded) FILTER (state = 'lost'), 0) AS loss_severity,
+    coalesce(sum(gap) FILTER (state = 'open'), 0) AS open_exposure FROM b GROUP BY grade)
+SELECT grade, open_loans, closed_loans, charged_off_loans,
+  charged_off_loans / nullif(closed_loans, 0) AS charge_off_rate, loss_severity, open_exposure,
+  open_exposure * (charged_off_loans / nullif(closed_loans, 0)) * loss_severity AS expected_loss FROM g"""
+
+INVESTOR_RETURNS_SQL = """WITH s AS (SELECT DISTINCT * EXCLUDE (load_date) FROM loan_investors),
+l AS (SELECT loan_id, max(fnd_amt) AS funded, bool_or(lower(trim(loan_status, ' ')) = 'charged off') AS lost
+  FROM loan_details GROUP BY loan_id),
+p AS (SELECT loan_id, CAST(max(total_pymnt_rec) AS DOUBLE) AS repaid FROM loan_payment GROUP BY loan_id),
+j AS (SELECT investor_id, coalesce(loan_funded_amt, 0) AS amt, funded, repaid, coalesce(lost, false) AS lost,
+    coalesce(funded > 0 AND repaid IS NOT NULL, false) AS traced
+  FROM s LEFT JOIN l USING (loan_id) LEFT JOIN p USING (loan_id))
+SELECT investor_id, sum(amt) AS invested, coalesce(sum(amt) FILTER (NOT traced), 0) AS untraced,
+  coalesce(sum(amt / funded * repaid) FILTER (traced), 0) AS received, coalesce(sum(amt) FILTER (lost), 0) AS charged_off,
+  coalesce(sum(amt / funded * repaid) FILTER (traced), 0) / nullif(sum(amt) FILTER (traced), 0) AS return_ratio
+FROM j GROUP BY investor_id"""
+
+RECOVERY_ON_CHARGED_OFF_SQL = """WITH l AS (SELECT loan_id, max(fnd_amt) AS funded, date_trunc('month', min(issue_date)) AS issue_month,
+    min(load_date) FILTER (lower(trim(loan_status, ' ')) = 'charged off') AS lost_on
+  FROM loan_details WHERE loan_id IS NOT NULL GROUP BY loan_id HAVING lost_on IS NOT NULL),
+r AS (SELECT l.loan_id, issue_month, funded, CAST(max(total_pymnt_rec) AS DOUBLE) AS repaid
+  FROM l LEFT JOIN loan_payment p ON p.loan_id = l.loan_id AND p.load_date <= lost_on GROUP BY ALL)
+SELECT CAST(issue_month AS DATE) AS issue_month, count(*) AS loans,
+  count(*) FILTER (funded IS NULL OR repaid IS NULL) AS loans_unknown,
+  coalesce(sum(funded) FILTER (repaid IS NOT NULL), 0) AS funded_total,
+  coalesce(sum(repaid) FILTER (funded IS NOT NULL), 0) AS repaid_total,
+  coalesce(sum(repaid) FILTER (funded IS NOT NULL), 0) / nullif(sum(funded) FILTER (repaid IS NOT NULL), 0) AS repaid_share
+FROM r GROUP BY issue_month"""
+
+REPEAT_BORROWING_COHORTS_SQL = """WITH l AS (SELECT mem_id, loan_id, date_trunc('month', min(issue_date)) AS m FROM loan_details
+  WHERE mem_id <> 'null' AND loan_id <> 'null' AND issue_date IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, min(m) OVER (PARTITION BY mem_id) AS first FROM l),
+c AS (SELECT first, date_diff('month', first, m) AS later, count(DISTINCT mem_id) AS members, count(*) AS loans FROM f GROUP BY ALL)
+SELECT CAST(first AS DATE) AS first_month, CAST(later AS INTEGER) AS months_later, members, loans,
+  members / max(members) FILTER (later = 0) OVER (PARTITION BY first) AS retention FROM c"""
+
 REFERENCE_SQL = {
+    "loan_book": LOAN_BOOK_SQL,
+    "loan_outliers": LOAN_OUTLIERS_SQL,
+    "expected_loss_by_grade": EXPECTED_LOSS_BY_GRADE_SQL,
+    "investor_returns": INVESTOR_RETURNS_SQL,
+    "recovery_on_charged_off": RECOVERY_ON_CHARGED_OFF_SQL,
+    "repeat_borrowing_cohorts": REPEAT_BORROWING_COHORTS_SQL,
     "customer_counts": CUSTOMER_COUNTS_SQL,
     "premium_counts": PREMIUM_COUNTS_SQL,
     "premium_percentage": PREMIUM_PERCENTAGE_SQL,
