@@ -1,6 +1,6 @@
 """Catalogue of runnable jobs and a small command line to run one.
 
-    python -m creditflow.jobs <job> <data_dir> [--day YYYY-MM-DD] [--out PATH]
+    python -m creditflow.jobs <job> <data_dir> [--day YYYY-MM-DD] [--warehouse ROOT] [--out PATH]
 
 runs a job over a folder of landed feed tables and either shows a sample or
 writes the full result as Parquet to ``--out``.
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.plans import daily, ingest, models, portfolio, reports, scoring
+from creditflow.sources.catalog import Warehouse
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_status": reports.feed_status,
@@ -107,13 +108,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding <feed>.parquet tables")
     parser.add_argument("--out", help="write the full result here as Parquet (must not exist yet)")
     parser.add_argument("--day", type=dt.date.fromisoformat, help="load date for jobs that take one (default: latest)")
+    parser.add_argument(
+        "--warehouse", help="keep tables below this folder, so later runs go on from them (default: a new one each run)"
+    )
     args = parser.parse_args(argv)
     job = JOBS[args.job]
-    kwargs = {}
-    if args.day is not None:
-        if "day" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} does not take a day")
-        kwargs["day"] = args.day
+    kwargs = {"day": args.day, "warehouse": args.warehouse and Warehouse(args.warehouse.rstrip("/"))}
+    kwargs = {name: value for name, value in kwargs.items() if value is not None}
+    for name in kwargs.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take a {name}")
     spark = SparkSession.builder.appName(f"creditflow-{args.job}").getOrCreate()
     df = job(spark, args.data_dir, **kwargs)
     if args.out:

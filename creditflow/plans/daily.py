@@ -6,15 +6,13 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditflow.feeds import CUSTOMERS, FEEDS, SCORED_FEEDS
 from creditflow.functions.scorecard import DEFAULT_CARD, Scorecard
 from creditflow.operators import customers as cust
-from creditflow.operators.cleaning import clean_feed
-from creditflow.plans.ingest import DailyLoadResult, ensure_work_table, run_daily_load, write_signal
+from creditflow.plans.ingest import DailyLoadResult, ensure_work_table, load_all_drops, run_daily_load, write_signal
 from creditflow.plans.scoring import score_and_publish
-from creditflow.sources.catalog import Warehouse, create_database, publish_table, recover_partitions, write_partitioned
+from creditflow.sources.catalog import Warehouse, create_database, publish_table
 from creditflow.sources.landing import Landing
 
 #: Published summary tables and the operator that fills each.
@@ -42,20 +40,10 @@ def publish_summaries(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame
     }
 
 
-def load_all_customer_drops(spark: SparkSession, land: Landing, wh: Warehouse) -> None:
-    """Load every customer drop into a new ``customer_details`` table in one write."""
-    name = ensure_work_table(spark, wh, CUSTOMERS)
-    cleaned = clean_feed(land.raw(CUSTOMERS.name), CUSTOMERS, F.col("load_date"))
-    write_partitioned(cleaned, wh.work_path(CUSTOMERS.table), "run_date", mode="append")
-    recover_partitions(spark, name)
-    spark.catalog.refreshTable(name.replace("`", ""))
-
-
-def publish_customer_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_customer_summaries(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the customer drops, publish the five summary tables, return the premium share."""
-    land = Landing(spark, data_dir)
-    wh = Warehouse.scratch(spark, "summaries")
-    load_all_customer_drops(spark, land, wh)
+    wh = warehouse or Warehouse.scratch(spark, "summaries")
+    load_all_drops(spark, Landing(spark, data_dir), wh, CUSTOMERS.name)
     return publish_summaries(spark, wh)["customers_premium_status"]
 
 

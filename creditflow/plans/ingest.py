@@ -20,18 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditflow.feeds import FEEDS, LOANS, FeedSpec
+from creditflow.feeds import FEEDS, FeedSpec
 from creditflow.operators import ledger as led
 from creditflow.operators.cleaning import clean_feed, split_invalid_loans
 from creditflow.sources.catalog import (
     Warehouse,
     create_database,
     create_external_table,
+    publish_table,
     read_snapshot,
-    recover_partitions,
     replace_partition,
+    replace_partitions,
     replace_table,
-    write_partitioned,
 )
 from creditflow.sources.landing import Landing
 
@@ -92,6 +92,22 @@ def load_feeds(
         return dict(zip(drops, pool.map(run, list(drops))))
 
 
+def load_cleaned(spark: SparkSession, wh: Warehouse, feed: str, cleaned: DataFrame, days: list[dt.date]) -> str:
+    """Make the rows of ``cleaned`` the content of ``days`` in the feed's work table, in one job."""
+    spec = FEEDS[feed]
+    name = ensure_work_table(spark, wh, spec)
+    path = f"{wh.root}/work/{spec.table}-loads/{uuid.uuid4().hex}"
+    replace_partitions(spark, name, cleaned.select(*spec.clean_columns), path, "run_date", days)
+    return name
+
+
+def load_all_drops(spark: SparkSession, land: Landing, wh: Warehouse, feed: str, raw: DataFrame | None = None) -> str:
+    """Load every landed drop of a feed (or the rows ``raw`` of it), each as its own day."""
+    raw = land.raw(feed) if raw is None else raw
+    days = [r[0] for r in land.load_dates((feed,)).collect() if r[0] is not None]
+    return load_cleaned(spark, wh, feed, clean_feed(raw, FEEDS[feed], F.col("load_date")), days)
+
+
 def work_rows(spark: SparkSession, wh: Warehouse, feed: str, run_date: dt.date) -> DataFrame:
     """The work-table rows of one day, in the work table's column order."""
     spec = FEEDS[feed]
@@ -99,44 +115,56 @@ def work_rows(spark: SparkSession, wh: Warehouse, feed: str, run_date: dt.date)
 
 
 def ingest_day(
-    spark: SparkSession, data_dir: str, feed: str, day: dt.date | None = None, wh: Warehouse | None = None
+    spark: SparkSession, data_dir: str, feed: str, day: dt.date | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load one drop of ``feed`` from landed tables into a work table; return the day's rows."""
     land = Landing(spark, data_dir)
     d = day if day is not None else land.latest_load_date((feed,))
-    wh = wh or Warehouse.scratch(spark, "ingest")
+    wh = warehouse or Warehouse.scratch(spark, "ingest")
     load_feed(spark, wh, feed, land.raw_day(feed, d), d)
     return work_rows(spark, wh, feed, d)
 
 
-def ingest_customer_feed(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def ingest_customer_feed(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean one day's customer feed into ``customer_details``."""
-    return ingest_day(spark, data_dir, "loan_customer_data", day)
+    return ingest_day(spark, data_dir, "loan_customer_data", day, warehouse)
 
 
-def ingest_account_feed(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def ingest_account_feed(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean one day's account feed into ``account_details``."""
-    return ingest_day(spark, data_dir, "account_details", day)
+    return ingest_day(spark, data_dir, "account_details", day, warehouse)
 
 
-def ingest_loan_feed(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def ingest_loan_feed(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean one day's loan feed into ``loan_details``."""
-    return ingest_day(spark, data_dir, "loan_details", day)
+    return ingest_day(spark, data_dir, "loan_details", day, warehouse)
 
 
-def ingest_defaulter_feed(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def ingest_defaulter_feed(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean one day's credit-history feed into ``defaulter_details``."""
-    return ingest_day(spark, data_dir, "loan_defaulters", day)
+    return ingest_day(spark, data_dir, "loan_defaulters", day, warehouse)
 
 
-def ingest_payment_feed(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def ingest_payment_feed(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean one day's payment feed into ``payment_details``."""
-    return ingest_day(spark, data_dir, "loan_payment", day)
+    return ingest_day(spark, data_dir, "loan_payment", day, warehouse)
 
 
-def ingest_investor_feed(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def ingest_investor_feed(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Clean one day's investor feed into ``investor_details``."""
-    return ingest_day(spark, data_dir, "loan_investors", day)
+    return ingest_day(spark, data_dir, "loan_investors", day, warehouse)
 
 
 # Run ledger ------------------------------------------------------------------------
@@ -168,10 +196,10 @@ def commit_ledger(spark: SparkSession, wh: Warehouse, new_ledger: DataFrame) ->
     )
 
 
-def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Mark every pending arrival completed in a new version of the ledger."""
     land = Landing(spark, data_dir)
-    wh = Warehouse.scratch(spark, "ledger")
+    wh = warehouse or Warehouse.scratch(spark, "ledger")
     current = current_ledger(spark, wh, land.ledger())
     updates = led.completion_updates(led.pending_feeds(land.listing(), current))
     return commit_ledger(spark, wh, led.upsert_ledger(current, updates))
@@ -253,15 +281,22 @@ def write_signal(spark: SparkSession, wh: Warehouse, name: str) -> str:
     return path
 
 
-def daily_feed_load(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
-    """Run one day's ingest into a fresh warehouse seeded with the landed ledger."""
+def daily_feed_load(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run one day's ingest; a warehouse without a ledger starts from the landed one.
+
+    In a lasting warehouse a second run finds the day completed and loads nothing.
+    """
     land = Landing(spark, data_dir)
     d = day if day is not None else latest_pending_day(land)
-    wh = Warehouse.scratch(spark, "daily")
+    wh = warehouse or Warehouse.scratch(spark, "daily")
     return run_daily_load(spark, land, wh, d).ledger
 
 
-def rerun_feed_load(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def rerun_feed_load(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load a day's loan feed, then retry it: the day's partition holds it once.
 
     The retry switches the day's partition to its own rows and records the day
@@ -269,7 +304,7 @@ def rerun_feed_load(spark: SparkSession, data_dir: str, day: dt.date | None = No
     """
     land = Landing(spark, data_dir)
     d = day if day is not None else land.latest_load_date(("loan_details",))
-    wh = Warehouse.scratch(spark, "rerun")
+    wh = warehouse or Warehouse.scratch(spark, "rerun")
     ledger = current_ledger(spark, wh, land.ledger())
     load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d), d)
     load_feed(spark, wh, "loan_details", land.raw_day("loan_details", d), d)
@@ -278,7 +313,7 @@ def rerun_feed_load(spark: SparkSession, data_dir: str, day: dt.date | None = No
     return work_rows(spark, wh, "loan_details", d)
 
 
-def quarantine_invalid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_loans(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load valid loan rows of every drop; quarantine the rest with a reason.
 
     Valid rows go to the ``loan_details`` work table (each under its own
@@ -286,15 +321,11 @@ def quarantine_invalid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     returned.
     """
     land = Landing(spark, data_dir)
-    wh = Warehouse.scratch(spark, "quarantine")
-    raw = land.raw("loan_details")
-    valid, invalid = split_invalid_loans(raw)
-    name = ensure_work_table(spark, wh, LOANS)
-    write_partitioned(clean_feed(valid, LOANS, F.col("load_date")), wh.work_path(LOANS.table), "run_date")
-    recover_partitions(spark, name)
-    q_path = f"{wh.root}/work/loan_quarantine"
+    wh = warehouse or Warehouse.scratch(spark, "quarantine")
+    valid, invalid = split_invalid_loans(land.raw("loan_details"))
+    load_all_drops(spark, land, wh, "loan_details", valid)
     rejected = invalid.select("loan_id", "mem_id", "acc_id", "load_date", "reason")
-    return replace_table(spark, wh.work("loan_quarantine"), rejected, q_path)
+    return publish_table(rejected, wh.work("loan_quarantine"), wh.work_path("loan_quarantine"))
 
 
 def sync_ledger_to_database(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from creditflow.sources.catalog import (
     create_external_table,
     publish_table,
     read_snapshot,
-    recover_partitions,
-    write_partitioned,
+    replace_partitions,
+    stored_values,
 )
 from creditflow.sources.landing import Landing
 
@@ -158,11 +159,17 @@ def score_and_publish(
     return publish_table(graded, wh.cooked("customers_loan_score"), wh.cooked_path("customers_loan_score"))
 
 
-def loan_score_run(spark: SparkSession, data_dir: str, day: dt.date | None = None, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+def loan_score_run(
+    spark: SparkSession,
+    data_dir: str,
+    day: dt.date | None = None,
+    card: Scorecard = DEFAULT_CARD,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Load the day's five scored drops, score and grade them, publish the result."""
     land = Landing(spark, data_dir)
     d = day if day is not None else land.latest_load_date(SCORED_FEEDS)
-    wh = Warehouse.scratch(spark, "score")
+    wh = warehouse or Warehouse.scratch(spark, "score")
     errors = load_feeds(spark, wh, {f: land.raw_day(f, d) for f in SCORED_FEEDS}, d)
     failed = {f: e for f, e in errors.items() if e is not None}
     if failed:
@@ -170,18 +177,6 @@ def loan_score_run(spark: SparkSession, data_dir: str, day: dt.date | None = Non
     return score_and_publish(spark, wh, d, card)
 
 
-def stored_dates(spark: SparkSession, table: str, column: str) -> set[dt.date]:
-    """Partition values already present in a partitioned catalog table."""
-    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    out = set()
-    for r in rows:
-        for part in r[0].split("/"):
-            k, _, v = part.partition("=")
-            if k == column:
-                out.add(dt.date.fromisoformat(v))
-    return out
-
-
 def backfill_scores(
     spark: SparkSession,
     land: Landing,
@@ -192,18 +187,17 @@ def backfill_scores(
     """Score every load date not yet stored, each against its own snapshot.
 
     Days are scored together, joining on (run_date, member) so the whole
-    batch shares one shuffle per input.  Each batch replaces its own
-    ``score_date`` partitions atomically; a restart skips stored days.
+    batch shares one shuffle per input.  Each ``score_date`` partition is
+    switched to its new rows; a restart skips stored days.
     """
     create_database(spark, wh.cooked_db, f"{wh.root}/cooked")
     name = wh.cooked("customers_loan_score_history")
     path = wh.cooked_path("customers_loan_score_history")
     schema = "member_id string, first_name string, last_name string, state string, country string, loan_score double, loan_final_grade string, score_date date"
     create_external_table(spark, name, spark.createDataFrame([], schema).schema, path, ("score_date",))
-    recover_partitions(spark, name)
-    done = stored_dates(spark, name, "score_date")
+    done = stored_values(spark, name, "score_date")
     # The set of drop days is small (one per day of loading), not data.
-    todo = sorted(r[0] for r in land.load_dates(SCORED_FEEDS).collect() if r[0] is not None and r[0] not in done)
+    todo = sorted(r[0] for r in land.load_dates(SCORED_FEEDS).collect() if r[0] is not None and str(r[0]) not in done)
     for i in range(0, len(todo), days_per_job):
         batch = todo[i : i + days_per_job]
         w = {f: land.work(f).where(F.col("run_date").isin(*batch)) for f in SCORED_FEEDS}
@@ -216,13 +210,10 @@ def backfill_scores(
             by=("run_date",),
         )
         graded = sc.loan_grade(snap, card).withColumnRenamed("run_date", "score_date")
-        write_partitioned(graded, path, "score_date", mode="replace")
-        recover_partitions(spark, name)
-    spark.catalog.refreshTable(name.replace("`", ""))
+        replace_partitions(spark, name, graded, f"{path}-runs/{uuid.uuid4().hex}", "score_date", batch)
     return spark.table(name).select(*sc.GRADED_COLS, "score_date")
 
 
-def loan_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and grade every load date into a date-partitioned history table."""
-    land = Landing(spark, data_dir)
-    return backfill_scores(spark, land, Warehouse.scratch(spark, "backfill"))
+def loan_score_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Score and grade every load date not yet in the date-partitioned history table."""
+    return backfill_scores(spark, Landing(spark, data_dir), warehouse or Warehouse.scratch(spark, "backfill"))

@@ -146,6 +146,34 @@ def replace_partition(spark: SparkSession, name: str, df: DataFrame, path: str,
     spark.catalog.refreshTable(name.replace("`", ""))
 
 
+def stored_values(spark: SparkSession, name: str, by: str = "run_date") -> set[str]:
+    """Values of a table's partition column, as text; read from the catalog alone."""
+    rows = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    return {r[0].partition("=")[2] for r in rows if r[0].startswith(f"{by}=")}
+
+
+def replace_partitions(spark: SparkSession, name: str, df: DataFrame, path: str, by: str, values: list) -> None:
+    """Make the rows of ``df`` the whole content of the partitions ``values`` of table ``name``.
+
+    One job writes all rows to the new folder ``path``, in few files per partition;
+    then every partition is pointed at its own folder.  A stop before that changes
+    nothing, and one in between leaves each partition either old or new.  A value
+    without rows gets an empty partition, so it still counts as written.
+    """
+    known = stored_values(spark, name, by)
+    df.where(F.col(by).isin(*values)).hint("rebalance", F.col(by)).write.partitionBy(by).parquet(f"{path}/rows")
+    df.drop(by).limit(0).write.parquet(f"{path}/none")
+    written = spark.read.schema(df.schema).parquet(f"{path}/rows").select(by).distinct()
+    filled = {str(r[0]) for r in written.collect()}
+    folders = {str(v): f"{path}/rows/{by}={v}" if str(v) in filled else f"{path}/none" for v in values}
+    added = " ".join(f"PARTITION (`{by}` = '{v}') LOCATION '{f}'" for v, f in folders.items() if v not in known)
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+    for v in known & folders.keys():
+        spark.sql(f"ALTER TABLE {name} PARTITION (`{by}` = '{v}') SET LOCATION '{folders[v]}'")
+    spark.catalog.refreshTable(name.replace("`", ""))
+
+
 def write_and_register(
     df: DataFrame,
     name: str,
