@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.plans import daily, ingest, models, portfolio, reports, scoring
+from creditflow.plans import backlog, daily, ingest, models, portfolio, privacy, reports, scoring
 from creditflow.sources.catalog import Warehouse
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -37,6 +37,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ingest_investor_feed": ingest.ingest_investor_feed,
     "daily_feed_load": ingest.daily_feed_load,
     "rerun_feed_load": ingest.rerun_feed_load,
+    "landing_backlog_load": backlog.landing_backlog_load,
+    "erase_member_data": privacy.erase_member_data,
     "investor_exposure": reports.investor_exposure,
     "loan_funding_coverage": reports.loan_funding_coverage,
     "top_investors_by_country": reports.top_investors_by_country,
@@ -85,6 +87,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "grade_distribution_by_country": scoring.grade_distribution_by_country,
     "approx_score_quantiles_by_country": scoring.approx_score_quantiles_by_country,
     "grade_migration": scoring.grade_migration,
+    "member_score_history": scoring.member_score_history,
     "loan_score_backfill": scoring.loan_score_backfill,
     "default_risk_model": models.default_risk_model,
     "borrower_segments": models.borrower_segments,

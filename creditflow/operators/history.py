@@ -82,3 +82,26 @@ def loan_status_history(loans: DataFrame) -> DataFrame:
 def premium_status_history(customers: DataFrame) -> DataFrame:
     """Type-2 history of each customer's premium flag over the drops."""
     return type2_history(customers, "cust_id", "prm_status")
+
+
+def known_rows(df: DataFrame, news: DataFrame, member: str, record: tuple[str, ...], day: str = "load_date") -> DataFrame:
+    """What was known of each member on each of its news days.
+
+    ``news`` holds distinct (``member``, ``day``) pairs.  For each pair come the
+    distinct rows of the member up to that day that carry the latest day of their
+    ``record``; ``day`` is then the news day.  Every row first gets the day on which
+    a later version replaces it, so the join returns only rows that are valid.
+    """
+    later = (
+        Window.partitionBy(member, *record)
+        .orderBy(F.unix_date(day))
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
+    versions = (
+        df.where(F.col(member).isNotNull())
+        .dropDuplicates()
+        .withColumn("_until", F.min(day).over(later))
+        .withColumnRenamed(day, "_from")
+    )
+    valid = (F.col(day) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
+    return versions.join(news, member, "inner").where(valid).select(*df.columns)

@@ -261,6 +261,23 @@ def loan_grade_documented(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> Dat
     return loan_grade(snap, card, bands=card.documented_bands)
 
 
+def mean_member_scores(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """One row per scored member (and ``snap.by``): the mean of the non-NULL scores, with both grades.
+
+    The mean is exact, rounded to four decimals; the grades follow from the
+    rounded value.
+    """
+    mean = F.round(F.avg("loan_score"), 4).alias("loan_score")
+    scored = _scores(snap, card).where(F.col("member_id").isNotNull()).groupBy(*snap.by, "member_id").agg(mean)
+    return scored.select(
+        *snap.by,
+        "member_id",
+        F.col("loan_score").cast("double").alias("loan_score"),
+        sc.grade_for("loan_score", card.coded_bands, card.grades).alias("loan_final_grade"),
+        sc.grade_for("loan_score", card.documented_bands, card.grades).alias("documented_grade"),
+    )
+
+
 def off_baseline_payments(points: DataFrame) -> DataFrame:
     """Payment-point rows where either rule departs from 500, in SQL three-valued logic."""
     return points.where((F.col("last_payment_pts") != 500) | (F.col("total_payment_pts") != 500))

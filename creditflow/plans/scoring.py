@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from creditflow.feeds import FEEDS, SCORED_FEEDS
 from creditflow.functions.scorecard import DEFAULT_CARD, Scorecard
 from creditflow.operators import scoring as sc
+from creditflow.operators.cleaning import clean_feed
+from creditflow.operators.history import known_rows
 from creditflow.plans.ingest import load_feeds
 from creditflow.sources.catalog import (
     Warehouse,
@@ -131,6 +134,43 @@ def grade_migration(
     )
 
 
+#: What identifies a record within a member's rows of each scored feed.
+RECORDS = {
+    "loan_payment": ("loan_id",),
+    "loan_customer_data": ("cust_id",),
+    "loan_defaulters": ("loan_id",),
+    "loan_details": ("loan_id",),
+    "account_details": ("acc_id", "loan_id"),
+}
+
+
+def member_score_history(spark: SparkSession, data_dir: str, card: Scorecard = DEFAULT_CARD) -> DataFrame:
+    """Each member's mean score and grades on every load date that brought news of them.
+
+    A member is scored on the newest version of every record known by that date, so
+    later drops never change earlier rows.
+    """
+    land = Landing(spark, data_dir)
+    raw = {f: land.raw(f) for f in SCORED_FEEDS}
+    news = reduce(DataFrame.unionByName, (r.select("mem_id", "load_date") for r in raw.values()))
+    news = news.where(F.col("mem_id").isNotNull()).distinct()
+    known = {
+        f: clean_feed(known_rows(r, news, "mem_id", RECORDS[f]), FEEDS[f], F.col("load_date")) for f, r in raw.items()
+    }
+    snap = sc.Snapshot(
+        payments=known["loan_payment"],
+        customers=known["loan_customer_data"],
+        defaulters=known["loan_defaulters"],
+        loans=known["loan_details"],
+        accounts=known["account_details"],
+        by=("run_date",),
+    )
+    scores = sc.mean_member_scores(snap, card)
+    return scores.select(
+        "member_id", F.col("run_date").alias("score_date"), "loan_score", "loan_final_grade", "documented_grade"
+    )
+
+
 # Scoring from the work tables ------------------------------------------------------
 
 

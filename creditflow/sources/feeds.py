@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FeedSpec
@@ -88,3 +88,23 @@ def read_landed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
 def read_landed_day(spark: SparkSession, path: str, spec: FeedSpec, day: dt.date) -> DataFrame:
     """One drop of the landed feed table at ``path``."""
     return landed_day(spark.read.parquet(path), spec, day)
+
+
+def read_text_drops(spark: SparkSession, paths: list[str], spec: FeedSpec, **extra: Column) -> DataFrame:
+    """The rows of CSV drops with every value as text, plus the columns ``extra``.
+
+    Quoted values may hold quotes (doubled), commas and line breaks; outer spaces
+    stay and empty text is NULL.  Nothing is rejected: types are left to
+    :func:`conform`.
+    """
+    drops = spark.read.csv(
+        paths,
+        schema=", ".join(f"{_q(name)} STRING" for name in spec.raw_names),
+        header=True,
+        multiLine=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    values = [F.nullif(F.col(name), F.lit("")).alias(name) for name in spec.raw_names]
+    return drops.select(*values, *[column.alias(name) for name, column in extra.items()])
