@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.columns import digits_to_int, distinct_rows_ignoring, rate_value, term_months
@@ -192,18 +192,17 @@ def member_loan_profile(
     those joins are one-to-one on a shared hash partitioning.
     """
     ml = loans.select("mem_id", "loan_id").where(F.col("mem_id").isNotNull()).distinct()
-    base = ml.groupBy("mem_id").agg(F.count("loan_id").alias("loans"))
+    best_pay = payments.groupBy("loan_id").agg(F.max("total_pymnt_rec").cast("double").alias("best"))
+    base = (
+        ml.join(best_pay, "loan_id", "left")
+        .groupBy("mem_id")
+        .agg(F.count("loan_id").alias("loans"), F.sum("best").alias("repaid"))
+    )
     acc = (
         accounts.where(F.col("mem_id").isNotNull())
         .groupBy("mem_id")
         .agg(F.countDistinct("acc_id").alias("accounts"))
     )
-    best_pay = payments.groupBy("loan_id").agg(F.max("total_pymnt_rec").alias("best"))
-    repaid = (
-        ml.join(best_pay, "loan_id", "inner")
-        .groupBy("mem_id")
-        .agg(F.sum(F.col("best").cast("double")).alias("repaid"))
-    )
     shares = (
         investors.select("loan_id", "investor_loan_id")
         .where(F.col("investor_loan_id").isNotNull())
@@ -217,7 +216,6 @@ def member_loan_profile(
     )
     return (
         base.join(acc, "mem_id", "left")
-        .join(repaid, "mem_id", "left")
         .join(inv, "mem_id", "left")
         .join(cust, "mem_id", "left")
         .select(
@@ -280,17 +278,14 @@ def status_roll_rates(history: DataFrame) -> DataFrame:
     followed by another gives one (from, to) transition; ``share`` is the
     transition's part of all transitions leaving the same status.
     """
-    moves = history.where(F.col("valid_to").isNotNull()).alias("a").join(
-        history.alias("b"),
-        (F.col("a.loan_id") == F.col("b.loan_id")) & (F.col("a.valid_to") == F.col("b.valid_from")),
-        "inner",
-    )
-    counts = moves.groupBy(
-        F.col("a.loan_status").alias("from_status"), F.col("b.loan_status").alias("to_status")
-    ).agg(F.count(F.lit(1)).alias("transitions"))
-    totals = counts.groupBy(F.col("from_status").alias("_from")).agg(F.sum("transitions").alias("_out"))
-    return counts.join(totals, F.col("from_status").eqNullSafe(F.col("_from")), "inner").select(
-        "from_status", "to_status", "transitions", (F.col("transitions") / F.col("_out")).alias("share")
+    following = F.lead("loan_status").over(Window.partitionBy("loan_id").orderBy("valid_from"))
+    leaving = F.sum("transitions").over(Window.partitionBy("from_status"))
+    return (
+        history.withColumn("to_status", following)
+        .where(F.col("valid_to").isNotNull())
+        .groupBy(F.col("loan_status").alias("from_status"), "to_status")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+        .withColumn("share", F.col("transitions") / leaving)
     )
 
 

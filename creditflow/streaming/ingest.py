@@ -7,8 +7,9 @@ work folder partitioned by ``run_date``:
   resumes where it stopped and the Parquet sink's commit log keeps each batch
   exactly once;
 * processed files are moved to an archive folder (``cleanSource=archive``);
-* a landing path that already sits in the archive is a *reused* path: the file
-  source would skip it silently, so the job refuses to start instead.
+* a landing file that was written anew after a file of its path was taken is
+  *reused*, whether or not the first one is archived yet: the file source would
+  skip it silently, so the job refuses to start instead.
 
 Drops carry their day in a ``load_date=YYYY-MM-DD`` folder, which becomes the
 rows' ``run_date``.
@@ -19,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,38 +34,44 @@ class ReusedPathError(RuntimeError):
     """A landing file has the path of a file that was already ingested."""
 
 
-def _strip_scheme(c):
-    return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "/")
+def _plain_path(c: str | Column) -> Column:
+    """A path without its scheme and with single leading slash, comparable between listings."""
+    return F.regexp_replace(c, r"^([A-Za-z][A-Za-z0-9+.-]*:)?/+", "/")
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame | None:
+def ingested_files(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """Path and modification time of every file that the stream's checkpoint records as taken."""
     try:
-        return (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(folder)
-            .select(_strip_scheme(F.col("path")).alias("path"))
-        )
+        log = spark.read.text(f"{checkpoint}/sources/0")
     except AnalysisException:
         return None
+    entry = F.from_json("value", "path string, timestamp bigint")
+    return (
+        log.where(F.col("value").startswith("{"))
+        .select(entry.alias("entry"))
+        .select(_plain_path(F.url_decode("entry.path")).alias("path"), F.col("entry.timestamp").alias("taken_at"))
+        .distinct()
+    )
 
 
-def reused_paths(spark: SparkSession, landing: str, archive: str) -> DataFrame | None:
-    """Landing files whose path was already archived after an earlier ingest."""
-    here = _listing(spark, landing)
-    done = _listing(spark, archive)
-    if here is None or done is None:
+def reused_paths(spark: SparkSession, landing: str, checkpoint: str) -> DataFrame | None:
+    """Landing files that were written anew after a file of the same path was taken."""
+    taken = ingested_files(spark, checkpoint)
+    if taken is None:
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        here = files.load(landing).select(
+            _plain_path("path").alias("path"), F.unix_millis("modificationTime").alias("modified_at")
+        )
+    except AnalysisException:
         return None
-    prefix = archive.split(":", 1)[-1].lstrip("/").rstrip("/")
-    original = F.regexp_replace(F.regexp_replace("path", r"^/+", ""), "^" + prefix.replace(".", r"\."), "")
-    done = done.select(F.regexp_replace(original, r"^/*", "/").alias("path"))
-    here = here.select(F.regexp_replace("path", r"^/+", "/").alias("path"))
-    return here.join(done, "path", "left_semi")
+    return here.join(taken, "path", "inner").where("modified_at <> taken_at").select("path")
 
 
-def refuse_reused_paths(spark: SparkSession, landing: str, archive: str) -> None:
-    """Raise :class:`ReusedPathError` if any landing path was ingested before."""
-    reused = reused_paths(spark, landing, archive)
+def refuse_reused_paths(spark: SparkSession, landing: str, checkpoint: str) -> None:
+    """Raise :class:`ReusedPathError` if a landing file replaces one that was ingested before."""
+    reused = reused_paths(spark, landing, checkpoint)
     if reused is None:
         return
     sample = [r["path"] for r in reused.limit(5).collect()]
@@ -117,7 +124,7 @@ def start_feed_ingest(
     With ``available_now`` the query processes every landed file and stops;
     otherwise it keeps polling the landing folder.
     """
-    refuse_reused_paths(spark, paths.landing, paths.archive)
+    refuse_reused_paths(spark, paths.landing, paths.checkpoint)
     cleaned = feed_stream(spark, spec, paths.landing, fmt, max_files_per_trigger, paths.archive)
     writer = (
         cleaned.writeStream.format("parquet")

@@ -1,6 +1,7 @@
 """Writes really land and read back: work tables, reruns, ledger versions, backfill, streams."""
 
 import datetime as dt
+import glob
 import os
 import uuid
 
@@ -94,9 +95,9 @@ def test_backfill_resumes_without_rescoring(spark, small_dir):
     land = Landing(spark, small_dir)
     wh = Warehouse.scratch(spark, "test-backfill")
     first = scoring.backfill_scores(spark, land, wh, days_per_job=200)
-    n = first.count()
+    files = sorted(first.inputFiles())
     again = scoring.backfill_scores(spark, land, wh, days_per_job=200)
-    assert again.count() == n
+    assert sorted(again.inputFiles()) == files
     day = land.latest_load_date()
     one_day = first.where(F.col("score_date") == F.lit(day)).drop("score_date")
     assert _bag(one_day) == _bag(scoring.loan_grades(spark, small_dir, day))
@@ -132,23 +133,23 @@ def test_stream_ingest_survives_restart_without_duplicates(spark, small_dir):
     assert _bag(out) == _bag(expected)
 
 
-def test_stream_ingest_refuses_reused_path(spark, small_dir):
+@pytest.mark.parametrize("runs", [1, 3])
+def test_stream_ingest_refuses_replaced_files(spark, small_dir, runs):
+    """A replaced file is noticed before the first one is archived (one run) and after."""
     root = f"{shared_dir(spark)}/test-reuse-{uuid.uuid4().hex[:8]}"
     paths = StreamPaths(f"{root}/landing", f"{root}/sink", f"{root}/ck", f"{root}/archive")
     table = spark.read.parquet(f"{small_dir}/loan_details.parquet")
     days = sorted(r[0] for r in table.select("load_date").distinct().collect())
     _land(spark, table, paths.landing, days[:2])
-    run_feed_ingest(spark, LOANS, paths, max_files_per_trigger=1)
-    run_feed_ingest(spark, LOANS, paths, max_files_per_trigger=1)
-    archived = []
-    for base, _, files in os.walk(paths.archive.split(":", 1)[-1]):
-        archived += [os.path.join(base, f) for f in files if f.endswith(".parquet")]
-    if not archived:
-        pytest.skip("no file was archived yet")
-    original = archived[0][len(paths.archive.split(":", 1)[-1]):]
-    os.makedirs(os.path.dirname(original), exist_ok=True)
-    with open(archived[0], "rb") as src, open(original, "wb") as dst:
-        dst.write(src.read())
+    landed = glob.glob(f"{paths.landing}/*/*.parquet")
+    content = {path: open(path, "rb").read() for path in landed}
+    for _ in range(runs):
+        run_feed_ingest(spark, LOANS, paths, max_files_per_trigger=1)
+    replaced = sorted(content)[0]
+    os.makedirs(os.path.dirname(replaced), exist_ok=True)
+    with open(replaced, "wb") as f:
+        f.write(content[replaced])
+    os.utime(replaced, (2_000_000_000, 2_000_000_000))
     with pytest.raises(ReusedPathError):
         run_feed_ingest(spark, LOANS, paths)
 
