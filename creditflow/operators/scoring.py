@@ -24,6 +24,7 @@ rows; that fan-out is part of the published result and is never deduplicated.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -330,22 +331,28 @@ def approx_score_quantiles_by_country(graded: DataFrame, accuracy: int = 10000)
     )
 
 
-def grade_migration(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Grade change of members with exactly one score row on each of two dates."""
+def grade_migration(history: DataFrame, before: dt.date, after: dt.date) -> DataFrame:
+    """Each member's grade as last known on two dates, and how it changed.
 
-    def single(df: DataFrame, name: str) -> DataFrame:
-        return (
-            df.where(F.col("member_id").isNotNull())
-            .groupBy("member_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.first("loan_final_grade").alias(name))
-            .where(F.col("n") == 1)
-            .drop("n")
-        )
-
-    b, a = single(before, "grade_before"), single(after, "grade_after")
+    ``history`` holds members' ``documented_grade`` per ``score_date``.  Members
+    first scored after ``before`` are left out; those without news in between keep
+    their grade.
+    """
+    day = F.col("score_date")
+    until_before = F.when(day <= F.lit(before), day)
     g0, g1 = F.col("grade_before"), F.col("grade_after")
     change = F.when(g1 < g0, "up").when(g1 > g0, "down").when(g1 == g0, "same")
-    return b.join(a, "member_id", "inner").select("member_id", "grade_before", "grade_after", change.alias("change"))
+    return (
+        history.where(day <= F.lit(after))
+        .groupBy("member_id")
+        .agg(
+            F.count(until_before).alias("scored_before"),
+            F.max_by("documented_grade", until_before).alias("grade_before"),
+            F.max_by("documented_grade", day).alias("grade_after"),
+        )
+        .where("scored_before > 0")
+        .select("member_id", "grade_before", "grade_after", change.alias("change"))
+    )
 
 
 def labelled_components(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:

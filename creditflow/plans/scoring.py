@@ -99,41 +99,6 @@ def approx_score_quantiles_by_country(spark: SparkSession, data_dir: str, day: d
     return sc.approx_score_quantiles_by_country(loan_grades(spark, data_dir, day))
 
 
-def comparison_day(land: Landing, after: dt.date) -> dt.date | None:
-    """The earlier load date sharing the most credit-history members with ``after``.
-
-    Only members with a credit-history row are scored, so this is the day
-    whose grades can best be compared with ``after``'s.
-    """
-    d = land.table("loan_defaulters").select("load_date", "mem_id").where(F.col("mem_id").isNotNull()).distinct()
-    later = d.where(F.col("load_date") == F.lit(after)).select("mem_id")
-    best = (
-        d.where(F.col("load_date") < F.lit(after))
-        .join(later, "mem_id", "left_semi")
-        .groupBy("load_date")
-        .count()
-        .orderBy(F.col("count").desc(), F.col("load_date").desc())
-        .first()
-    )
-    return best["load_date"] if best else land.latest_load_date(SCORED_FEEDS, offset=1)
-
-
-def grade_migration(
-    spark: SparkSession, data_dir: str, before: dt.date | None = None, after: dt.date | None = None
-) -> DataFrame:
-    """Grade changes between two load dates.
-
-    By default ``after`` is the latest load date and ``before`` the earlier
-    day sharing the most scored members with it.
-    """
-    land = Landing(spark, data_dir)
-    after = after if after is not None else land.latest_load_date(SCORED_FEEDS)
-    before = before if before is not None else comparison_day(land, after)
-    return sc.grade_migration(
-        sc.loan_grade(land.snapshot(before)), sc.loan_grade(land.snapshot(after))
-    )
-
-
 #: What identifies a record within a member's rows of each scored feed.
 RECORDS = {
     "loan_payment": ("loan_id",),
@@ -171,6 +136,15 @@ def member_score_history(spark: SparkSession, data_dir: str, card: Scorecard = D
     )
 
 
+def grade_migration(
+    spark: SparkSession, data_dir: str, before: dt.date | None = None, after: dt.date | None = None
+) -> DataFrame:
+    """Changes of members' grades between two dates, by default the latest load date and 30 days earlier."""
+    after = after or Landing(spark, data_dir).latest_load_date(SCORED_FEEDS)
+    before = before or after - dt.timedelta(days=30)
+    return sc.grade_migration(member_score_history(spark, data_dir), before, after)
+
+
 # Scoring from the work tables ------------------------------------------------------
 
 

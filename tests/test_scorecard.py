@@ -4,6 +4,7 @@ Each case is one member with one row per table, an instalment of 100 and both
 funded amounts 10,000.
 """
 
+import datetime
 from decimal import Decimal
 
 import pytest
@@ -233,11 +234,18 @@ def test_null_score_has_no_grade(spark):
     assert got == [None, "F", "B", "A"]
 
 
-def test_grade_migration_pairs_members_scored_once_on_both_days(spark):
-    schema = "member_id string, loan_final_grade string"
-    before = spark.createDataFrame(
-        [("M1", "B"), ("M2", "A"), ("M3", "C"), ("M4", None), ("M5", "A"), ("M5", "B"), (None, "A"), ("M6", "A")], schema
+def test_grade_migration_compares_the_grades_last_known_on_both_dates(spark):
+    d1, d2, d3, d4 = (datetime.date(2024, 1, n) for n in (1, 2, 3, 4))
+    history = spark.createDataFrame(
+        [("up", d1, "C"), ("up", d3, "A"), ("down", d1, "A"), ("down", d2, "B"), ("down", d3, "D"), ("down", d4, "A")]
+        + [("no news", d1, "B"), ("new", d3, "A"), ("lost", d1, "A"), ("lost", d3, None), ("gained", d2, None), ("gained", d3, "E")],
+        "member_id string, score_date date, documented_grade string",
     )
-    after = spark.createDataFrame([("M1", "A"), ("M2", "B"), ("M3", "C"), ("M4", "A"), ("M5", "A"), ("M7", "A")], schema)
-    got = sorted(tuple(r) for r in scoring.grade_migration(before, after).collect())
-    assert got == [("M1", "B", "A", "up"), ("M2", "A", "B", "down"), ("M3", "C", "C", "same"), ("M4", None, "A", None)]
+    got = {tuple(r) for r in scoring.grade_migration(history, d2, d3).collect()}
+    assert got == {
+        ("up", "C", "A", "up"),
+        ("down", "B", "D", "down"),
+        ("no news", "B", "B", "same"),
+        ("lost", "A", None, None),
+        ("gained", None, "E", None),
+    }
