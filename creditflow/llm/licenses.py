@@ -3,7 +3,8 @@
 Two texts count as the same licence when they differ only in case, punctuation,
 white space, copyright lines and equivalent spellings.  Both the known licences
 and the scanned texts are reduced to that canonical form and joined on its
-SHA-256.  The known licences are a small fixed table.
+SHA-256.  The known licences are the texts below and the files of
+``license_texts``, each in its usual wordings.
 
 Defined cases: a null or empty text, or one made of copyright lines only,
 matches nothing; repeated rows match once each; other columns are ignored.
@@ -11,6 +12,10 @@ matches nothing; repeated rows match once each; other columns are ignored.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +35,7 @@ OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
 TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-#: Licence identifier and text: whole licences, then the usual one-line notices.
+#: Licence identifier and text: short whole licences, then the usual one-line notices.
 KNOWN_LICENSES = (
     ("MIT", f"""Permission is hereby granted, free of charge, to any person obtaining a copy of
 this software and associated documentation files (the "Software"), to deal in
@@ -64,6 +69,22 @@ with or without fee is hereby granted.
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 )
 
+#: Headings that often stand above licences whose text has none.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+
+#: Pattern and replacement for wordings that are as usual as that of the known text.
+OTHER_WORDINGS = (
+    (r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1"),  # without advice on how to apply the licence
+    (r"(?m)^ *\d\. +(?=Redistributions|Neither)", "* "),
+    (r"HOLDER(?=\s+OR\s+CONTRIBUTORS)", "OWNER"),
+)
+
 #: Pattern and replacement, applied in order to lower-case text.  None reaches across lines.
 CANONICAL_RULES = (
     (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|\(c\)|©)(?:[^\p{L}\n]|\(c\))*(?:\d|©|\(c\)|by\b).*$", ""),  # copyright lines
@@ -109,10 +130,27 @@ def license_digest(text: Column) -> Column:
     return _digest(_whole(canonical_lines(text)))
 
 
+def whole_licenses() -> list[tuple[str, str]]:
+    """Licence identifier and text of the files of ``license_texts``."""
+    texts = sorted((f for f in files("creditflow.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in texts]
+
+
+def _wordings(name: str, text: str) -> set[str]:
+    """A known text in its usual wordings, with and without a heading."""
+    bodies = {text}
+    for pattern, replacement in OTHER_WORDINGS:
+        bodies |= {re.sub(pattern, replacement, body) for body in bodies}
+    if "\n" not in text:
+        return bodies
+    heads = ("", *(f"{heading}\n" for heading in HEADINGS.get(name, ())))
+    return {head + reserved + body for head in heads for reserved in ("", "All rights reserved.\n") for body in bodies}
+
+
 def known_license_digests(spark: SparkSession) -> DataFrame:
     """``digest, license`` of the bundled licences."""
-    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in KNOWN_LICENSES))
-    known = spark.range(1).select(F.inline(rows))
+    rows = [(name, wording) for name, text in (*KNOWN_LICENSES, *whole_licenses()) for wording in sorted(_wordings(name, text))]
+    known = spark.createDataFrame(pa.table({"license": [r[0] for r in rows], "text": [r[1] for r in rows]}))
     return known.select(license_digest(F.col("text")).alias("digest"), "license").distinct()
 
 

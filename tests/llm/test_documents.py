@@ -212,6 +212,21 @@ def test_licences_match_in_other_spelling(spark):
     assert got == {0: ("MIT", []), 1: (None, []), 2: (None, []), 3: (None, []), 4: (None, []), 5: (None, ["CC-BY-4.0", "MIT"])}
 
 
+def test_whole_texts_of_long_licences_are_found(spark):
+    whole = dict(licenses.whole_licenses())
+    wanted = {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Unlicense"}
+    assert wanted <= whole.keys()
+    texts = [(name, "\n".join(line.strip() for line in text.upper().splitlines())) for name, text in whole.items()]
+    texts += [
+        ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Jane\nAll rights reserved.\n\n" + whole["BSD-3-Clause"]),
+        ("GPL-3.0", whole["GPL-3.0"].split("How to Apply These Terms")[0]),
+        (None, whole["Apache-2.0"] + "and more"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = licenses.document_licenses(docs, licenses.known_license_digests(spark)).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = scratch_path(spark, "store")
