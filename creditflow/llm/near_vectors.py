@@ -35,6 +35,8 @@ PLANE_SETS = 4
 #: Vectors that the audit compares with all others, at most.
 AUDITED = 200
 AUDIT_RECALL = 0.999
+#: Vectors of a component that are counted together; a task holds two slices.
+SLICE_VECTORS = 4096
 
 _PAIRS = "a long, b long, similarity double"
 
@@ -157,28 +159,43 @@ def _missed_links(nodes: DataFrame, components: DataFrame, threshold: float) ->
     return missed, 1 - lost / links if links else 1.0
 
 
-def _link_counts(nodes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Vectors linked directly to each node: its component is compared slice by slice."""
-    placed = nodes.join(components, "node").select("component", "node", "copies", "unit")
-    slices = placed.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK_VECTORS * 4)).cast("int").alias("slices"))
-    placed = placed.join(slices, "component")
-    own = F.pmod(F.xxhash64("node"), "slices").cast("int")
-    each = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    rows = placed.select("component", own.alias("slice"), F.lit(0).alias("asks"), "node", "copies", "unit").unionByName(
-        placed.select("component", each.alias("slice"), F.lit(1).alias("asks"), "node", "copies", "unit")
+def _slice_pairs(placed: DataFrame) -> DataFrame:
+    """Cut components into slices and bring every two slices of one together under a key of their own."""
+    slices = (
+        placed.groupBy("component")
+        .agg(F.count("*").alias("size"))
+        .where("size > 1")
+        .select("component", F.ceil(F.col("size") / F.lit(SLICE_VECTORS)).cast("int").alias("slices"))
     )
+    own = F.pmod(F.xxhash64("node"), "slices").cast("int").alias("own")
+    other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other")
+    return (
+        placed.join(slices, "component")
+        .select("component", own, other, "node", "copies", "unit")
+        .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "copies", "unit")
+    )
+
+
+def _link_counts(placed: DataFrame, threshold: float) -> DataFrame:
+    """Vectors linked directly to each node of ``placed (component, node, copies, unit)``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, 2):
-            asks, ids = group.column(2).to_numpy() == 1, group.column(3).to_numpy()
-            copies, unit = group.column(4).to_numpy(), matrix(group.column(5))
-            for some in np.array_split(np.flatnonzero(asks), asks.sum() // 1024 + 1):
-                links = (unit[some] @ unit[~asks].T >= threshold) @ copies[~asks]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links)], names=["node", "links"])
+        for pair in runs(batches, 3):
+            high, own = pair.column(2)[0].as_py(), pair.column(3).to_numpy()
+            ids, copies, unit = pair.column(4).to_numpy(), pair.column(5).to_numpy(), matrix(pair.column(6))
+            low, links = own == pair.column(1)[0].as_py(), np.zeros(len(ids), dtype=np.int64)
+            ones, others = np.flatnonzero(low), np.flatnonzero(own == high)
+            for some in np.array_split(ones, len(ones) // 512 + 1):
+                linked = unit[some] @ unit[others].T >= threshold
+                links[some] += linked @ copies[others]
+                if not low.all():
+                    links[others] += copies[some] @ linked
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["node", "links"])
 
     return (
-        rows.repartition("component", "slice")
-        .sortWithinPartitions("component", "slice")
+        _slice_pairs(placed)
+        .repartition("component", "low", "high")
+        .sortWithinPartitions("component", "low", "high")
         .mapInArrow(count, "node long, links long")
         .groupBy("node")
         .agg(F.sum("links").alias("links"))
@@ -220,7 +237,7 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, rounds: in
         if recall >= AUDIT_RECALL:
             components = connected_components(links)
             break
-    counts = _link_counts(nodes, components, threshold)
+    counts = _link_counts(nodes.join(components, "node"), threshold)
     placed = (
         nodes.join(components, "node", "left")
         .join(counts, "node", "left")

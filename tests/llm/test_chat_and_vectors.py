@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from creditflow.llm import near_vectors
 from creditflow.llm.chat import (
     format_branches,
     formatted_conversation_digests,
@@ -70,6 +71,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == expected | {i: (0, i, True) for i, _ in rows[len(good) :]}
 
 
+def test_links_of_a_large_group_are_counted_in_bounded_pieces(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SLICE_VECTORS", 50)
+    unit = np.random.default_rng(3).normal(size=(900, 4))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    rows = [(0 if i < 890 else i, i, 1 + i % 3, v.tolist()) for i, v in enumerate(unit)]
+    placed = spark.createDataFrame(rows, "component long, node long, copies long, unit array<double>")
+    pieces = near_vectors._slice_pairs(placed).groupBy("component", "low", "high").count().collect()
+    assert max(r["count"] for r in pieces) < 4 * 50
+    got = {r["node"]: r["links"] for r in near_vectors._link_counts(placed, 0.95).collect()}
+    expected = (unit[:890] @ unit[:890].T >= 0.95) @ (1 + np.arange(890) % 3)
+    assert got == dict(enumerate(expected.tolist()))
+
+
 def test_nearest_neighbours_reach_the_wanted_recall(spark):
     good, rows = vectors()
     matrix = np.array([v for _, v in good])
