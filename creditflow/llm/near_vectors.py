@@ -27,14 +27,13 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.components import connected_components
 from creditflow.llm.scratch import stored
-from creditflow.llm.vectors import matrix, runs, usable_vectors
+from creditflow.llm.vectors import matrix, runs, small_batches, usable_vectors
 
 LIST_LENGTH = 8
 BLOCK_VECTORS = 512
 PLANE_SETS = 4
-#: Vectors that the audit compares with all others, at most.
+#: Vectors that the audit compares with all others, at least; more in large tables.
 AUDITED = 200
-AUDIT_RECALL = 0.999
 #: Vectors of a component that are counted together; a task holds two slices.
 SLICE_VECTORS = 4096
 
@@ -136,27 +135,24 @@ def _refined(nodes: DataFrame, lists: DataFrame) -> DataFrame:
     return _shortened(lists.withColumn("new", F.lit(0)).unionByName(found.withColumn("new", F.lit(1))))
 
 
-def _missed_links(nodes: DataFrame, components: DataFrame, threshold: float) -> tuple[DataFrame, float]:
-    """Links of sample vectors whose ends lie in different components, and the recall they leave."""
-    placed = nodes.join(components, "node", "left").select("node", "unit", F.coalesce("component", "node").alias("component"))
-    sample = placed.orderBy(F.xxhash64("node")).limit(AUDITED).toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(sample)  # AUDITED rows
+def _missed_links(placed: DataFrame, count: int, attempt: int, threshold: float) -> DataFrame:
+    """Pairs of components that a link of any sample vector joins.
+
+    Every attempt has a sample of its own, as the links of an earlier one are known.
+    """
+    size = max(AUDITED, int(8 * count**0.5))
+    sample = placed.orderBy(F.xxhash64("node", F.lit(attempt))).limit(size).select("component", "unit").toArrow()
+    shared = placed.sparkSession.sparkContext.broadcast(sample)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, component = shared.value["node"].to_numpy(), shared.value["component"].to_numpy()
-        asked = matrix(shared.value["unit"].combine_chunks())
-        for batch in batches:
-            linked = matrix(batch.column(1)) @ asked.T >= threshold
-            apart = batch.column(2).to_numpy()[:, None] != component[None, :]
-            found, missed = linked.sum() - (batch.column(0).to_numpy()[:, None] == ids).sum(), linked & apart
-            yield _pairs([0], [0], [float(found)])
-            a, b = np.nonzero(missed)
-            yield _pairs(batch.column(0).to_numpy()[a], ids[b], np.full(len(a), np.nan))
+        component, asked = shared.value["component"].to_numpy(), matrix(shared.value["unit"].combine_chunks())
+        for batch in small_batches(batches, 1 + 4_000_000 // max(1, len(asked))):
+            own = batch.column(0).to_numpy()
+            a, b = np.nonzero((matrix(batch.column(1)) @ asked.T >= threshold) & (own[:, None] != component))
+            joined = np.unique(np.stack([own[a], component[b]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(joined[:, 0]), pa.array(joined[:, 1])], names=["a", "b"])
 
-    told = stored(placed.mapInArrow(compare, _PAIRS), "audit")
-    missed = told.where(F.isnan("similarity"))
-    links, lost = told.agg(F.sum(F.nanvl("similarity", F.lit(0.0))), F.count(F.when(F.isnan("similarity"), 1))).first()
-    return missed, 1 - lost / links if links else 1.0
+    return stored(placed.select("component", "unit").mapInArrow(compare, "a long, b long").distinct(), "audit")
 
 
 def _slice_pairs(placed: DataFrame) -> DataFrame:
@@ -230,13 +226,11 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, rounds: in
         near = lists.where(F.col("similarity") >= threshold).select("a", "b").unionByName(together.select("a", "b"))
         links = near if links is None else links.unionByName(near)
         components = connected_components(links)
-        missed, recall = _missed_links(nodes, components, threshold)
-        if recall == 1:
-            break
-        links = links.unionByName(missed.select("a", "b"))
-        if recall >= AUDIT_RECALL:
-            components = connected_components(links)
+        placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        missed = _missed_links(placed, count, attempt, threshold)
+        if missed.isEmpty():
             break
+        links = links.unionByName(missed)
     counts = _link_counts(nodes.join(components, "node"), threshold)
     placed = (
         nodes.join(components, "node", "left")

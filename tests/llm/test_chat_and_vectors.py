@@ -84,6 +84,18 @@ def test_links_of_a_large_group_are_counted_in_bounded_pieces(spark, monkeypatch
     assert got == dict(enumerate(expected.tolist()))
 
 
+def test_audit_tells_of_losses_beside_a_large_group(spark):
+    rng = np.random.default_rng(4)
+    pairs = np.repeat(rng.normal(size=(300, 32)), 2, 0)
+    unit = np.concatenate([np.ones((1500, 32)), pairs]) + rng.normal(size=(2100, 32)) * 0.01
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    # The large group is known as one component, the links of all pairs are lost.
+    rows = [(0 if i < 1500 else i, i, v.tolist()) for i, v in enumerate(unit)]
+    placed = spark.createDataFrame(rows, "component long, node long, unit array<double>")
+    samples = [{tuple(sorted(r)) for r in near_vectors._missed_links(placed, 2100, attempt, 0.95).collect()} for attempt in (0, 1)]
+    assert all(s and s <= {(i, i + 1) for i in range(1500, 2100, 2)} for s in samples) and samples[0] != samples[1]
+
+
 def test_nearest_neighbours_reach_the_wanted_recall(spark):
     good, rows = vectors()
     matrix = np.array([v for _, v in good])
