@@ -19,6 +19,7 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as counted
 
 import numpy as np
 import pyarrow as pa
@@ -198,7 +199,7 @@ def _link_counts(placed: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, rounds: int = 6) -> DataFrame:
+def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link all pairs of ``table (vec_id, embedding, ...)`` with at least this cosine similarity.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
@@ -213,13 +214,13 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, rounds: in
         "nodes",
     )
     count, links, lists = nodes.count(), None, None
-    for attempt in range(4):
+    for attempt in counted():
         seeds = range(attempt * PLANE_SETS, (attempt + 1) * PLANE_SETS)
         found = stored(_block_neighbours(nodes, count, seeds, threshold), "blocks")
         together = found.where(F.isnan("similarity"))
         found = found.where(~F.isnan("similarity")).withColumn("new", F.lit(1))
         lists = stored(_shortened(found if lists is None else found.unionByName(lists)), "lists")
-        for _ in range(rounds):
+        while True:
             lists = stored(_refined(nodes, lists), "lists")
             if lists.where("new = 1").count() <= 0.01 * LIST_LENGTH * count:
                 break

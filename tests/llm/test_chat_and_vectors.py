@@ -96,6 +96,19 @@ def test_audit_tells_of_losses_beside_a_large_group(spark):
     assert all(s and s <= {(i, i + 1) for i in range(1500, 2100, 2)} for s in samples) and samples[0] != samples[1]
 
 
+def test_search_goes_on_until_the_audit_finds_nothing(spark, monkeypatch):
+    audit, attempts = near_vectors._missed_links, []
+
+    def late(placed, count, attempt, threshold):
+        attempts.append(attempt)
+        # Stands for an audit that finds the link of the two vectors only in attempts 0 to 4.
+        return audit(placed, count, attempt, threshold) if attempt > 4 else spark.createDataFrame([(0, 1)], "a long, b long")
+
+    monkeypatch.setattr(near_vectors, "_missed_links", late)
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert {r["component_id"] for r in near_duplicate_vectors(table).collect()} == {0} and attempts == [0, 1, 2, 3, 4, 5]
+
+
 def test_nearest_neighbours_reach_the_wanted_recall(spark):
     good, rows = vectors()
     matrix = np.array([v for _, v in good])
