@@ -1,12 +1,17 @@
 """Find near-duplicate embeddings by refining a neighbour graph.
 
-Every vector keeps a list of its nearest known neighbours.  The lists start from
+Every vector keeps lists of its nearest known neighbours.  The lists start from
 random blocks of vectors on the same side of several planes; then neighbours of
 a common neighbour are compared with each other, round after round, until the
 lists hardly change.  Neighbours above the threshold are links, and links make
-components.  A list can fill up with links in a large group of near copies, so
-links are finally counted over the whole component instead of the list.  An
-audit compares sample vectors with all others; while it finds links that the
+components.
+
+A vector has one list for its own component and one for all others, so that many
+close copies leave room for a weaker link to another group.  Every link seen
+between two components joins them, whether a list has room for it or not; what
+was joined then moves to the list of the own component, and the search goes on
+until it joins nothing more.  Links are finally counted over the whole component.
+An audit compares sample vectors with all others; while it finds links that the
 graph missed, they are added and the graph is built on from more blocks.
 
 Equal vectors are one node of the graph with a count.
@@ -38,11 +43,15 @@ AUDITED = 200
 #: Vectors of a component that are counted together; a task holds two slices.
 SLICE_VECTORS = 4096
 
-_PAIRS = "a long, b long, similarity double"
+#: Kinds of pairs: neighbours in different components or in one, and two components that a link joins.
+OUTSIDE, INSIDE, JOINED = 0, 1, 2
 
+_PAIRS = "a long, b long, similarity double, kind int"
 
-def _pairs(a, b, similarity) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(similarity)], names=["a", "b", "similarity"])
+
+def _pairs(a, b, similarity, kind: int) -> pa.RecordBatch:
+    columns = [pa.array(a), pa.array(b), pa.array(similarity), pa.array(np.full(len(a), kind, dtype=np.int32))]
+    return pa.RecordBatch.from_arrays(columns, names=["a", "b", "similarity", "kind"])
 
 
 def _groups(linked: np.ndarray) -> np.ndarray:
@@ -56,45 +65,55 @@ def _groups(linked: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def _best(ids: np.ndarray, similar: np.ndarray, most: int, floor: np.ndarray | float) -> tuple:
-    """Each row's ``most`` most similar others above its ``floor``."""
-    np.fill_diagonal(similar, -2)
-    most = min(most, len(ids) - 1)
-    at = np.argpartition(-similar, most - 1, axis=1)[:, :most]
+def _best(ids: np.ndarray, similar: np.ndarray, floor: np.ndarray | float) -> tuple:
+    """Each row's ``LIST_LENGTH`` most similar others above its ``floor``."""
+    most = min(LIST_LENGTH, len(ids) - 1)
+    at = np.argpartition(-similar, most - 1, axis=1)[:, :most].ravel()
     rows = np.repeat(np.arange(len(ids)), most)
-    at = at.ravel()
     keep = similar[rows, at] > (floor[rows] if isinstance(floor, np.ndarray) else floor)
     return ids[rows[keep]], ids[at[keep]], similar[rows[keep], at[keep]]
 
 
-def _block_neighbours(nodes: DataFrame, count: int, seeds: range, threshold: float) -> DataFrame:
-    """Neighbours within random blocks; a null similarity tells of two nodes in one group of links."""
+def _compared(ids, component, unit, threshold: float, inner=-2.0, outer=-2.0) -> Iterator[pa.RecordBatch]:
+    """Compare some vectors with each other: their neighbours of both kinds, and the components that links join."""
+    similar = unit @ unit.T
+    inside = component[:, None] == component[None, :]
+    linked = similar >= threshold
+    if (linked & ~inside).any():
+        group = _groups(linked | inside)
+        inside = group[:, None] == group[None, :]
+        a, b = component, component[group]
+        joined = np.unique(np.stack([a[a != b], b[a != b]], axis=1), axis=0)
+        yield _pairs(joined[:, 0], joined[:, 1], np.ones(len(joined)), JOINED)
+    np.fill_diagonal(similar, -2)
+    yield _pairs(*_best(ids, np.where(inside, -2, similar), outer), OUTSIDE)
+    if inside.sum() > len(ids):
+        yield _pairs(*_best(ids, np.where(inside, similar, -2), inner), INSIDE)
+
+
+def _block_neighbours(placed: DataFrame, count: int, seeds: range, threshold: float) -> DataFrame:
+    """Neighbours within random blocks, and the components that links in them join."""
     bits = max(0, int(np.ceil(np.log2(max(1, count) / BLOCK_VECTORS))))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = matrix(batch.column(1))
+            unit = matrix(batch.column(2))
             for seed in seeds:
                 planes = np.random.default_rng(seed).normal(size=(unit.shape[1], bits))
                 side = (unit @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(unit), dtype=np.int64)
                 columns = [pa.array(np.full(len(unit), seed)), pa.array(side.astype(np.int64)), *batch.columns]
-                yield pa.RecordBatch.from_arrays(columns, names=["planes", "side", "node", "unit"])
+                yield pa.RecordBatch.from_arrays(columns, names=["planes", "side", "node", "component", "unit"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, 2, BLOCK_VECTORS):
-            ids, unit = block.column(2).to_numpy(), matrix(block.column(3))
-            if len(ids) > 1:
-                similar = unit @ unit.T
-                group = _groups(similar >= threshold)
-                joined = np.flatnonzero(group != np.arange(len(ids)))
-                yield _pairs(ids[joined], ids[group[joined]], np.full(len(joined), np.nan))
-                yield _pairs(*_best(ids, similar, LIST_LENGTH, -2.0))
+            if block.num_rows > 1:
+                yield from _compared(block.column(2).to_numpy(), block.column(3).to_numpy(), matrix(block.column(4)), threshold)
 
     # Ranges, not hashes: a side that holds very many vectors is spread over several tasks.
     order = ("planes", "side", F.xxhash64("planes", "node"))
     return (
-        nodes.select("node", "unit")
-        .mapInArrow(sides, "planes long, side long, node long, unit array<double>")
+        placed.select("node", "component", "unit")
+        .mapInArrow(sides, "planes long, side long, node long, component long, unit array<double>")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(compare, _PAIRS)
@@ -102,38 +121,68 @@ def _block_neighbours(nodes: DataFrame, count: int, seeds: range, threshold: flo
 
 
 def _shortened(pairs: DataFrame) -> DataFrame:
-    """Keep every node's ``LIST_LENGTH`` nearest known neighbours."""
-    nearest = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    distinct = pairs.groupBy("a", "b").agg(F.max("similarity").alias("similarity"), F.min("new").alias("new"))
-    return distinct.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= LIST_LENGTH).drop("place")
+    """Keep every node's ``LIST_LENGTH`` nearest known neighbours of either kind, and all joined components."""
+    nearest = Window.partitionBy("a", "kind").orderBy(F.desc("similarity"), "b")
+    distinct = pairs.groupBy("a", "b", (F.col("kind") == JOINED).alias("joined")).agg(
+        F.max("similarity").alias("similarity"), F.max("kind").alias("kind"), F.min("new").alias("new")
+    )
+    ranked = distinct.withColumn("place", F.row_number().over(nearest))
+    return ranked.where(F.col("joined") | (F.col("place") <= LIST_LENGTH)).select("a", "b", "similarity", "kind", "new")
+
+
+def _refined(placed: DataFrame, pairs: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Compare every node and its neighbours with each other and update their lists."""
+    lists = pairs.where(F.col("kind") != JOINED)
 
+    def floor(kind: int):
+        own = F.when(F.col("kind") == kind, F.col("similarity"))
+        return F.when(F.count(own) >= LIST_LENGTH, F.min(own)).otherwise(-2.0)
 
-def _refined(nodes: DataFrame, lists: DataFrame) -> DataFrame:
-    """Compare the neighbours of every node with each other and update their lists."""
-    floor = lists.groupBy("a").agg(F.min("similarity").alias("floor")).withColumnRenamed("a", "node")
-    some = Window.partitionBy("b").orderBy(F.xxhash64("a", "b"))
+    floors = lists.groupBy(F.col("a").alias("node")).agg(floor(INSIDE).alias("inner"), floor(OUTSIDE).alias("outer"))
+    # Of the nodes that list a node, others take part in every turn.
+    some = Window.partitionBy("b", "kind").orderBy(F.xxhash64("a", "b", F.lit(turn)))
     back = lists.withColumn("place", F.row_number().over(some)).where(F.col("place") <= LIST_LENGTH)
     around = (
         lists.select(F.col("a").alias("centre"), F.col("b").alias("node"))
         .unionByName(back.select(F.col("b").alias("centre"), F.col("a").alias("node")))
+        .unionByName(placed.select(F.col("node").alias("centre"), "node"))
         .distinct()
     )
-    known = nodes.join(floor, "node").select("node", "unit", "floor")
+    known = placed.join(floors, "node", "left").select(
+        "node", "component", "unit", F.coalesce("inner", F.lit(-2.0)).alias("inner"), F.coalesce("outer", F.lit(-2.0)).alias("outer")
+    )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, 1):
             if group.num_rows > 1:
-                ids, unit = group.column(1).to_numpy(), matrix(group.column(2))
-                yield _pairs(*_best(ids, unit @ unit.T, LIST_LENGTH, group.column(3).to_numpy()))
+                ids, component, inner, outer = (group.column(i).to_numpy() for i in range(1, 5))
+                yield from _compared(ids, component, matrix(group.column(5)), threshold, inner, outer)
 
     found = (
         around.join(known, "node")
-        .select("centre", "node", "unit", "floor")
+        .select("centre", "node", "component", "inner", "outer", "unit")
         .repartition("centre")
         .sortWithinPartitions("centre")
         .mapInArrow(compare, _PAIRS)
     )
-    return _shortened(lists.withColumn("new", F.lit(0)).unionByName(found.withColumn("new", F.lit(1))))
+    return _shortened(pairs.withColumn("new", F.lit(0)).unionByName(found.withColumn("new", F.lit(1))))
+
+
+def _merged(placed: DataFrame, joined: DataFrame) -> DataFrame:
+    """``placed`` with the least component of those that ``joined (a, b)`` connects."""
+    merged = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return stored(
+        placed.join(merged, "component", "left").select("node", "copies", "unit", F.coalesce("merged", "component").alias("component")),
+        "placed",
+    )
+
+
+def _sorted_out(lists: DataFrame, placed: DataFrame) -> DataFrame:
+    """Neighbours by whether they are in one component now."""
+    a = placed.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
+    b = placed.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
+    kind = F.when(F.col("of_a") == F.col("of_b"), INSIDE).otherwise(OUTSIDE)
+    return stored(lists.join(a, "a").join(b, "b").select("a", "b", "similarity", kind.alias("kind"), "new"), "lists")
 
 
 def _missed_links(placed: DataFrame, count: int, attempt: int, threshold: float) -> DataFrame:
@@ -209,36 +258,36 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95) -> DataFra
     vectors = usable_vectors(table).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     classes = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = stored(
-        classes.withColumn("length", length).select("node", "copies", "vector", F.transform("vector", lambda x: x / F.col("length")).alias("unit")),
-        "nodes",
-    )
-    count, links, lists = nodes.count(), None, None
+    unit = F.transform("vector", lambda x: x / F.col("length"))
+    nodes = stored(classes.withColumn("length", length).select("node", "copies", "vector", unit.alias("unit")), "nodes")
+    placed = nodes.select("node", "copies", "unit", F.col("node").alias("component"))
+    count, lists, turns = nodes.count(), None, counted()
     for attempt in counted():
         seeds = range(attempt * PLANE_SETS, (attempt + 1) * PLANE_SETS)
-        found = stored(_block_neighbours(nodes, count, seeds, threshold), "blocks")
-        together = found.where(F.isnan("similarity"))
-        found = found.where(~F.isnan("similarity")).withColumn("new", F.lit(1))
-        lists = stored(_shortened(found if lists is None else found.unionByName(lists)), "lists")
+        found = _block_neighbours(placed, count, seeds, threshold).withColumn("new", F.lit(1))
+        pairs = stored(_shortened(found if lists is None else found.unionByName(lists)), "lists")
         while True:
-            lists = stored(_refined(nodes, lists), "lists")
-            if lists.where("new = 1").count() <= 0.01 * LIST_LENGTH * count:
+            joined, lists = pairs.where(F.col("kind") == JOINED), pairs.where(F.col("kind") != JOINED)
+            merging = not joined.isEmpty()
+            if merging:
+                placed = _merged(placed, joined)
+                lists = _sorted_out(lists, placed)
+            elif pairs.where("new = 1").count() <= 0.01 * LIST_LENGTH * count:
                 break
-        near = lists.where(F.col("similarity") >= threshold).select("a", "b").unionByName(together.select("a", "b"))
-        links = near if links is None else links.unionByName(near)
-        components = connected_components(links)
-        placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            pairs = stored(_refined(placed, lists, next(turns), threshold), "lists")
         missed = _missed_links(placed, count, attempt, threshold)
         if missed.isEmpty():
             break
-        links = links.unionByName(missed)
-    counts = _link_counts(nodes.join(components, "node"), threshold)
-    placed = (
-        nodes.join(components, "node", "left")
+        placed = _merged(placed, missed)
+        lists = _sorted_out(lists, placed)
+    counts = _link_counts(placed, threshold)
+    links = (
+        nodes.select("node", "vector", "copies")
+        .join(placed.select("node", "component"), "node")
         .join(counts, "node", "left")
-        .select("vector", F.coalesce("component", "node").alias("component"), F.coalesce("links", "copies").alias("links"))
+        .select("vector", "component", (F.coalesce("links", "copies") - 1).alias("links"))
     )
-    found = vectors.join(placed, "vector").select("vec_id", "component", (F.col("links") - 1).alias("links"))
+    found = vectors.join(links, "vector").select("vec_id", "component", "links")
     return table.select(F.col("vec_id").cast("long").alias("vec_id")).join(found, "vec_id", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),

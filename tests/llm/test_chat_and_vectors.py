@@ -71,6 +71,29 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == expected | {i: (0, i, True) for i, _ in rows[len(good) :]}
 
 
+def test_groups_of_close_copies_are_joined_by_single_weaker_links(spark):
+    """Made-up chains of groups: only one vector of a group is near enough to the next group."""
+    rng = np.random.default_rng(5)
+    rows, chains = [], 40
+    for chain in range(chains):
+        plane = np.linalg.qr(rng.normal(size=(48, 2)))[0]
+        for group in range(4):
+            # 25 degrees from group to group; the bridge lies half-way, and 0.95 is 18 degrees.
+            angles = np.radians([25 * group] * 24 + [25 * group + 12.5])
+            unit = np.stack([np.cos(angles), np.sin(angles)], 1) @ plane.T
+            rows += [(chain, v) for v in unit + rng.normal(size=unit.shape) * 0.003]
+    order = rng.permutation(len(rows))
+    table = spark.createDataFrame([(i, rows[j][1].tolist()) for i, j in enumerate(order)], "vec_id long, embedding array<double>")
+    first = {}
+    for i, j in enumerate(order):
+        first.setdefault(rows[j][0], i)
+    unit = np.array([rows[j][1] for j in order])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    got = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in near_duplicate_vectors(table).collect()}
+    assert got == {i: (first[rows[j][0]], int(links[i])) for i, j in enumerate(order)}
+
+
 def test_links_of_a_large_group_are_counted_in_bounded_pieces(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "SLICE_VECTORS", 50)
     unit = np.random.default_rng(3).normal(size=(900, 4))
