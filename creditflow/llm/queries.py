@@ -17,6 +17,7 @@ from creditflow.llm.repeated_passages import remove_repeated_passages
 from creditflow.llm.sentence_pieces import decode_documents, encode_documents
 from creditflow.llm.similar_documents import similar_documents
 from creditflow.llm.token_store import read_token_store, write_token_store
+from creditflow.llm.url_rules import judge_pages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all documents linked by four fifths of their five-word shingles."""
     return similar_documents(_table(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of the crawl's host and path rules on every page."""
+    rules = spark.sql(
+        """SELECT * FROM VALUES
+        ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+        AS rules(host, path, verdict)"""
+    )
+    return judge_pages(_table(spark, data_dir, "pages"), rules)
