@@ -43,6 +43,7 @@ class PieceEncoder:
 
     def __init__(self, remembered: int = REMEMBERED_PIECES):
         self._remembered = remembered
+        self._after_space = _VISIBLE
         self._forget()
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
@@ -50,7 +51,7 @@ class PieceEncoder:
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Whether a piece starts at each byte but the last."""
-        starts = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+        starts = (data[:-1] == 0x20) & self._after_space[data[1:]]
         starts[1:] |= _LETTERS[data[:-2]] & _STOPS[data[1:-1]]
         return starts
 
@@ -121,27 +122,35 @@ class PieceEncoder:
 
 
 class TextEncoder(PieceEncoder):
-    """Encodes texts with a ``tokenizers`` file, special strings as plain text."""
+    """Encodes texts with a ``tokenizers`` file.
 
-    def __init__(self, tokenizer_file: str, remembered: int = REMEMBERED_PIECES):
+    A special string inside a text, such as ``<|endoftext|>``, becomes its one id
+    unless ``special_as_text``.
+    """
+
+    def __init__(self, tokenizer_file: str, special_as_text: bool = False, remembered: int = REMEMBERED_PIECES):
         # Spark runs a worker per core; threads inside one would only cost memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         super().__init__(remembered)
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
+        # White space before a special string belongs together, so no cut is made there.
+        self._after_space = _VISIBLE.copy()
+        self._after_space[[t.content.encode()[0] for t in self._tokenizer.get_added_tokens_decoder().values()]] = False
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def text_encoder(tokenizer_file: str) -> TextEncoder:
+def text_encoder(tokenizer_file: str, special_as_text: bool = False) -> TextEncoder:
     """This worker's encoder for a tokenizer file, loaded once."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = TextEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
+    key = (tokenizer_file, special_as_text)
+    if key not in _encoders:
+        _encoders[key] = TextEncoder(*key)
+    return _encoders[key]

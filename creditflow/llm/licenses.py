@@ -88,6 +88,8 @@ OTHER_WORDINGS = (
 #: Pattern and replacement, applied in order to lower-case text.  None reaches across lines.
 CANONICAL_RULES = (
     (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|\(c\)|©)(?:[^\p{L}\n]|\(c\))*(?:\d|©|\(c\)|by\b).*$", ""),  # copyright lines
+    # Lines that name an owner without a year, but not the licences' own wording about copyright.
+    (r"(?m)^[^\p{L}\p{N}\n]*copyright[ \t:]+(?!(?:notices?|holders?|owners?|licen[cs]es?|laws?|lines?|interests?|statements?|permission|and|or|on|in|of|is|to|also)\b)\p{L}.*$", ""),
     (r"\(c\)|©", " copyright "),
     (r"[^\p{L}\p{N}\n]+", " "),  # punctuation and white space
 )

@@ -104,11 +104,11 @@ def best_fit_decreasing(pieces_by_length: dict[int, int], capacity: int) -> list
     return runs
 
 
-def _pieces(tokenizer_file: str, end_id: int, capacity: int):
+def _pieces(tokenizer_file: str, end_id: int, capacity: int, special_as_text: bool):
     """Batches of (doc_id, text) to batches of pieces with their token ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, special_as_text)
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
@@ -145,7 +145,7 @@ def _pieces(tokenizer_file: str, end_id: int, capacity: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048, special_as_text: bool = False) -> DataFrame:
     """Pack ``docs (doc_id, text, ...)`` into sequences of at most ``capacity`` tokens.
 
     Each document is its token ids followed by ``end_id``.  Only a document
@@ -157,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capaci
     spark = docs.sparkSession
     pieces = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-            _pieces(tokenizer_file, end_id, capacity),
+            _pieces(tokenizer_file, end_id, capacity, special_as_text),
             "doc_id long, piece int, start long, length long, token_ids binary, part int, rank long",
         ),
         "pieces",

@@ -37,7 +37,7 @@ from creditflow.llm.token_store import PerfectHash
 from creditflow.llm.vectors import runs
 
 #: A subtree that may have more nodes than this, or than the square root of all turns, is split.
-SHARD_NODES = 10_000
+SHARD_NODES = 1000
 
 #: So many successive conversation ids are joined before they are digested.
 IDS_TOGETHER = 4096

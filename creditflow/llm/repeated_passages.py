@@ -138,13 +138,14 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         texts = [np.frombuffer(t, dtype="<u4") for t in shard.column(5).to_pylist()]
         sizes = np.array([len(t) for t in texts])
         codes, first = np.concatenate(texts), np.concatenate([[0], np.cumsum(sizes)])
-        owners, content = shard.column(4).to_numpy(), shard.column(3).to_numpy()
+        anchors, owners, content = (shard.column(i).to_numpy() for i in (0, 4, 3))
         row, place = WordIndex(codes, first, owners).repeated(window)
         order = np.lexsort((place, row))
         row, place = row[order], place[order]
         new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(place) != 1)])[: len(row)])
         yield _batch(
             {
+                "anchor": anchors[row[new]],
                 "content": content[row[new]],
                 "owner": owners[row[new]],
                 "place": place[new],
@@ -163,7 +164,7 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
             at, owner = at[~covered[at]], owner[~covered[at]]
             hashes = SpanHasher(codes.astype(np.uint64))(at, at + window).view("i8")
             ones = np.ones(len(at), dtype=np.int64)
-            yield _batch({"content": content[owner], "owner": owners[owner], "place": at - first[owner], "windows": ones, "open": hashes})
+            yield _batch({"anchor": anchors[owner], "content": content[owner], "owner": owners[owner], "place": at - first[owner], "windows": ones, "open": hashes})
 
     searched_shards = stored(
         _texts(docs)
@@ -171,20 +172,20 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         .mapInArrow(send, "anchor long, shard int, shared boolean, content long, doc_id long, words binary")
         .repartition("anchor", "shard")
         .sortWithinPartitions("anchor", "shard")
-        .mapInArrow(search, "content long, owner long, place long, windows long, open long"),
+        .mapInArrow(search, "anchor long, content long, owner long, place long, windows long, open long"),
         "repeats",
     )
     # Windows that are new to their shard but not to another shard of the same anchor.
     left_open = searched_shards.where("open IS NOT NULL")
-    earliest = left_open.groupBy("open").agg(F.min("owner").alias("earliest"), F.max("owner").alias("latest")).where("earliest < latest")
-    settled = left_open.join(earliest, "open").where("owner > earliest").select("content", "place", "windows")
-    partly = searched_shards.where("open IS NULL").select("content", "place", "windows").unionByName(settled)
-    ranges = partly.groupBy("content").agg(F.collect_list(F.struct("place", "windows")).alias("ranges"))
+    earliest = left_open.groupBy("anchor", "open").agg(F.min("owner").alias("earliest"), F.max("owner").alias("latest")).where("earliest < latest")
+    settled = left_open.join(earliest, ["anchor", "open"]).where("owner > earliest").select("anchor", "content", "place", "windows")
+    partly = searched_shards.where("open IS NULL").select("anchor", "content", "place", "windows").unionByName(settled)
+    ranges = partly.groupBy("anchor", "content").agg(F.collect_list(F.struct("place", "windows")).alias("ranges"))
     # A later copy of a whole stretch repeats all of it; its owner repeats what the search found.
     whole = F.array(F.struct(F.lit(0).cast("long").alias("place"), F.col("windows").alias("windows")))
-    known = contents.select("content", "owner", "uses").join(ranges, "content", "left").where("uses > 1 OR ranges IS NOT NULL")
+    known = contents.select("anchor", "content", "owner", "uses").join(ranges, ["anchor", "content"], "left").where("uses > 1 OR ranges IS NOT NULL")
     return (
-        stretches.join(known, "content")
+        stretches.join(known, ["anchor", "content"])
         .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("owner"), whole).otherwise(F.col("ranges"))).alias("range"))
         .select("doc_id", (F.col("start") + F.col("range.place")).alias("start"), F.col("range.windows").alias("windows"))
     )

@@ -113,11 +113,11 @@ def _shard(part: int, shard: int, keys: list, sizes: np.ndarray, ids: np.ndarray
     return pa.RecordBatch.from_arrays([pa.array([values[n]], types[t]) for n, t in fields], names=[n for n, _ in fields])
 
 
-def _shards(tokenizer_file: str, end_id: int, shard_ids: int):
+def _shards(tokenizer_file: str, end_id: int, shard_ids: int, special_as_text: bool):
     """Batches of (doc_id, text), in key order, to one-row batches of shards."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, special_as_text)
         dtype = "<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4"
         part, shard = TaskContext.get().partitionId(), 0
         keys, sizes, ids, held = [], [], [], 0
@@ -137,7 +137,7 @@ def _shards(tokenizer_file: str, end_id: int, shard_ids: int):
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_ids: int = SHARD_IDS
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_ids: int = SHARD_IDS, special_as_text: bool = False
 ) -> None:
     """Encode ``docs (doc_id, text, ...)`` and store them at the new folder ``path``.
 
@@ -148,7 +148,7 @@ def write_token_store(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(_shards(tokenizer_file, end_id, shard_ids), SHARD_SCHEMA)
+        .mapInArrow(_shards(tokenizer_file, end_id, shard_ids, special_as_text), SHARD_SCHEMA)
         .write.option("compression", "zstd")
         .parquet(f"{path}/shards")
     )

@@ -17,6 +17,7 @@ is the share of toxic ones among them, or 0.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -225,11 +226,24 @@ def _fit_document_score(model, probabilities, first, toxic, share_toxic, rounds:
     model.intercept, model.slope = map(float, beta)
 
 
+def _train(share_toxic: float):
+    """All training rows of one task to the fitted model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.bool_())]))
+        toxic = rows["toxic"].to_numpy().astype(bool)
+        model = train_model(pa.chunked_array(rows["text"].chunks, pa.string()).combine_chunks(), toxic, share_toxic)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    return run
+
+
 def fit_toxicity(labelled: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a model on ``labelled (doc_id, text)`` with ``labels (doc_id, toxic)``.
 
     At most ``training_documents`` of each label are used, chosen by a hash of
-    their id; their texts are the only ones that reach Spark's driver.
+    their id.  One task fits the model; only the model, which has a fixed size,
+    reaches Spark's driver.
     """
     known = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna().dropDuplicates(["doc_id"])
     known = known.join(labelled.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -238,10 +252,11 @@ def fit_toxicity(labelled: DataFrame, labels: DataFrame, training_documents: int
     chosen = known.where("toxic").orderBy(*order).limit(training_documents).unionByName(
         known.where("NOT toxic").orderBy(*order).limit(training_documents)
     )
-    # Two times training_documents rows of an id and a flag.
-    rows = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
     share = counts.get(True, 0) / max(1, sum(counts.values()))
-    return train_model(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(bool), share)
+    # Two times training_documents rows of an id and a flag.
+    rows = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
+    fitted = rows.select(F.col("text").cast("string"), "toxic").mapInArrow(_train(share), "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train_model(pa.array([], pa.string()), np.empty(0, dtype=bool), share)
 
 
 def _spans(text: Words, probabilities: np.ndarray) -> list[list[tuple[int, int]]]:

@@ -39,7 +39,7 @@ def rows():
         for _ in range(rng.randint(0, 4)):
             copy[rng.randrange(len(copy))] = word()
         texts.append("  ".join(copy))
-    texts += [None, "", " \n\t", "one", "ONE", "a b c d", "a b c d e", "a " * 300, "é„ü“ 梦\x0b梦  x", "<|endoftext|> </s>"]
+    texts += [None, "", " \n\t", "one", "ONE", "a b c d", "a b c d e", "a " * 300, "é„ü“ 梦\x0b梦  x", "<|endoftext|> </s>", "a  <|endoftext|>  b,<|endoftext|>c"]
     texts += [texts[0], texts[0], "long " + " ".join(word() for _ in range(30_000))]
     return [(3 * i - 7, t, 1, "x", None) for i, t in enumerate(texts)]
 
@@ -122,7 +122,6 @@ def encoded(name, rows, end):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer(name))
-    t.encode_special_tokens = True
     return {r[0]: np.array(t.encode(r[1] or "", add_special_tokens=False).ids + [end], "<u4") for r in rows}
 
 
@@ -212,6 +211,14 @@ def test_licences_match_in_other_spelling(spark):
     assert got == {0: ("MIT", []), 1: (None, []), 2: (None, []), 3: (None, []), 4: (None, []), 5: (None, ["CC-BY-4.0", "MIT"])}
 
 
+def test_a_licence_under_a_name_without_a_year_is_found(spark):
+    mit = next(t for n, t in licenses.KNOWN_LICENSES if n == "MIT")
+    heads = ["Copyright Jane Doe", "copyright: The Example Authors", "Copyright holders"]
+    docs = spark.createDataFrame([(i, f"{head}\n{mit}") for i, head in enumerate(heads)], "doc_id long, text string")
+    found = licenses.document_licenses(docs, licenses.known_license_digests(spark)).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == {0: "MIT", 1: "MIT", 2: None}
+
+
 def test_whole_texts_of_long_licences_are_found(spark):
     whole = dict(licenses.whole_licenses())
     wanted = {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Unlicense"}

@@ -76,7 +76,7 @@ def _trie(conversations):
     return Counter(rows)
 
 
-@pytest.mark.parametrize("shard_nodes", [1, 12, 10_000])
+@pytest.mark.parametrize("shard_nodes", [1, 12, 1000])
 def test_trie_equals_brute_force(spark, monkeypatch, shard_nodes):
     # Made-up turns: few different ones, so that conversations share beginnings.
     pick = random.Random(3)
