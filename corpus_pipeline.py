@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of rows that repeat an id one stays; rows without an id all stay.
     """
-    groups = similar_documents(docs)
+    groups = stored(similar_documents(docs), "groups")
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
