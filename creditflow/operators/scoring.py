@@ -15,17 +15,15 @@ once and no intermediate result is shuffled again.  Defaulter rows whose own
 member id is NULL can match nothing; they skip the joins entirely instead of
 piling into the single partition that NULL keys hash to.
 
-The price of that is that one member's rows meet in one task; Spark's adaptive
-skew-join handling can split only the join of payments and customers.
-
 A member with n rows in each of the four loan-level tables yields n**4 score
 rows; that fan-out is part of the published result and is never deduplicated.
+Scores and grades are therefore computed on counted rows
+(:mod:`creditflow.operators.counted_scores`) and repeated at the very end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,31 +31,15 @@ from pyspark.sql import types as T
 
 from creditflow.functions import scorecard as sc
 from creditflow.functions.scorecard import DEFAULT_CARD, Scorecard
+from creditflow.operators.counted_scores import COMPONENTS, counted_components, counted_grades, counted_scores, repeated
+from creditflow.operators.snapshot import IDENTITY, Snapshot
 
-IDENTITY = ("member_id", "first_name", "last_name", "state", "country")
 PAYMENT_POINT_COLS = ("last_payment_pts", "total_payment_pts")
 DEFAULT_POINT_COLS = ("delinq_pts", "public_records_pts", "public_bankruptcies_pts", "enq_pts", "hardship_pts")
 FINANCIAL_POINT_COLS = ("loan_status_pts", "home_pts", "credit_limit_pts", "grade_pts")
 GRADED_COLS = IDENTITY + ("loan_score", "loan_final_grade")
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """Cleaned work rows of the five scored feeds.
-
-    With ``by=()`` the frames hold one load date.  With ``by=("run_date",)``
-    they may hold many, and every join also matches on ``run_date``, so each
-    day is scored against its own snapshot in a single job.
-    """
-
-    payments: DataFrame
-    customers: DataFrame
-    defaulters: DataFrame
-    loans: DataFrame
-    accounts: DataFrame
-    by: tuple[str, ...] = ()
-
-
 def _on(left: DataFrame, lkey: str, right: DataFrame, rkey: str, by: tuple[str, ...], prefix: str):
     """Join condition on the member key plus the ``by`` columns (right side prefixed)."""
     cond = left[lkey] == right[rkey]
@@ -209,35 +191,16 @@ def _sum(cols) -> Column:
     return total
 
 
-def _components(snap: Snapshot, card: Scorecard) -> DataFrame:
-    """Weighted components as exact decimals (a NULL point makes its sum NULL)."""
-    pts = _points(snap, card)
-    return pts.select(
-        *snap.by,
-        *IDENTITY,
-        (_sum(PAYMENT_POINT_COLS) * F.lit(card.payment_weight)).alias("payment_history_pts"),
-        (_sum(DEFAULT_POINT_COLS) * F.lit(card.default_weight)).alias("defaulters_history_pts"),
-        (_sum(FINANCIAL_POINT_COLS) * F.lit(card.financial_weight)).alias("financial_health_pts"),
-    )
-
-
-_COMPONENTS = ("payment_history_pts", "defaulters_history_pts", "financial_health_pts")
-
-
 def score_components(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Payment, credit-history and financial-health components per scored row."""
-    comp = _components(snap, card)
-    return comp.select(*snap.by, *IDENTITY, *[F.col(c).cast("double").alias(c) for c in _COMPONENTS])
-
-
-def _scores(snap: Snapshot, card: Scorecard) -> DataFrame:
-    comp = _components(snap, card)
-    return comp.select(*snap.by, *IDENTITY, _sum(_COMPONENTS).alias("loan_score"))
+    rows = repeated(counted_components(snap, card))
+    return rows.select(*snap.by, *IDENTITY, *[F.col(c).cast("double").alias(c) for c in COMPONENTS])
 
 
 def loan_scores(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Total score per scored row; a non-NULL score lies in [192.5, 3142.5]."""
-    return _scores(snap, card).withColumn("loan_score", F.col("loan_score").cast("double"))
+    rows = repeated(counted_scores(snap, card))
+    return rows.withColumn("loan_score", F.col("loan_score").cast("double"))
 
 
 def loan_grade(snap: Snapshot, card: Scorecard = DEFAULT_CARD, bands=None) -> DataFrame:
@@ -247,14 +210,8 @@ def loan_grade(snap: Snapshot, card: Scorecard = DEFAULT_CARD, bands=None) -> Da
     3142.5), so E and F cannot occur; pass ``bands`` to grade differently.
     Grading compares the exact decimal score; NULL scores stay ungraded.
     """
-    bands = card.coded_bands if bands is None else bands
-    s = _scores(snap, card)
-    return s.select(
-        *snap.by,
-        *IDENTITY,
-        F.col("loan_score").cast("double").alias("loan_score"),
-        sc.grade_for("loan_score", bands, card.grades).alias("loan_final_grade"),
-    )
+    rows = repeated(counted_grades(snap, card, bands))
+    return rows.withColumn("loan_score", F.col("loan_score").cast("double"))
 
 
 def loan_grade_documented(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
@@ -262,23 +219,6 @@ def loan_grade_documented(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> Dat
     return loan_grade(snap, card, bands=card.documented_bands)
 
 
-def mean_member_scores(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
-    """One row per scored member (and ``snap.by``): the mean of the non-NULL scores, with both grades.
-
-    The mean is exact, rounded to four decimals; the grades follow from the
-    rounded value.
-    """
-    mean = F.round(F.avg("loan_score"), 4).alias("loan_score")
-    scored = _scores(snap, card).where(F.col("member_id").isNotNull()).groupBy(*snap.by, "member_id").agg(mean)
-    return scored.select(
-        *snap.by,
-        "member_id",
-        F.col("loan_score").cast("double").alias("loan_score"),
-        sc.grade_for("loan_score", card.coded_bands, card.grades).alias("loan_final_grade"),
-        sc.grade_for("loan_score", card.documented_bands, card.grades).alias("documented_grade"),
-    )
-
-
 def off_baseline_payments(points: DataFrame) -> DataFrame:
     """Payment-point rows where either rule departs from 500, in SQL three-valued logic."""
     return points.where((F.col("last_payment_pts") != 500) | (F.col("total_payment_pts") != 500))
@@ -294,43 +234,6 @@ def borrowers_with_grade(graded: DataFrame, grades=("A",)) -> DataFrame:
     return graded.where(F.col("loan_final_grade").isin(*grades))
 
 
-def score_fanout_by_member(graded: DataFrame) -> DataFrame:
-    """Members with more than one score row, and how many distinct scores they got."""
-    return (
-        graded.where(F.col("member_id").isNotNull())
-        .groupBy("member_id")
-        .agg(
-            F.count(F.lit(1)).alias("score_rows"),
-            F.countDistinct("loan_score").alias("distinct_scores"),
-        )
-        .where(F.col("score_rows") > 1)
-    )
-
-
-def grade_distribution_by_country(graded: DataFrame) -> DataFrame:
-    """Score rows and mean score per (country, grade); NULLs are groups."""
-    return graded.groupBy("country", "loan_final_grade").agg(
-        F.count(F.lit(1)).alias("score_rows"), F.avg("loan_score").alias("avg_score")
-    )
-
-
-def approx_score_quantiles_by_country(graded: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median and 90th percentile of scores per country from a bounded-size sketch.
-
-    ``percentile_approx`` keeps a fixed-size summary per group, so rank error
-    stays within ``n / accuracy`` without sorting a country's scores.
-    """
-    return (
-        graded.where(F.col("loan_score").isNotNull())
-        .groupBy("country")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("loan_score", [0.5, 0.9], accuracy).alias("q"),
-        )
-        .select("country", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
-    )
-
-
 def grade_migration(history: DataFrame, before: dt.date, after: dt.date) -> DataFrame:
     """Each member's grade as last known on two dates, and how it changed.
 

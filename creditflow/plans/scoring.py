@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS, SCORED_FEEDS
 from creditflow.functions.scorecard import DEFAULT_CARD, Scorecard
+from creditflow.operators import counted_scores as counted
 from creditflow.operators import scoring as sc
 from creditflow.operators.cleaning import clean_feed
 from creditflow.operators.history import known_rows
@@ -86,17 +87,17 @@ def grade_a_borrowers(spark: SparkSession, data_dir: str, day: dt.date | None =
 
 def score_fanout_by_member(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Members whose score rows multiply through the joins."""
-    return sc.score_fanout_by_member(loan_grades(spark, data_dir, day))
+    return counted.score_fanout_by_member(counted.counted_scores(_snapshot(spark, data_dir, day)))
 
 
 def grade_distribution_by_country(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Score rows and mean score per (country, grade)."""
-    return sc.grade_distribution_by_country(loan_grades(spark, data_dir, day))
+    return counted.grade_distribution_by_country(counted.counted_grades(_snapshot(spark, data_dir, day)))
 
 
 def approx_score_quantiles_by_country(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
-    """Approximate median and 90th percentile of scores per country."""
-    return sc.approx_score_quantiles_by_country(loan_grades(spark, data_dir, day))
+    """Median and 90th percentile of scores per country."""
+    return counted.score_quantiles_by_country(counted.counted_scores(_snapshot(spark, data_dir, day)))
 
 
 #: What identifies a record within a member's rows of each scored feed.
@@ -130,7 +131,7 @@ def member_score_history(spark: SparkSession, data_dir: str, card: Scorecard = D
         accounts=known["account_details"],
         by=("run_date",),
     )
-    scores = sc.mean_member_scores(snap, card)
+    scores = counted.mean_member_scores(counted.counted_scores(snap, card), card, snap.by)
     return scores.select(
         "member_id", F.col("run_date").alias("score_date"), "loan_score", "loan_final_grade", "documented_grade"
     )

@@ -2,6 +2,7 @@
 
 import collections
 import math
+import re
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -18,15 +19,18 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_scoring_shuffles_each_input_once(spark, small_dir):
+def test_scoring_combines_equal_rows_before_each_shuffle(spark, small_dir):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = _plan(score_jobs.loan_grades(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    # payments, customers, defaulters, loans and accounts: one hash exchange each.
-    assert plan.count("Exchange hashpartitioning") == 5
+    steps = [line.strip(" :+-") for line in plan.splitlines()]
+    below = [re.sub(r"^\*?\(\d+\) ", "", after) for step, after in zip(steps, steps[1:]) if step.startswith("Exchange hashpartitioning")]
+    # Payments, customers, defaulters, loans and accounts reach the joins as counted rows.
+    assert sum("partial_count" in step for step in below) == 5
+    assert not any(step.startswith(("Scan", "FileScan", "Filter")) for step in below)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
