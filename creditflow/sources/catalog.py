@@ -2,8 +2,9 @@
 
 A :class:`Warehouse` names a storage root and two catalog databases, ``work``
 for cleaned, date-partitioned feeds and ``cooked`` for published results.  All
-writes go through Spark's file commit protocol; partition replacement uses
-dynamic partition overwrite so a rerun touches only its own day.
+writes go through Spark's file commit protocol to new folders; then the catalog
+is switched to them, and the switch is recorded in the warehouse itself
+(:mod:`creditflow.sources.table_log`), so a later process finds the tables again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditflow.sources.table_log import record, restore
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -66,9 +69,12 @@ def _ddl(schema: T.StructType, exclude: tuple[str, ...] = ()) -> str:
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """``CREATE DATABASE IF NOT EXISTS``."""
+    """Declare a database if absent, with the tables that earlier processes recorded in its folder."""
+    if spark.catalog.databaseExists(name):
+        return
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{loc}")
+    restore(spark, name)
 
 
 def create_external_table(
@@ -143,6 +149,7 @@ def replace_partition(spark: SparkSession, name: str, df: DataFrame, path: str,
     partition = f"PARTITION (`{by}` = '{value}')"
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{path}'")
+    record(spark, name, by, {str(value): path})
     spark.catalog.refreshTable(name.replace("`", ""))
 
 
@@ -171,6 +178,7 @@ def replace_partitions(spark: SparkSession, name: str, df: DataFrame, path: str,
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
     for v in known & folders.keys():
         spark.sql(f"ALTER TABLE {name} PARTITION (`{by}` = '{v}') SET LOCATION '{folders[v]}'")
+    record(spark, name, by, folders)
     spark.catalog.refreshTable(name.replace("`", ""))
 
 
@@ -252,4 +260,5 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> D
     else:
         cols = _ddl(df.schema)
         spark.sql(f"CREATE TABLE {name} ({cols}) USING PARQUET LOCATION '{path}'")
+    record(spark, name)
     return spark.table(name)
