@@ -28,11 +28,6 @@ def surrogate_key(*cols: str | Column) -> Column:
     return F.sha2(F.concat(*[_col(c).cast("string") for c in cols]), 256)
 
 
-def key_source_text(*cols: str | Column) -> Column:
-    """The exact text that :func:`surrogate_key` hashes (NULL if a part is NULL)."""
-    return F.concat(*[_col(c).cast("string") for c in cols])
-
-
 def nullify_literal(df: DataFrame, token: str = "null") -> DataFrame:
     """Turn string values equal to ``token`` (case-sensitive, whole value) into NULL.
 

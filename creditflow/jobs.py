@@ -38,6 +38,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_feed_load": ingest.daily_feed_load,
     "rerun_feed_load": ingest.rerun_feed_load,
     "landing_backlog_load": backlog.landing_backlog_load,
+    "rescue_unreadable_values": backlog.rescue_unreadable_values,
+    "daily_run": daily.daily_run,
     "erase_member_data": privacy.erase_member_data,
     "investor_exposure": reports.investor_exposure,
     "loan_funding_coverage": reports.loan_funding_coverage,

@@ -7,17 +7,19 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS
 from creditflow.operators import ledger as led
 from creditflow.operators.cleaning import clean_feed
 from creditflow.plans.ingest import LEDGER_SCHEMA, commit_ledger, current_ledger, ensure_work_table, load_cleaned
-from creditflow.sources.catalog import Warehouse, checkpoint_table
-from creditflow.sources.feeds import conform, read_text_drops
+from creditflow.sources.catalog import Warehouse, checkpoint_table, create_database, create_external_table, replace_partitions
+from creditflow.sources.feeds import conform, read_text_drops, rescued_fields
 from creditflow.sources.landing import list_landing_files
 
+RESCUED_SCHEMA = "feed string, run_date date, column_name string, rescued bigint"
+
 #: Landed files are named ``<day>/<feed>.csv``.
 LANDED_FILE = r"/(\d{4}-\d{2}-\d{2})/([^/]+)\.csv$"
 
@@ -51,14 +53,52 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_files(spark: SparkSession, wh: Warehouse, feed: str, files: list[LandedFile]) -> None:
-    """Archive the files' raw text under their run dates, then clean it into the work table."""
+    """Archive the files under their run dates, clean them into the work table and keep what doesn't fit there."""
+    spec, paths, days = FEEDS[feed], [f.path for f in files], sorted({f.day for f in files})
     day = F.regexp_extract(F.col("_metadata.file_path"), LANDED_FILE, 1).cast("date")
-    raw = read_text_drops(spark, [f.path for f in files], FEEDS[feed], run_date=day)
-    archive = f"{wh.root}/archive/{feed}/{uuid.uuid4().hex}"
-    raw.write.partitionBy("run_date").parquet(archive)
-    typed = conform(spark.read.schema(raw.schema).parquet(archive), FEEDS[feed], keep=("run_date",))
-    days = sorted({f.day for f in files})
-    load_cleaned(spark, wh, feed, clean_feed(typed, FEEDS[feed], F.col("run_date")), days)
+    archive_files(spark, paths, day, f"{wh.root}/archive/{feed}/{uuid.uuid4().hex}")
+    rows = read_text_drops(spark, paths, spec, run_date=day)
+    rows = checkpoint_table(rows, f"{wh.root}/staging/{feed}/{uuid.uuid4().hex}")
+    keep_rescued(spark, wh, feed, rescued_fields(rows, spec), days)
+    load_cleaned(spark, wh, feed, clean_feed(conform(rows, spec, keep=("run_date",)), spec, F.col("run_date")), days)
+
+
+def archive_files(spark: SparkSession, paths: list[str], day: Column, archive: str) -> None:
+    """Copy files line by line to ``archive``, by run date.
+
+    A file is its lines in the order of ``block`` and ``number``, joined by line feeds.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    lines.select(
+        day.alias("run_date"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
+    ).write.partitionBy("run_date").option("compression", "zstd").parquet(archive)
+
+
+def rescue_table(wh: Warehouse, feed: str) -> str:
+    return wh.work(f"rescued_{feed}")
+
+
+def keep_rescued(spark: SparkSession, wh: Warehouse, feed: str, rescued: DataFrame, days: list[dt.date]) -> None:
+    """Make ``rescued`` the content of ``days`` in the feed's table of rescued fields."""
+    name, place = rescue_table(wh, feed), f"rescued_{feed}"
+    create_database(spark, wh.work_db, f"{wh.root}/work")
+    create_external_table(spark, name, rescued.schema, wh.work_path(place))
+    replace_partitions(spark, name, rescued, f"{wh.root}/work/{place}-loads/{uuid.uuid4().hex}", "run_date", days)
+
+
+def rescued_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rescued fields per feed, day and column."""
+    counts = None
+    for feed in FEEDS:
+        name = rescue_table(wh, feed)
+        if spark.catalog.tableExists(name.replace("`", "")):
+            some = spark.table(name).groupBy(F.lit(feed).alias("feed"), "run_date", "column_name").agg(F.count(F.lit(1)).alias("rescued"))
+            counts = some if counts is None else counts.unionByName(some)
+    return spark.createDataFrame([], RESCUED_SCHEMA) if counts is None else counts
 
 
 def _load_feed(spark: SparkSession, wh: Warehouse, feed: str, files: list[LandedFile]) -> dict[dt.date, str | None]:
@@ -83,9 +123,9 @@ def load_backlog(spark: SparkSession, folder: str, wh: Warehouse) -> BacklogResu
 
     All pending days of a feed are loaded in one job, the feeds side by side, and
     recorded in the ledger when the feed is done.  A run that was stopped repeats
-    only the feeds it was loading, whose days are replaced, never doubled.  Files that fail are recorded and the run goes on.  The
-    raw rows of loaded files are kept in the warehouse's archive; the landing folder
-    itself is left as it is.  A day gets a completion marker once all its files are
+    only the feeds it was loading, whose days are replaced, never doubled.  Files that
+    fail are recorded and the run goes on.  Loaded files are copied to the warehouse's
+    archive; the landing folder itself is left as it is.  A day gets a completion marker once all its files are
     completed.
     """
     listed = checkpoint_table(landed_files(spark, folder), f"{wh.root}/listings/{uuid.uuid4().hex}")
@@ -147,3 +187,13 @@ def file_report(spark: SparkSession, wh: Warehouse, listed: DataFrame, ledger: D
 def landing_backlog_load(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load a landing folder of CSV drops into the work tables, each file once."""
     return load_backlog(spark, folder, warehouse or Warehouse.scratch(spark, "backlog")).files
+
+
+def rescue_unreadable_values(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a landing folder and count the fields that don't fit their feed's columns.
+
+    Their original text stays in the warehouse, in one table of rescued fields per feed.
+    """
+    wh = warehouse or Warehouse.scratch(spark, "rescue")
+    load_backlog(spark, folder, wh)
+    return rescued_counts(spark, wh)

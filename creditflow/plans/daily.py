@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from creditflow.feeds import CUSTOMERS, FEEDS, SCORED_FEEDS
 from creditflow.functions.scorecard import DEFAULT_CARD, Scorecard
 from creditflow.operators import customers as cust
-from creditflow.plans.ingest import DailyLoadResult, ensure_work_table, load_all_drops, run_daily_load, write_signal
+from creditflow.plans.ingest import (
+    DailyLoadResult,
+    current_ledger,
+    ensure_work_table,
+    latest_pending_day,
+    load_all_drops,
+    run_daily_load,
+    write_signal,
+)
 from creditflow.plans.scoring import score_and_publish
 from creditflow.sources.catalog import Warehouse, create_database, publish_table
-from creditflow.sources.landing import Landing
+from creditflow.sources.landing import FileLanding, Landing
 
 #: Published summary tables and the operator that fills each.
 SUMMARY_TABLES = {
@@ -54,36 +63,40 @@ class DailyRunResult:
     scores: DataFrame
 
 
-class FeedLoadFailed(RuntimeError):
-    """Raised after a daily run when some pending feeds could not be loaded."""
-
-    def __init__(self, result: DailyRunResult):
-        super().__init__(f"feeds failed on {result.load.day}: {', '.join(result.load.failed)}")
-        self.result = result
+class FeedsFailed(UserWarning):
+    """Some of the day's feeds could not be loaded; the other results stand."""
 
 
 def run_day(
     spark: SparkSession,
-    land: Landing,
+    land: Landing | FileLanding,
     wh: Warehouse,
     day: dt.date,
     card: Scorecard = DEFAULT_CARD,
-    raise_on_failure: bool = False,
 ) -> DailyRunResult:
     """Ingest pending feeds, publish summaries, then score and publish ``day``.
 
     Failed feeds are recorded in the ledger and the later steps still run on
-    the work tables as they are; the failure is reported in the result (or
-    raised).  The completion signal is written only when every step succeeded.
+    the work tables as they are.  The result names them beside the scores, and a
+    :class:`FeedsFailed` warning does so too.  The completion signal is written only
+    when every step succeeded.
     """
     load = run_daily_load(spark, land, wh, day, signal=False)
     summaries = publish_summaries(spark, wh)
     for f in SCORED_FEEDS:
         ensure_work_table(spark, wh, FEEDS[f])
     scores = score_and_publish(spark, wh, day, card)
-    result = DailyRunResult(load=load, summaries=summaries, scores=scores)
     if load.ok:
         write_signal(spark, wh, f"daily-{day.isoformat()}")
-    elif raise_on_failure:
-        raise FeedLoadFailed(result)
-    return result
+    else:
+        warnings.warn(f"feeds failed on {day}: {load.errors}", FeedsFailed, stacklevel=2)
+    return DailyRunResult(load=load, summaries=summaries, scores=scores)
+
+
+def daily_run(spark: SparkSession, folder: str, day: dt.date | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run one day on the CSV files that arrived in ``folder``; returns its graded scores.
+
+    Without ``day`` it is the latest one with a file still to load.
+    """
+    land, wh = FileLanding(spark, folder), warehouse or Warehouse.scratch(spark, "day")
+    return run_day(spark, land, wh, day or latest_pending_day(land, current_ledger(spark, wh))).scores

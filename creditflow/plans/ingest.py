@@ -33,7 +33,7 @@ from creditflow.sources.catalog import (
     replace_partitions,
     replace_table,
 )
-from creditflow.sources.landing import Landing
+from creditflow.sources.landing import FileLanding, Landing
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -221,17 +221,17 @@ class DailyLoadResult:
         return not self.failed
 
 
-def latest_pending_day(land: Landing) -> dt.date | None:
+def latest_pending_day(land: Landing | FileLanding, ledger: DataFrame | None = None) -> dt.date | None:
     """The latest day with a feed still to load; if there is none, the latest day with arrivals."""
     listing = land.listing()
-    pending = led.pending_feeds(listing, land.ledger()).where(F.col("feed").isin(*FEEDS))
+    pending = led.pending_feeds(listing, land.ledger() if ledger is None else ledger).where(F.col("feed").isin(*FEEDS))
     pending = pending.agg(F.max("run_date")).first()[0]
     return pending or led.arrivals(listing).agg(F.max("run_date")).first()[0]
 
 
 def run_daily_load(
     spark: SparkSession,
-    land: Landing,
+    land: Landing | FileLanding,
     wh: Warehouse,
     day: dt.date,
     signal: bool = True,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS, SCORED_FEEDS
+from creditflow.plans.backlog import keep_rescued, rescue_table
 from creditflow.plans.ingest import ensure_work_table, load_all_drops, load_cleaned
 from creditflow.sources.catalog import Warehouse, publish_table
 from creditflow.sources.landing import Landing
@@ -27,6 +28,17 @@ def former_borrowers(loans: DataFrame) -> DataFrame:
     )
 
 
+def erase_rescued(spark: SparkSession, wh: Warehouse, feed: str, members: DataFrame) -> None:
+    """Remove the members' fields that did not fit their columns, which are stored as text."""
+    name = rescue_table(wh, feed)
+    if spark.catalog.tableExists(name.replace("`", "")):
+        rows = spark.table(name)
+        touched = [r[0] for r in rows.join(members, "member_id", "left_semi").select("run_date").distinct().collect()]
+        if touched:
+            left = rows.where(F.col("run_date").isin(*touched)).join(members, "member_id", "left_anti").select(*rows.columns)
+            keep_rescued(spark, wh, feed, left, touched)
+
+
 def erase_members(spark: SparkSession, wh: Warehouse, members: DataFrame) -> DataFrame:
     """Remove the rows of ``members (member_id)`` from the work tables and the published scores.
 
@@ -48,6 +60,7 @@ def erase_members(spark: SparkSession, wh: Warehouse, members: DataFrame) -> Dat
         if touched:
             left = rows.where(F.col("run_date").isin(*touched)).join(members, "member_id", "left_anti")
             load_cleaned(spark, wh, feed, left, touched)
+        erase_rescued(spark, wh, feed, members)
         return [(spec.table, *day) for day in days]
 
     with ThreadPoolExecutor(len(SCORED_FEEDS)) as pool:

@@ -1,9 +1,8 @@
 """Reading raw feeds with their fixed, typed schemas.
 
 Raw feeds bind **by position**: header names are ignored and every column is
-cast to the type the feed declares.  Delimited files use Spark's CSV reader
-with an explicit schema (no inference, no rejected rows); Parquet drops are
-conformed the same way so both land on identical rows.
+cast to the type the feed declares.  Delimited files are read as text in one
+dialect; Parquet drops are conformed the same way, so both land on identical rows.
 """
 
 from __future__ import annotations
@@ -12,8 +11,28 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditflow.feeds import FeedSpec
+from creditflow.functions.columns import surrogate_key
+
+#: Column with the whole text of a row that has more or fewer fields than its feed.
+RECORD = "_record"
+
+#: How every reader takes text drops: quoted values may hold quotes (doubled), commas
+#: and line breaks, and outer spaces stay.
+CSV_DIALECT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "columnNameOfCorruptRecord": RECORD,
+}
+
+#: One field of a record in that dialect.
+FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _q(name: str) -> str:
@@ -35,34 +54,20 @@ def conform(df: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFr
 
 def read_feed(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     spec: FeedSpec,
     fmt: str = "csv",
     header: bool = True,
     sep: str = ",",
 ) -> DataFrame:
-    """Typed scan of one feed drop.
+    """Typed scan of one feed's drops.
 
-    CSV: empty fields are NULL, short rows are padded with NULL and extra
-    fields dropped; the literal text ``null`` stays text and surrounding
-    spaces are kept.  An ``ExtraColumn``
-    produced by a trailing delimiter is dropped.
+    Text files follow :data:`CSV_DIALECT`: empty fields are NULL, short rows are
+    padded with NULL and extra fields dropped; the literal text ``null`` stays text
+    and surrounding spaces are kept.
     """
     if fmt == "csv":
-        df = (
-            spark.read.format("csv")
-            .schema(spec.raw_schema)
-            .options(
-                header=str(header).lower(),
-                sep=sep,
-                nullValue="",
-                quote='"',
-                ignoreLeadingWhiteSpace="false",
-                ignoreTrailingWhiteSpace="false",
-            )
-            .load(path)
-        )
-        return df.drop("ExtraColumn")
+        return conform(read_text_drops(spark, path, spec, {"header": str(header).lower(), "sep": sep}), spec)
     return conform(spark.read.format(fmt).load(path), spec)
 
 
@@ -80,31 +85,53 @@ def landed_day(table: DataFrame, spec: FeedSpec, day: dt.date) -> DataFrame:
     return conform(table.where(F.col("load_date") == F.lit(day)), spec, keep=("load_date",)).drop("load_date")
 
 
-def read_landed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """All rows of the landed feed table at ``path``."""
-    return landed_rows(spark.read.parquet(path), spec)
+def text_schema(spec: FeedSpec) -> T.StructType:
+    """A feed's columns as text, and the whole text of rows with more or fewer fields."""
+    return T.StructType([T.StructField(n, T.StringType()) for n in (*spec.raw_names, RECORD)])
 
 
-def read_landed_day(spark: SparkSession, path: str, spec: FeedSpec, day: dt.date) -> DataFrame:
-    """One drop of the landed feed table at ``path``."""
-    return landed_day(spark.read.parquet(path), spec, day)
+def text_values(rows: DataFrame, spec: FeedSpec, *extra: Column) -> DataFrame:
+    """Rows read with :func:`text_schema`, empty values as NULL, plus the columns ``extra``."""
+    return rows.select(*(F.nullif(F.col(n), F.lit("")).alias(n) for n in spec.raw_names), RECORD, *extra)
 
 
-def read_text_drops(spark: SparkSession, paths: list[str], spec: FeedSpec, **extra: Column) -> DataFrame:
+def read_text_drops(
+    spark: SparkSession, paths: str | list[str], spec: FeedSpec, options: dict[str, str] | None = None, **extra: Column
+) -> DataFrame:
     """The rows of CSV drops with every value as text, plus the columns ``extra``.
 
-    Quoted values may hold quotes (doubled), commas and line breaks; outer spaces
-    stay and empty text is NULL.  Nothing is rejected: types are left to
-    :func:`conform`.
+    Nothing is rejected: types are left to :func:`conform`, and what it can't keep
+    to :func:`rescued_fields`.
+    """
+    drops = spark.read.schema(text_schema(spec)).options(**(CSV_DIALECT | (options or {}))).csv(paths)
+    return text_values(drops, spec, *(column.alias(name) for name, column in extra.items()))
+
+
+def rescued_fields(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every field of ``rows (..., run_date)`` that the feed's typed columns can't hold.
+
+    ``rows`` come from :func:`read_text_drops`.  A field is kept with its original
+    text if it is no value of its column's type, and as column ``_extra`` if it stands
+    behind the last column.  ``<key_name>`` is the surrogate key of its row in the work
+    table and ``record`` the row's text as JSON; either leads back to the row.
     """
-    drops = spark.read.csv(
-        paths,
-        schema=", ".join(f"{_q(name)} STRING" for name in spec.raw_names),
-        header=True,
-        multiLine=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    values = [F.nullif(F.col(name), F.lit("")).alias(name) for name in spec.raw_names]
-    return drops.select(*values, *[column.alias(name) for name, column in extra.items()])
+    kept = lambda column, value: F.struct(column.alias("column_name"), value.alias("value"))
+    unfit = [
+        F.when(F.col(n).isNotNull() & F.col(n).try_cast(t).isNull(), kept(F.lit(n), F.col(n)))
+        for n, t, _ in spec.columns
+        if t != "string"
+    ]
+    fields = F.regexp_extract_all(F.col(RECORD), F.lit(FIELD), 1)
+    surplus = F.slice(fields, len(spec.columns) + 1, F.greatest(F.size(fields) - len(spec.columns), F.lit(0)))
+    plain = lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    surplus = F.when(F.col(RECORD).isNotNull(), F.transform(F.filter(surplus, lambda f: f != ""), lambda f: kept(F.lit("_extra"), plain(f))))
+    every = F.concat(F.filter(F.array(*unfit), lambda f: f.isNotNull()), F.coalesce(surplus, F.array()))
+    found = rows.withColumns({"_rescued": every, "_text": F.to_json(F.struct(*spec.raw_names))}).where(F.size("_rescued") > 0)
+    typed = conform(found, spec, keep=("run_date", "_rescued", "_text"))
+    return typed.select(
+        surrogate_key(*spec.key_cols).alias(spec.key_name),
+        *([F.col("mem_id").alias("member_id")] if "mem_id" in spec.raw_names else []),
+        F.col("_text").alias("record"),
+        F.explode("_rescued").alias("field"),
+        "run_date",
+    ).select("*", "field.*").drop("field")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS, SCORED_FEEDS
 from creditflow.operators.cleaning import clean_feed
-from creditflow.operators.scoring import Snapshot
-from creditflow.sources.feeds import landed_day, landed_rows
+from creditflow.operators.ledger import arrivals
+from creditflow.operators.snapshot import Snapshot
+from creditflow.sources.feeds import landed_day, landed_rows, read_feed
 
 
 @dataclass
@@ -123,3 +124,27 @@ def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
         F.to_utc_timestamp("modificationTime", F.current_timezone()).cast("timestamp_ntz").alias("modification_time"),
         "length",
     )
+
+
+@dataclass
+class FileLanding:
+    """A folder in which feed files arrive, for jobs that load one day's arrivals.
+
+    A file belongs to the UTC day on which it was last modified and to the feed it
+    is named after.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def listing(self) -> DataFrame:
+        return list_landing_files(self.spark, self.folder)
+
+    def ledger(self) -> None:
+        """There is none beside the files: a new warehouse starts with an empty one."""
+
+    def raw_day(self, feed: str, day: dt.date) -> DataFrame:
+        """The rows of all files of a feed that arrived on ``day``."""
+        files = arrivals(self.listing()).where((F.col("feed") == feed) & (F.col("run_date") == F.lit(day)))
+        # The names of one day's files of one feed.
+        return read_feed(self.spark, sorted(r["path"] for r in files.select("path").collect()), FEEDS[feed])

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.feeds import FeedSpec
 from creditflow.operators.cleaning import clean_feed
-from creditflow.sources.feeds import conform
+from creditflow.sources.feeds import CSV_DIALECT, conform, text_schema, text_values
 
 
 class ReusedPathError(RuntimeError):
@@ -99,15 +99,16 @@ def feed_stream(
     options: dict | None = None,
 ) -> DataFrame:
     """A cleaned stream of a feed's drops, ``run_date`` from the drop's folder."""
-    schema = T.StructType(spec.raw_schema.fields + [T.StructField("load_date", T.DateType())])
+    columns = text_schema(spec) if fmt == "csv" else spec.raw_schema
+    schema = T.StructType(columns.fields + [T.StructField("load_date", T.DateType())])
     reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.options(
-            header="true", nullValue="", quote='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
-        )
+        reader = reader.options(**CSV_DIALECT)
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     raw = reader.options(**(options or {})).load(landing)
+    if fmt == "csv":
+        raw = text_values(raw, spec, F.col("load_date"))
     return clean_feed(conform(raw, spec, keep=("load_date",)), spec, F.col("load_date"))
 
 
