@@ -31,8 +31,8 @@ CSV_DIALECT = {
     "columnNameOfCorruptRecord": RECORD,
 }
 
-#: One field of a record in that dialect.
-FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+#: A comma and the field behind it, in that dialect.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _q(name: str) -> str:
@@ -121,7 +121,7 @@ def rescued_fields(rows: DataFrame, spec: FeedSpec) -> DataFrame:
         for n, t, _ in spec.columns
         if t != "string"
     ]
-    fields = F.regexp_extract_all(F.col(RECORD), F.lit(FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(RECORD)), F.lit(FIELD), 1)
     surplus = F.slice(fields, len(spec.columns) + 1, F.greatest(F.size(fields) - len(spec.columns), F.lit(0)))
     plain = lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
     surplus = F.when(F.col(RECORD).isNotNull(), F.transform(F.filter(surplus, lambda f: f != ""), lambda f: kept(F.lit("_extra"), plain(f))))

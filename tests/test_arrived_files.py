@@ -20,8 +20,9 @@ AT = 1704420000  # 02:00 UTC on that day
 LOAN_ROWS = (
     ",".join(LOANS.raw_names) + "\n"
     'L1,M1,A1,1000,900,36 months,13.5%,10.5,2024-01-01,Current,car,"a ""b"", c\nsecond line",Cash\n'
-    "L2, M2,A2,,900, 60 months,7%,x12,01/02/2024,null,car,,Cash,one,\"two \"\"2\"\"\"\n"
+    "L2, M2,A2,5000,900, 60 months,7%,x12,01/02/2024,null,car,,Cash,one,\"two \"\"2\"\"\"\n"
     "L3,M3\n"
+    ',M4,A4,1,1,36 months,7%,1,2024-01-01,Current,car,,Cash,x\n'
 )
 
 
@@ -61,14 +62,14 @@ def test_fields_that_do_not_fit_are_kept_and_counted(spark, landing):
     assert {(r["feed"], r["run_date"], r["column_name"]): r["rescued"] for r in counts} == {
         ("loan_details", DAY, "installment"): 1,
         ("loan_details", DAY, "issue_date"): 1,
-        ("loan_details", DAY, "_extra"): 2,
+        ("loan_details", DAY, "_extra"): 3,
     }
     fields = spark.table(backlog.rescue_table(wh, "loan_details"))
-    assert sorted(r["value"] for r in fields.collect()) == ["01/02/2024", "one", 'two "2"', "x12"]
-    keys = fields.select("loan_key").distinct()
-    assert keys.count() == 1 and "L2" in fields.first()["record"]
+    assert sorted(r["value"] for r in fields.collect()) == ["01/02/2024", "one", 'two "2"', "x", "x12"]
+    assert all("L2" in r["record"] for r in fields.where("loan_key IS NOT NULL").collect())
+    assert fields.where("loan_key IS NOT NULL").join(work_rows(spark, wh, "loan_details", DAY), "loan_key").count() == 4
     privacy.erase_members(spark, wh, spark.createDataFrame([(" M2",)], "member_id string"))
-    assert spark.table(backlog.rescue_table(wh, "loan_details")).count() == 0
+    assert [r["member_id"] for r in spark.table(backlog.rescue_table(wh, "loan_details")).collect()] == ["M4"]
 
 
 def test_loaded_files_are_archived_as_they_were(spark, landing):
