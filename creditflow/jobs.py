@@ -15,12 +15,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.plans import backlog, daily, ingest, models, portfolio, privacy, reports, scoring
+from creditflow.plans import backlog, current, daily, ingest, models, portfolio, privacy, reports, scoring
 from creditflow.sources.catalog import Warehouse
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_status": reports.feed_status,
     "pending_feeds": reports.pending_feeds,
+    "missing_feed_days": reports.missing_feed_days,
     "upsert_ledger": ingest.upsert_ledger,
     "feed_arrival_audit": reports.feed_arrival_audit,
     "loan_reload_duplicates": reports.loan_reload_duplicates,
@@ -68,10 +69,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "expected_loss_by_grade": portfolio.expected_loss_by_grade,
     "investor_returns": portfolio.investor_returns,
     "recovery_on_charged_off": portfolio.recovery_on_charged_off,
+    "portfolio_over_time": portfolio.portfolio_over_time,
     "repeat_borrowing_cohorts": portfolio.repeat_borrowing_cohorts,
-    "loan_current_state": reports.loan_current_state,
+    "loan_current_state": current.loan_current_state,
     "loan_status_history": reports.loan_status_history,
-    "customer_current_state": reports.customer_current_state,
+    "customer_current_state": current.customer_current_state,
     "premium_status_history": reports.premium_status_history,
     "payment_latest_snapshot": reports.payment_latest_snapshot,
     "payment_points": scoring.payment_points,
@@ -89,6 +91,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "grade_distribution_by_country": scoring.grade_distribution_by_country,
     "approx_score_quantiles_by_country": scoring.approx_score_quantiles_by_country,
     "grade_migration": scoring.grade_migration,
+    "score_quantiles_over_time": scoring.score_quantiles_over_time,
+    "score_backtest": scoring.score_backtest,
     "member_score_history": scoring.member_score_history,
     "loan_score_backfill": scoring.loan_score_backfill,
     "default_risk_model": models.default_risk_model,

@@ -195,3 +195,28 @@ def mean_member_scores(scores: DataFrame, card: Scorecard = DEFAULT_CARD, by: tu
         sc.grade_for("loan_score", card.coded_bands, card.grades).alias("loan_final_grade"),
         sc.grade_for("loan_score", card.documented_bands, card.grades).alias("documented_grade"),
     )
+
+
+def score_summaries(scores: DataFrame) -> DataFrame:
+    """``run_date, loan_score, copies``: how often each score occurs on each day.
+
+    The rules can make only so many different scores, so a day's summary stays small.
+    """
+    known = scores.where(F.col("loan_score").isNotNull())
+    return known.groupBy("run_date", F.col("loan_score").cast("double").alias("loan_score")).agg(F.sum("copies").alias("copies"))
+
+
+def rolling_quantiles(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Number and 10th, 50th and 90th percentile of the scores of each span of ``days`` that ends on a summarised day."""
+    ends = summaries.select(F.col("run_date").alias("span_end")).distinct()
+    reaches = F.explode(F.sequence("run_date", F.date_add("run_date", days - 1))).alias("span_end")
+    counted = (
+        summaries.select(reaches, "loan_score", "copies")
+        .join(ends, "span_end", "left_semi")
+        .groupBy("span_end", "loan_score")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    span = Window.partitionBy("span_end")
+    ranked = counted.withColumns({"up_to": F.sum("copies").over(span.orderBy("loan_score")), "scores": F.sum("copies").over(span)})
+    at = lambda share: F.min(F.when(F.col("up_to") >= F.col("scores") * share, F.col("loan_score")))
+    return ranked.groupBy("span_end").agg(F.max("scores").alias("scores"), at(0.1).alias("p10"), at(0.5).alias("p50"), at(0.9).alias("p90"))

@@ -7,7 +7,7 @@ join rather than a per-file lookup loop on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS
@@ -113,3 +113,29 @@ def feed_arrival_audit(listing: DataFrame, feeds: tuple[str, ...] = FEED_NAMES)
     folder_day = F.nullif(F.regexp_extract("path", r"(?:^|/)(\d{4}-\d{2}-\d{2})(?:/|$)", 1), F.lit(""))
     late = F.coalesce(F.col("run_date") > folder_day.try_cast("date"), F.lit(False))
     return named.select("path", "run_date", verdict.alias("verdict"), late.alias("late"))
+
+
+def missing_feed_days(listing: DataFrame, ledger: DataFrame, feeds: tuple[str, ...] = FEED_NAMES) -> DataFrame:
+    """Unbroken runs of days on which a feed was not completed, with the reason.
+
+    The calendar reaches from the first to the last day of any arrival or ledger
+    row, so feeds that never arrived are listed too.  A day is ``not_loaded`` if the
+    feed arrived or was tried, else ``not_arrived``.
+    """
+    arrived = arrival_pairs(listing).select("run_date", "feed", F.lit(False).alias("completed"))
+    tried = ledger.select("run_date", F.col("notebook_name").alias("feed"), (F.col("status") == COMPLETED).alias("completed"))
+    seen = arrived.unionByName(tried).groupBy("run_date", "feed").agg(F.bool_or("completed").alias("completed"))
+    calendar = seen.agg(F.min("run_date").alias("first"), F.max("run_date").alias("last")).where("first IS NOT NULL")
+    grid = calendar.select(F.explode(F.sequence("first", "last")).alias("run_date")).select(
+        "run_date", F.explode(F.array(*map(F.lit, feeds))).alias("feed")
+    )
+    reason = F.when(F.col("completed").isNull(), "not_arrived").otherwise("not_loaded")
+    missing = grid.join(seen, ["run_date", "feed"], "left").where("completed IS NOT TRUE").select("feed", "run_date", reason.alias("reason"))
+    # Successive days of one reason lie equally far from their row numbers.
+    number = F.row_number().over(Window.partitionBy("feed", "reason").orderBy("run_date"))
+    return (
+        missing.withColumn("run", F.date_sub("run_date", number))
+        .groupBy("feed", "reason", "run")
+        .agg(F.min("run_date").alias("first_day"), F.max("run_date").alias("last_day"), F.count(F.lit(1)).cast("int").alias("days"))
+        .select("feed", "first_day", "last_day", "days", "reason")
+    )

@@ -232,3 +232,38 @@ def repeat_borrowing_cohorts(loans: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("members"), F.sum("loans").alias("loans"))
         .withColumn("retention", F.col("members") / F.max(F.when(F.col("months_later") == 0, F.col("members"))).over(cohort))
     )
+
+
+def portfolio_over_time(loans: DataFrame) -> DataFrame:
+    """Loans and funded total per status as known on each drop day.
+
+    Every version of a loan is added to its status on the day it came and taken out
+    on the day of the next one.  Summed up per day and status these changes are few;
+    running totals over them give every day without listing all loans again.
+    """
+    later = Window.partitionBy("loan_id").orderBy("load_date")
+    versions = (
+        loans.where(F.col("loan_id").isNotNull())
+        .groupBy("loan_id", "load_date")
+        .agg(F.max(_label("loan_status")).alias("loan_status"), F.coalesce(F.max("fnd_amt"), F.lit(0.0)).alias("amount"))
+        .withColumn("until", F.lead("load_date").over(later))
+    )
+    change = lambda day, sign: F.struct(F.col(day).alias("as_of"), F.lit(sign).alias("sign"))
+    changes = (
+        versions.select("loan_status", "amount", F.explode(F.array(change("load_date", 1), change("until", -1))).alias("change"))
+        .where("change.as_of IS NOT NULL")
+        .groupBy("change.as_of", "loan_status")
+        .agg(F.sum("change.sign").alias("loans"), F.sum((F.col("amount") * F.col("change.sign")).cast("decimal(38,6)")).alias("funded_total"))
+    )
+    status = Window.partitionBy("loan_status").orderBy("as_of")
+    totals = changes.select(
+        "loan_status",
+        F.col("as_of").alias("since"),
+        F.lead("as_of").over(status).alias("before"),
+        F.sum("loans").over(status).alias("loans"),
+        F.sum("funded_total").over(status).cast("double").alias("funded_total"),
+    ).where("loans > 0")
+    # One entry per drop day; a total holds on each of them until the status changes again.
+    days = F.array(*(F.lit(r[0]) for r in loans.select("load_date").distinct().orderBy("load_date").collect())).cast("array<date>")
+    holds = F.filter(days, lambda d: (d >= F.col("since")) & (F.col("before").isNull() | (d < F.col("before"))))
+    return totals.select(F.explode(holds).alias("as_of"), "loan_status", "loans", "funded_total")

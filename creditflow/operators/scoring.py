@@ -258,6 +258,50 @@ def grade_migration(history: DataFrame, before: dt.date, after: dt.date) -> Data
     )
 
 
+def score_backtest(history: DataFrame, loans: DataFrame) -> DataFrame:
+    """How many members of each first grade were charged off afterwards.
+
+    ``history`` holds members' scores per ``score_date``; ``loans (mem_id, loan_status,
+    load_date)`` what became of them.  Members count if their first score came while
+    they had a loan to repay and none charged off, so no score knows its outcome.
+    """
+    first = history.groupBy("member_id").agg(
+        F.min("score_date").alias("scored"),
+        *(F.min_by(c, "score_date").alias(c) for c in ("loan_score", "loan_final_grade", "documented_grade")),
+    )
+    status = F.coalesce(F.lower(F.trim("loan_status")), F.lit(""))
+    # Per member and day two facts are enough of all their loans.
+    days = loans.where("mem_id IS NOT NULL").groupBy(F.col("mem_id").alias("member_id"), "load_date").agg(
+        F.bool_or(status == "charged off").alias("charged_off"), F.bool_or(status != "fully paid").alias("unpaid")
+    )
+    known = F.col("load_date") <= F.col("scored")
+    members = (
+        first.join(days, "member_id")
+        .groupBy(*first.columns)
+        .agg(
+            F.bool_or(known & F.col("charged_off")).alias("failed_before"),
+            F.bool_or(known & F.col("unpaid")).alias("open"),
+            F.bool_or(~known & F.col("charged_off")).alias("failed"),
+        )
+        .where("open AND NOT failed_before")
+    )
+    grades = F.explode(F.array(*(
+        F.struct(F.lit(bands).alias("bands"), F.col(grade).alias("grade"))
+        for bands, grade in (("coded", "loan_final_grade"), ("documented", "documented_grade"))
+    )))
+    failed = F.count(F.when(F.col("failed"), 1))
+    return (
+        members.select("failed", "loan_score", grades.alias("by"))
+        .groupBy("by.bands", "by.grade")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            failed.alias("charged_off_later"),
+            (failed / F.count(F.lit(1))).alias("charge_off_rate"),
+            F.avg("loan_score").alias("mean_score"),
+        )
+    )
+
+
 def labelled_components(snap: Snapshot, card: Scorecard = DEFAULT_CARD) -> DataFrame:
     """Unweighted component sums of scored rows whose loan is closed, with the outcome.
 

@@ -49,3 +49,8 @@ def recovery_on_charged_off(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_borrowing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of each first-loan month that take further loans, by months since."""
     return portfolio.repeat_borrowing_cohorts(Landing(spark, data_dir).raw("loan_details"))
+
+
+def portfolio_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan portfolio by status as it was known on each drop day."""
+    return portfolio.portfolio_over_time(Landing(spark, data_dir).raw("loan_details"))

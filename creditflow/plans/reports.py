@@ -78,6 +78,12 @@ def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.feed_status(land.listing(), land.ledger())
 
 
+def missing_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which each feed is missing, as ranges with the reason."""
+    land = Landing(spark, data_dir)
+    return ledger.missing_feed_days(land.listing(), land.ledger())
+
+
 def pending_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived (day, feed) pairs not yet completed."""
     land = Landing(spark, data_dir)
@@ -239,16 +245,6 @@ def stratified_loan_sample(spark: SparkSession, data_dir: str, fraction: float =
 # Current state and history ---------------------------------------------------------
 
 
-def loan_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivered version of every loan."""
-    return history.latest_versions(Landing(spark, data_dir).raw("loan_details"), "loan_id")
-
-
-def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivered record of every customer."""
-    return history.latest_versions(Landing(spark, data_dir).raw("loan_customer_data"), "cust_id")
-
-
 def payment_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest payment snapshot of every loan."""
     return history.payment_latest_snapshot(Landing(spark, data_dir).raw("loan_payment"))

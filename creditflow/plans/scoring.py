@@ -146,6 +146,11 @@ def grade_migration(
     return sc.grade_migration(member_score_history(spark, data_dir), before, after)
 
 
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge-offs after each member's first score, per grade and grade bands."""
+    return sc.score_backtest(member_score_history(spark, data_dir), Landing(spark, data_dir).raw("loan_details"))
+
+
 # Scoring from the work tables ------------------------------------------------------
 
 
@@ -192,6 +197,25 @@ def loan_score_run(
     return score_and_publish(spark, wh, d, card)
 
 
+def days_to_score(spark: SparkSession, land: Landing, table: str, by: str) -> list[dt.date]:
+    """Load dates that are no partition of ``table`` yet; one entry per drop day."""
+    done = stored_values(spark, table, by)
+    return sorted(r[0] for r in land.load_dates(SCORED_FEEDS).collect() if r[0] is not None and str(r[0]) not in done)
+
+
+def snapshot_of_days(land: Landing, days: list[dt.date]) -> sc.Snapshot:
+    """The scored feeds of several days, each to be scored against its own drops."""
+    w = {f: land.work(f).where(F.col("run_date").isin(*days)) for f in SCORED_FEEDS}
+    return sc.Snapshot(
+        payments=w["loan_payment"],
+        customers=w["loan_customer_data"],
+        defaulters=w["loan_defaulters"],
+        loans=w["loan_details"],
+        accounts=w["account_details"],
+        by=("run_date",),
+    )
+
+
 def backfill_scores(
     spark: SparkSession,
     land: Landing,
@@ -210,20 +234,10 @@ def backfill_scores(
     path = wh.cooked_path("customers_loan_score_history")
     schema = "member_id string, first_name string, last_name string, state string, country string, loan_score double, loan_final_grade string, score_date date"
     create_external_table(spark, name, spark.createDataFrame([], schema).schema, path, ("score_date",))
-    done = stored_values(spark, name, "score_date")
-    # The set of drop days is small (one per day of loading), not data.
-    todo = sorted(r[0] for r in land.load_dates(SCORED_FEEDS).collect() if r[0] is not None and str(r[0]) not in done)
+    todo = days_to_score(spark, land, name, "score_date")
     for i in range(0, len(todo), days_per_job):
         batch = todo[i : i + days_per_job]
-        w = {f: land.work(f).where(F.col("run_date").isin(*batch)) for f in SCORED_FEEDS}
-        snap = sc.Snapshot(
-            payments=w["loan_payment"],
-            customers=w["loan_customer_data"],
-            defaulters=w["loan_defaulters"],
-            loans=w["loan_details"],
-            accounts=w["account_details"],
-            by=("run_date",),
-        )
+        snap = snapshot_of_days(land, batch)
         graded = sc.loan_grade(snap, card).withColumnRenamed("run_date", "score_date")
         replace_partitions(spark, name, graded, f"{path}-runs/{uuid.uuid4().hex}", "score_date", batch)
     return spark.table(name).select(*sc.GRADED_COLS, "score_date")
@@ -232,3 +246,21 @@ def backfill_scores(
 def loan_score_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Score and grade every load date not yet in the date-partitioned history table."""
     return backfill_scores(spark, Landing(spark, data_dir), warehouse or Warehouse.scratch(spark, "backfill"))
+
+
+def score_quantiles_over_time(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Spread of the loan scores over the 30 days up to each load date.
+
+    Every load date is summarised once in the table ``loan_score_counts``; spans are
+    answered from these summaries, and a new day leaves those of earlier days alone.
+    """
+    land, wh = Landing(spark, data_dir), warehouse or Warehouse.scratch(spark, "quantiles")
+    create_database(spark, wh.cooked_db, f"{wh.root}/cooked")
+    name, path = wh.cooked("loan_score_counts"), wh.cooked_path("loan_score_counts")
+    schema = spark.createDataFrame([], "loan_score double, copies bigint, run_date date").schema
+    create_external_table(spark, name, schema, path)
+    todo = days_to_score(spark, land, name, "run_date")
+    if todo:
+        summaries = counted.score_summaries(counted.counted_scores(snapshot_of_days(land, todo)))
+        replace_partitions(spark, name, summaries, f"{path}-runs/{uuid.uuid4().hex}", "run_date", todo)
+    return counted.rolling_quantiles(spark.table(name))
