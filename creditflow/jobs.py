@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.plans import backlog, current, daily, ingest, models, portfolio, privacy, reports, scoring
 from creditflow.sources.catalog import Warehouse
+from creditflow.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_status": reports.feed_status,
@@ -41,6 +42,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "landing_backlog_load": backlog.landing_backlog_load,
     "rescue_unreadable_values": backlog.rescue_unreadable_values,
     "daily_run": daily.daily_run,
+    "follow_loan_drops": streams.follow_loan_drops,
+    "follow_ledger_status": streams.follow_ledger_status,
+    "follow_funding_totals": streams.follow_funding_totals,
+    "follow_payment_weeks": streams.follow_payment_weeks,
     "erase_member_data": privacy.erase_member_data,
     "investor_exposure": reports.investor_exposure,
     "loan_funding_coverage": reports.loan_funding_coverage,

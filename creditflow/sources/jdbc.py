@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 def read_jdbc_query(
     spark: SparkSession,
     url: str,
-    query: str,
+    query: str | None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Return the result of a query executed by the database.
 
-    For large tables prefer ``dbtable`` with ``partitionColumn``,
+    For large tables give no ``query`` but ``dbtable`` with ``partitionColumn``,
     ``lowerBound``, ``upperBound`` and ``numPartitions`` in ``options`` so the
     read is split across tasks.
     """
+    if (query is None) == ("dbtable" not in (options or {})):
+        raise ValueError("name either a query or a dbtable")
     reader = spark.read.format("jdbc").option("url", url).options(**dict(options or {}))
-    if "dbtable" not in (options or {}):
-        reader = reader.option("query", query)
-    return reader.load()
+    return (reader if query is None else reader.option("query", query)).load()
 
 
 def append_jdbc(

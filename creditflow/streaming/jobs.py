@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from creditflow.feeds import INVESTORS, PAYMENTS
-from creditflow.sources.catalog import create_database
+from creditflow.feeds import INVESTORS, LOANS, PAYMENTS
+from creditflow.sources.catalog import Warehouse, create_database
 from creditflow.streaming import aggregates as agg
+from creditflow.streaming.ingest import StreamPaths, run_feed_ingest
 
 _LEDGER_DROP_SCHEMA = T.StructType(
     [
@@ -112,3 +113,34 @@ def run_late_payment_windows(
     )
     agg.run_append_to_folder(agg.weekly_payment_windows(stream, watermark), sink, checkpoint, "late_payment_windows")
     return spark.read.parquet(sink)
+
+
+# Jobs of (spark, folder) that keep results and progress in a warehouse -------------
+
+
+def _kept(spark: SparkSession, warehouse: Warehouse | None, name: str) -> tuple[StreamTables, str]:
+    wh = warehouse or Warehouse.scratch(spark, name)
+    return StreamTables(wh.cooked_db, f"{wh.root}/cooked"), f"{wh.root}/progress/{name}"
+
+
+def follow_loan_drops(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Clean the loan CSV drops below ``<folder>/load_date=<day>/`` that earlier runs have not taken."""
+    tables, progress = _kept(spark, warehouse, "loan_drops")
+    paths = StreamPaths(folder, f"{tables.root}/loan_drops", progress, f"{tables.root}/loan_drops_archive")
+    return run_feed_ingest(spark, LOANS, paths, fmt="csv")
+
+
+def follow_ledger_status(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Current status per day and feed from the ledger drops in ``folder``."""
+    return run_ledger_status(spark, folder, *_kept(spark, warehouse, "ledger_status"))
+
+
+def follow_funding_totals(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Funding totals per drop day from the investor drops in ``folder``."""
+    return run_daily_funding_totals(spark, folder, *_kept(spark, warehouse, "funding_totals"))
+
+
+def follow_payment_weeks(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Weekly payment counts from the payment drops in ``folder``."""
+    tables, progress = _kept(spark, warehouse, "payment_weeks")
+    return run_late_payment_windows(spark, folder, f"{tables.root}/payment_weeks", progress)

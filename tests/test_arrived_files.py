@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from creditflow import jobs
 from creditflow.feeds import CUSTOMERS, LOANS
 from creditflow.plans import backlog, daily, privacy
 from creditflow.plans.ingest import run_daily_load, work_rows
@@ -56,6 +57,13 @@ def test_backlog_stream_and_daily_load_give_equal_rows(spark, landing, tmp_path)
     assert loans["L2"]["installment"] is None and loans["L2"]["issue_date"] is None and loans["L3"]["purpose"] is None
 
 
+def test_a_stream_job_takes_only_new_drops(spark, tmp_path):
+    wh, folder = Warehouse.scratch(spark, "test-follow"), tmp_path / "drops"
+    for n, day in enumerate(("2024-01-05", "2024-01-06"), start=1):
+        _put(str(folder / f"load_date={day}" / "loan_details.csv"), LOAN_ROWS)
+        assert jobs.JOBS["follow_loan_drops"](spark, str(folder), warehouse=wh).count() == 4 * n
+
+
 def test_fields_that_do_not_fit_are_kept_and_counted(spark, landing):
     wh = Warehouse.scratch(spark, "test-rescue")
     counts = backlog.rescue_unreadable_values(spark, landing, wh).collect()

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditflow.feeds import ACCOUNTS, LOANS
 from creditflow.operators.cleaning import clean_feed
 from creditflow.sources.catalog import Warehouse, query_views, shared_dir, write_and_register
 from creditflow.sources.feeds import read_feed
+from creditflow.sources.jdbc import read_jdbc_query
 from creditflow.sources.landing import Landing
 
 DAY = dt.date(2024, 1, 15)
@@ -88,3 +90,9 @@ def test_landing_listing_feeds_the_arrival_audit(spark):
     assert listing.count() == 3
     got = sorted((r["feed"], r["run_date"]) for r in arrivals(listing).collect())
     assert got == [("LOAN_PAYMENT", DAY.replace(day=5)), ("loan_details", DAY.replace(day=5))]
+
+
+def test_a_database_read_takes_a_query_or_a_table(spark):
+    for query, options in (("SELECT 1", {"dbtable": "t"}), (None, {})):
+        with pytest.raises(ValueError, match="either"):
+            read_jdbc_query(spark, "jdbc:none", query, options)
