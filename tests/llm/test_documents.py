@@ -1,7 +1,6 @@
 """Text operators against plain versions of themselves, on small rows that include odd ones."""
 
 import collections
-import hashlib
 import os
 import random
 import re
