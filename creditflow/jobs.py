@@ -73,6 +73,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "loan_outliers": portfolio.loan_outliers,
     "expected_loss_by_grade": portfolio.expected_loss_by_grade,
     "investor_returns": portfolio.investor_returns,
+    "investor_cash_forecast": portfolio.investor_cash_forecast,
+    "investor_loss_at_risk": portfolio.investor_loss_at_risk,
+    "anonymised_loan_release": portfolio.anonymised_loan_release,
     "recovery_on_charged_off": portfolio.recovery_on_charged_off,
     "portfolio_over_time": portfolio.portfolio_over_time,
     "repeat_borrowing_cohorts": portfolio.repeat_borrowing_cohorts,

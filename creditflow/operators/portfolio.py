@@ -35,6 +35,21 @@ def _number(column: str, dtype: str) -> Column:
     return F.regexp_replace(column, "months|%| ", "").try_cast(dtype)
 
 
+def standard_loans(loans: DataFrame, *more: str) -> DataFrame:
+    """The newest record of every loan with standardised terms, and its raw columns ``more``."""
+    return newest_row(loans.where("loan_id <> 'null'"), "loan_id", "load_date").select(
+        "loan_id",
+        "mem_id",
+        "issue_date",
+        F.col("fnd_amt").alias("funded_amount"),
+        _number("term", "int").alias("term_months"),
+        _number("interest", "double").alias("interest_rate"),
+        _label("loan_status"),
+        _label("purpose"),
+        *more,
+    )
+
+
 def loan_book(
     loans: DataFrame,
     accounts: DataFrame,
@@ -47,16 +62,7 @@ def loan_book(
     without the loan leaves its columns NULL; a feed not given leaves them out.
     All feeds are shuffled once, on the loan id.
     """
-    book = newest_row(loans.where("loan_id <> 'null'"), "loan_id", "load_date").select(
-        "loan_id",
-        "mem_id",
-        "issue_date",
-        F.col("fnd_amt").alias("funded_amount"),
-        _number("term", "int").alias("term_months"),
-        _number("interest", "double").alias("interest_rate"),
-        _label("loan_status"),
-        _label("purpose"),
-    )
+    book = standard_loans(loans)
     account = newest_row(accounts, "loan_id", "load_date").select(
         "loan_id", _label("grade"), _label("home_ownership"), F.col("annual_inc").alias("annual_income")
     )
@@ -99,6 +105,22 @@ def _ratio(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, part / whole)
 
 
+def is_charged_off() -> Column:
+    """Whether a loan of the loan table was charged off."""
+    return F.coalesce(F.col("loan_status") == "CHARGED OFF", F.lit(False))
+
+
+def is_closed() -> Column:
+    """Whether a loan of the loan table is repaid or charged off; unknown states are open."""
+    return is_charged_off() | F.coalesce(F.col("loan_status") == "FULLY PAID", F.lit(False))
+
+
+def unpaid_gap() -> Column:
+    """What was funded of a loan and not repaid yet, never below 0; unknown amounts are 0."""
+    funded, paid = F.coalesce("funded_amount", F.lit(0.0)), F.coalesce(F.col("total_paid").cast("double"), F.lit(0.0))
+    return F.greatest(funded - paid, F.lit(0.0))
+
+
 def expected_loss_by_grade(book: DataFrame) -> DataFrame:
     """Loss to expect on open loans per grade, from the closed loans of the grade.
 
@@ -106,10 +128,8 @@ def expected_loss_by_grade(book: DataFrame) -> DataFrame:
     open loans' gap times the charge-off rate times the part of a charged-off
     loan's amount that is usually lost.
     """
-    charged_off = F.coalesce(F.col("loan_status") == "CHARGED OFF", F.lit(False))
-    closed = charged_off | F.coalesce(F.col("loan_status") == "FULLY PAID", F.lit(False))
+    charged_off, closed, gap = is_charged_off(), is_closed(), unpaid_gap()
     funded = F.coalesce("funded_amount", F.lit(0.0))
-    gap = F.greatest(funded - F.coalesce(F.col("total_paid").cast("double"), F.lit(0.0)), F.lit(0.0))
 
     def total(condition: Column, amount: Column) -> Column:
         return F.sum(F.when(condition, amount).otherwise(0.0))
@@ -141,6 +161,15 @@ def _charged_off(status: str = "loan_status") -> Column:
     return F.coalesce(F.lower(F.trim(status)) == "charged off", F.lit(False))
 
 
+def investor_shares(investors: DataFrame) -> DataFrame:
+    """``investor_id, loan_id, amount``: what each investor put into each loan; re-sent shares count once."""
+    return (
+        distinct_rows_ignoring(investors, cluster_by=("investor_id", "loan_id"))
+        .groupBy("investor_id", "loan_id")
+        .agg(F.coalesce(F.sum("loan_funded_amt"), F.lit(0.0)).alias("amount"))
+    )
+
+
 def investor_returns(investors: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
     """What each investor's shares have paid back, and how much sits in charged-off loans.
 
@@ -149,11 +178,7 @@ def investor_returns(investors: DataFrame, loans: DataFrame, payments: DataFrame
     An investor's shares of one loan are added up first, so a large investor is
     spread over its loans before the join.
     """
-    shares = (
-        distinct_rows_ignoring(investors, cluster_by=("investor_id", "loan_id"))
-        .groupBy("investor_id", "loan_id")
-        .agg(F.coalesce(F.sum("loan_funded_amt"), F.lit(0.0)).alias("amount"))
-    )
+    shares = investor_shares(investors)
     funded = loans.groupBy("loan_id").agg(F.max("fnd_amt").alias("funded"), F.max(_charged_off()).alias("lost"))
     repaid = payments.groupBy("loan_id").agg(F.max("total_pymnt_rec").cast("double").alias("repaid"))
     traced = F.coalesce((F.col("funded") > 0) & F.col("repaid").isNotNull(), F.lit(False))

@@ -404,16 +404,18 @@ FROM tot t LEFT JOIN lead l ON l.load_date = t.load_date"""
 
 # Every load date scored against its own snapshot: each CTE keeps load_date and
 # every join also matches it.
-def _newest(feed: str, order: str) -> str:
-    """The newest row of each loan in a feed; ties go to the greatest row."""
+def _newest(feed: str, order: str, key: str = "loan_id") -> str:
+    """The newest row of each loan (or other ``key``) in a feed; ties go to the greatest row."""
     columns = {
         "loan_details": "mem_id acc_id loan_amt fnd_amt term interest installment issue_date loan_status purpose title disbursement_method",
         "account_details": "acc_id mem_id grade sub_grade emp_title emp_length home_ownership annual_inc verification_status tot_hi_cred_lim application_type annual_inc_joint verification_status_joint",
         "loan_defaulters": "mem_id def_id delinq_2yrs delinq_amnt pub_rec pub_rec_bankruptcies inq_last_6mths total_rec_late_fee hardship_flag hardship_type hardship_length hardship_amount",
+        "loan_customer_data": "cust_id fst_name lst_name prm_status age state country",
         "loan_payment": "mem_id latest_transaction_id funded_amnt_inv total_pymnt_rec installment last_pymnt_amnt next_pymnt_d pymnt_method",
     }[feed].split()
     by = ", ".join(f"{c} DESC NULLS LAST" for c in [*order.split(), *columns])
-    return f"SELECT * FROM {feed} WHERE loan_id <> 'null' QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY {by}) = 1"
+    known = "loan_id <> 'null'" if key == "loan_id" else f"{key} IS NOT NULL"
+    return f"SELECT * FROM {feed} WHERE {known} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {by}) = 1"
 
 
 def _label(c: str) -> str:
@@ -507,7 +509,36 @@ loans AS (SELECT as_of, loan_id, max(nullif(nullif(upper(trim(loan_status)), '')
   FROM known WHERE age = 1 GROUP BY as_of, loan_id)
 SELECT as_of, loan_status, count(*) AS loans, coalesce(sum(amount), 0) AS funded_total FROM loans GROUP BY as_of, loan_status"""
 
+INVESTOR_CASH_FORECAST_SQL = f"""WITH book AS ({LOAN_BOOK_SQL}),
+l AS (SELECT b.loan_id, b.issue_date, b.term_months, b.funded_amount, CAST(n.installment AS DOUBLE) AS installment
+  FROM book b JOIN ({_newest("loan_details", "load_date")}) n USING (loan_id)
+  WHERE coalesce(b.loan_status, '') NOT IN ('FULLY PAID', 'CHARGED OFF') AND term_months IN (36, 60)
+    AND b.issue_date IS NOT NULL AND n.installment IS NOT NULL AND funded_amount > 0),
+due AS (SELECT *, CAST(issue_date + to_months(CAST(n AS INTEGER)) AS DATE) AS day
+  FROM (SELECT *, unnest(generate_series(1, term_months)) AS n FROM l)),
+s AS (SELECT DISTINCT * EXCLUDE (load_date) FROM loan_investors)
+SELECT investor_id, CAST(date_trunc('month', day) AS DATE) AS due_month, count(DISTINCT loan_id) AS loans,
+  sum(coalesce(loan_funded_amt, 0) / funded_amount * installment) AS expected_amount
+FROM s JOIN due USING (loan_id) WHERE day > (SELECT max(load_date) FROM loan_details) GROUP BY ALL"""
+
+ANONYMISED_LOAN_RELEASE_SQL = f"""WITH book AS ({LOAN_BOOK_SQL}),
+c AS (SELECT mem_id, country, state, CASE WHEN age BETWEEN 18 AND 25 THEN 'Youngsters' WHEN age BETWEEN 26 AND 35 THEN 'Working class'
+    WHEN age BETWEEN 36 AND 45 THEN 'Middle Age' ELSE 'Senior Citizens' END AS age_range
+  FROM ({_newest("loan_customer_data", "load_date", "mem_id")})),
+l AS (SELECT b.*, country, state, age_range, coalesce('m' || b.mem_id, '') AS member FROM book b LEFT JOIN c ON b.mem_id = c.mem_id),
+one AS (SELECT country, state, age_range, count(DISTINCT member) >= 10 AS fine FROM l GROUP BY ALL),
+l1 AS (SELECT l.*, fine FROM l JOIN one ON (l.country, l.state, l.age_range) IS NOT DISTINCT FROM (one.country, one.state, one.age_range)),
+two AS (SELECT country, age_range, count(DISTINCT member) >= 10 AS wide FROM l1 WHERE NOT fine GROUP BY ALL),
+l2 AS (SELECT l1.*, NOT fine AND coalesce(wide, false) AS wide FROM l1
+  LEFT JOIN two ON (l1.country, l1.age_range) IS NOT DISTINCT FROM (two.country, two.age_range))
+SELECT CAST(date_trunc('month', issue_date) AS DATE) AS issue_month, funded_amount, term_months, interest_rate, loan_status, purpose, grade,
+  CASE WHEN fine OR wide THEN country ELSE '*' END AS country, CASE WHEN fine THEN state ELSE '*' END AS state,
+  CASE WHEN fine OR wide THEN age_range ELSE '*' END AS age_range
+FROM l2 WHERE fine OR wide OR (SELECT count(DISTINCT member) >= 10 FROM l2 WHERE NOT fine AND NOT wide)"""
+
 REFERENCE_SQL = {
+    "investor_cash_forecast": INVESTOR_CASH_FORECAST_SQL,
+    "anonymised_loan_release": ANONYMISED_LOAN_RELEASE_SQL,
     "loan_book": LOAN_BOOK_SQL,
     "loan_outliers": LOAN_OUTLIERS_SQL,
     "expected_loss_by_grade": EXPECTED_LOSS_BY_GRADE_SQL,
