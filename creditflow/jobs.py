@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "follow_ledger_status": streams.follow_ledger_status,
     "follow_funding_totals": streams.follow_funding_totals,
     "follow_payment_weeks": streams.follow_payment_weeks,
+    "follow_live_scores": streams.follow_live_scores,
     "erase_member_data": privacy.erase_member_data,
     "investor_exposure": reports.investor_exposure,
     "loan_funding_coverage": reports.loan_funding_coverage,

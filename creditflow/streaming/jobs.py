@@ -16,6 +16,7 @@ from creditflow.feeds import INVESTORS, LOANS, PAYMENTS
 from creditflow.sources.catalog import Warehouse, create_database
 from creditflow.streaming import aggregates as agg
 from creditflow.streaming.ingest import StreamPaths, run_feed_ingest
+from creditflow.streaming.live_scores import LiveScores, run_live_scores
 
 _LEDGER_DROP_SCHEMA = T.StructType(
     [
@@ -144,3 +145,9 @@ def follow_payment_weeks(spark: SparkSession, folder: str, warehouse: Warehouse
     """Weekly payment counts from the payment drops in ``folder``."""
     tables, progress = _kept(spark, warehouse, "payment_weeks")
     return run_late_payment_windows(spark, folder, f"{tables.root}/payment_weeks", progress)
+
+
+def follow_live_scores(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every member's current score, kept up from the Parquet drops below ``<folder>/<feed>/load_date=<day>/``."""
+    wh = warehouse or Warehouse.scratch(spark, "live_scores")
+    return run_live_scores(spark, folder, LiveScores(spark, wh), f"{wh.root}/progress/live_scores")
