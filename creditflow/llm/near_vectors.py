@@ -10,9 +10,14 @@ A vector has one list for its own component and one for all others, so that many
 close copies leave room for a weaker link to another group.  Every link seen
 between two components joins them, whether a list has room for it or not; what
 was joined then moves to the list of the own component, and the search goes on
-until it joins nothing more.  Links are finally counted over the whole component.
-An audit compares sample vectors with all others; while it finds links that the
-graph missed, they are added and the graph is built on from more blocks.
+until it joins nothing more.  Only nodes with a new neighbour, or one whose component
+changed, are looked at again.
+
+Then an audit compares sample vectors with all others, and the graph is built on from
+more blocks, until a whole turn joins nothing and the audit finds no missed link.  In
+every turn the lists of other components may be twice as long where they are saturated:
+full of neighbours so close below the threshold that a link may hide behind them.
+Links are finally counted over the whole component.
 
 Equal vectors are one node of the graph with a count.
 
@@ -36,6 +41,8 @@ from creditflow.llm.scratch import stored
 from creditflow.llm.vectors import matrix, runs, small_batches, usable_vectors
 
 LIST_LENGTH = 8
+#: A full list whose last neighbour is at most this far below the threshold is saturated.
+SATURATED_WITHIN = 0.05
 BLOCK_VECTORS = 512
 PLANE_SETS = 4
 #: Vectors that the audit compares with all others, at least; more in large tables.
@@ -120,25 +127,32 @@ def _block_neighbours(placed: DataFrame, count: int, seeds: range, threshold: fl
     )
 
 
-def _shortened(pairs: DataFrame) -> DataFrame:
-    """Keep every node's ``LIST_LENGTH`` nearest known neighbours of either kind, and all joined components."""
+def _shortened(pairs: DataFrame, longest: int, close: float) -> DataFrame:
+    """Keep every node's ``LIST_LENGTH`` nearest known neighbours of either kind, and all joined components.
+
+    In other components, up to ``longest`` neighbours with a similarity of ``close`` stay.
+    """
     nearest = Window.partitionBy("a", "kind").orderBy(F.desc("similarity"), "b")
     distinct = pairs.groupBy("a", "b", (F.col("kind") == JOINED).alias("joined")).agg(
         F.max("similarity").alias("similarity"), F.max("kind").alias("kind"), F.min("new").alias("new")
     )
     ranked = distinct.withColumn("place", F.row_number().over(nearest))
-    return ranked.where(F.col("joined") | (F.col("place") <= LIST_LENGTH)).select("a", "b", "similarity", "kind", "new")
+    more = (F.col("kind") == OUTSIDE) & (F.col("similarity") >= close) & (F.col("place") <= longest)
+    return ranked.where(F.col("joined") | (F.col("place") <= LIST_LENGTH) | more).select("a", "b", "similarity", "kind", "new")
 
 
-def _refined(placed: DataFrame, pairs: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """Compare every node and its neighbours with each other and update their lists."""
+def _refined(placed: DataFrame, pairs: DataFrame, turn: int, threshold: float, longest: int, close: float) -> DataFrame:
+    """Compare every node that has a new neighbour, and its neighbours, with each other and update their lists."""
     lists = pairs.where(F.col("kind") != JOINED)
 
-    def floor(kind: int):
+    def floor(kind: int, longest: int):
         own = F.when(F.col("kind") == kind, F.col("similarity"))
-        return F.when(F.count(own) >= LIST_LENGTH, F.min(own)).otherwise(-2.0)
+        full = F.when(F.count(own) >= longest, F.min(own)).when(F.count(own) >= LIST_LENGTH, F.least(F.min(own), F.lit(close)))
+        return full.otherwise(-2.0)
 
-    floors = lists.groupBy(F.col("a").alias("node")).agg(floor(INSIDE).alias("inner"), floor(OUTSIDE).alias("outer"))
+    floors = lists.groupBy(F.col("a").alias("node")).agg(
+        floor(INSIDE, LIST_LENGTH).alias("inner"), floor(OUTSIDE, longest).alias("outer")
+    )
     # Of the nodes that list a node, others take part in every turn.
     some = Window.partitionBy("b", "kind").orderBy(F.xxhash64("a", "b", F.lit(turn)))
     back = lists.withColumn("place", F.row_number().over(some)).where(F.col("place") <= LIST_LENGTH)
@@ -148,6 +162,8 @@ def _refined(placed: DataFrame, pairs: DataFrame, turn: int, threshold: float) -
         .unionByName(placed.select(F.col("node").alias("centre"), "node"))
         .distinct()
     )
+    changed = lists.where("new = 1").select(F.explode(F.array("a", "b")).alias("centre")).distinct()
+    around = around.join(changed, "centre", "left_semi")
     known = placed.join(floors, "node", "left").select(
         "node", "component", "unit", F.coalesce("inner", F.lit(-2.0)).alias("inner"), F.coalesce("outer", F.lit(-2.0)).alias("outer")
     )
@@ -165,24 +181,31 @@ def _refined(placed: DataFrame, pairs: DataFrame, turn: int, threshold: float) -
         .sortWithinPartitions("centre")
         .mapInArrow(compare, _PAIRS)
     )
-    return _shortened(pairs.withColumn("new", F.lit(0)).unionByName(found.withColumn("new", F.lit(1))))
+    return _shortened(pairs.withColumn("new", F.lit(0)).unionByName(found.withColumn("new", F.lit(1))), longest, close)
 
 
 def _merged(placed: DataFrame, joined: DataFrame) -> DataFrame:
-    """``placed`` with the least component of those that ``joined (a, b)`` connects."""
+    """``placed`` with the least component of those that ``joined (a, b)`` connects, and whether it is another now."""
     merged = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("merged"))
     return stored(
-        placed.join(merged, "component", "left").select("node", "copies", "unit", F.coalesce("merged", "component").alias("component")),
+        placed.join(merged, "component", "left").select(
+            "node",
+            "copies",
+            "unit",
+            F.coalesce("merged", "component").alias("component"),
+            F.coalesce(F.col("merged") != F.col("component"), F.lit(False)).alias("moved"),
+        ),
         "placed",
     )
 
 
 def _sorted_out(lists: DataFrame, placed: DataFrame) -> DataFrame:
-    """Neighbours by whether they are in one component now."""
+    """Neighbours by whether they are in one component now; those that moved count as new."""
     a = placed.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
-    b = placed.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
+    b = placed.select(F.col("node").alias("b"), F.col("component").alias("of_b"), "moved")
     kind = F.when(F.col("of_a") == F.col("of_b"), INSIDE).otherwise(OUTSIDE)
-    return stored(lists.join(a, "a").join(b, "b").select("a", "b", "similarity", kind.alias("kind"), "new"), "lists")
+    new = F.when(F.col("moved"), 1).otherwise(F.col("new")).alias("new")
+    return stored(lists.join(a, "a").join(b, "b").select("a", "b", "similarity", kind.alias("kind"), new), "lists")
 
 
 def _missed_links(placed: DataFrame, count: int, attempt: int, threshold: float) -> DataFrame:
@@ -262,24 +285,30 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95) -> DataFra
     nodes = stored(classes.withColumn("length", length).select("node", "copies", "vector", unit.alias("unit")), "nodes")
     placed = nodes.select("node", "copies", "unit", F.col("node").alias("component"))
     count, lists, turns = nodes.count(), None, counted()
+    close = threshold - SATURATED_WITHIN
     for attempt in counted():
+        longest, settled = LIST_LENGTH << attempt, attempt > 0
         seeds = range(attempt * PLANE_SETS, (attempt + 1) * PLANE_SETS)
-        found = _block_neighbours(placed, count, seeds, threshold).withColumn("new", F.lit(1))
-        pairs = stored(_shortened(found if lists is None else found.unionByName(lists)), "lists")
+        # Later turns look again only around neighbours close enough to lead to a missed link.
+        new = F.col("similarity") >= (close if attempt else -2.0)
+        found = _block_neighbours(placed, count, seeds, threshold).withColumn("new", new.cast("int"))
+        pairs = stored(_shortened(found if lists is None else found.unionByName(lists), longest, close), "lists")
         while True:
             joined, lists = pairs.where(F.col("kind") == JOINED), pairs.where(F.col("kind") != JOINED)
             merging = not joined.isEmpty()
             if merging:
+                settled = False
                 placed = _merged(placed, joined)
                 lists = _sorted_out(lists, placed)
             elif pairs.where("new = 1").count() <= 0.01 * LIST_LENGTH * count:
                 break
-            pairs = stored(_refined(placed, lists, next(turns), threshold), "lists")
+            pairs = stored(_refined(placed, lists, next(turns), threshold, longest, close), "lists")
         missed = _missed_links(placed, count, attempt, threshold)
-        if missed.isEmpty():
+        if not missed.isEmpty():
+            placed = _merged(placed, missed)
+            lists = _sorted_out(lists, placed)
+        elif settled:
             break
-        placed = _merged(placed, missed)
-        lists = _sorted_out(lists, placed)
     counts = _link_counts(placed, threshold)
     links = (
         nodes.select("node", "vector", "copies")
