@@ -22,7 +22,15 @@ from creditflow.operators import counted_scores as counted
 from creditflow.operators.cleaning import clean_feed
 from creditflow.operators.snapshot import Snapshot
 from creditflow.plans.scoring import RECORDS
-from creditflow.sources.catalog import Warehouse, create_database, create_external_table, replace_partitions
+from creditflow.sources.catalog import (
+    Warehouse,
+    checkpoint_table,
+    create_database,
+    create_external_table,
+    replace_partitions,
+    switch_partitions,
+    write_partitions,
+)
 
 #: Choose so many that a bucket is written by one task with ease; tables keep their number.
 BUCKETS = 16
@@ -53,10 +61,18 @@ def feed_records(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def _newest(records: DataFrame) -> DataFrame:
-    """All distinct rows that carry the latest day of their record."""
-    latest = Window.partitionBy("feed", "mem_id", "record").orderBy(F.desc("load_date"))
-    ranked = records.withColumn("age", F.rank().over(latest)).where("age = 1").drop("age")
-    return ranked.dropDuplicates(["feed", "digest"])
+    """All distinct rows that carry the latest day of their record.
+
+    The rows lie sorted by bucket and member, so they are shuffled once and each task
+    writes few buckets; the records of a member with very many are divided among tasks.
+    """
+    key = ["bucket", "mem_id", "feed", "record"]
+    versions = Window.partitionBy(*key).orderBy(F.desc("load_date"), "digest")
+    ranked = records.repartitionByRange(*key).withColumns(
+        {"latest": F.first("load_date").over(versions), "previous": F.lag("digest").over(versions)}
+    )
+    newest = F.col("load_date").eqNullSafe(F.col("latest")) & ~F.col("digest").eqNullSafe(F.col("previous"))
+    return ranked.where(newest).select(*records.columns)
 
 
 def score_members(records: DataFrame, card: Scorecard = DEFAULT_CARD) -> DataFrame:
@@ -100,26 +116,28 @@ class LiveScores:
         known = self.spark.table(self.records).select(*arrived.columns)
         record = ["bucket", "feed", "mem_id", "record"]
         latest = known.groupBy(*record).agg(F.max("load_date").alias("latest"))
+        # Only what tells rows apart is compared; the rows themselves are merged once, below.
         new = (
-            arrived.join(known.select("bucket", "feed", "digest"), ["bucket", "feed", "digest"], "left_anti")
+            arrived.select(*record, "load_date", "digest")
+            .join(known.select("bucket", "feed", "digest"), ["bucket", "feed", "digest"], "left_anti")
             .join(latest, record, "left")
             .where("latest IS NULL OR load_date >= latest")
-            .select(*arrived.columns)
         )
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        members = checkpoint_table(new.select("bucket", "mem_id").distinct(), f"{self.wh.root}/staging/members/{uuid.uuid4().hex}")
+        touched = [r[0] for r in members.select("bucket").distinct().collect()]
         if not touched:
             return
-        known = known.where(F.col("bucket").isin(touched))
-        members = new.select("bucket", "mem_id").distinct()
-        theirs = _newest(known.join(members, ["bucket", "mem_id"], "left_semi").unionByName(new))
-        scores = score_members(theirs, self.card).withColumn("bucket", F.pmod(F.xxhash64("member_id"), F.lit(self.buckets)).cast("int"))
-        others = self.spark.table(self.scores).where(F.col("bucket").isin(touched))
+        in_touched = F.col("bucket").isin(touched)
+        path = self._path("work/score_records")
+        merged = _newest(known.unionByName(arrived).where(in_touched))
+        stored = write_partitions(merged, path, "bucket")
+        scores = score_members(stored.join(members, ["bucket", "mem_id"], "left_semi"), self.card)
+        scores = scores.withColumn("bucket", F.pmod(F.xxhash64("member_id"), F.lit(self.buckets)).cast("int"))
+        others = self.spark.table(self.scores).where(in_touched)
         others = others.join(members.select("bucket", F.col("mem_id").alias("member_id")), ["bucket", "member_id"], "left_anti")
         # Scores first: after a stop in between, the batch's rows still count as new.
         replace_partitions(self.spark, self.scores, others.unionByName(scores), self._path("cooked/live_scores"), "bucket", touched)
-        replace_partitions(
-            self.spark, self.records, _newest(known.unionByName(new)), self._path("work/score_records"), "bucket", touched
-        )
+        switch_partitions(self.spark, self.records, stored, path, "bucket", touched)
 
     def _path(self, table: str) -> str:
         return f"{self.wh.root}/{table}-merges/{uuid.uuid4().hex}"

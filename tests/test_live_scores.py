@@ -8,7 +8,7 @@ from creditflow.feeds import SCORED_FEEDS
 from creditflow.plans.scoring import member_score_history
 from creditflow.sources.catalog import Warehouse, shared_dir
 from creditflow.sources.landing import Landing
-from creditflow.streaming.live_scores import LiveScores, feed_records, run_live_scores
+from creditflow.streaming.live_scores import LiveScores, _newest, feed_records, run_live_scores
 
 
 def _bag(df):
@@ -49,3 +49,13 @@ def test_streamed_scores_equal_scoring_all_rows_anew(spark, odd_dir):
     files = _files(live)
     live.take_in(feed_records(feeds["loan_payment"], "loan_payment"))
     assert _bag(live.table()) == second and _files(live) == files
+
+
+def test_records_are_shuffled_once_to_find_the_newest(spark):
+    """The whole rows are the largest part of what the job moves."""
+    rows = [(1, "m", "loans", ["a"], day, digest) for day, digest in ((1, "x"), (2, "y"), (2, "y"), (2, "z"))]
+    records = spark.createDataFrame(rows, "bucket int, mem_id string, feed string, record array<string>, load_date int, digest string")
+    newest = _newest(records)
+    assert sorted(r["digest"] for r in newest.collect()) == ["y", "z"]
+    assert newest._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert newest._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 0
