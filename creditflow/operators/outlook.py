@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from creditflow.operators.portfolio import (
 #: Scenarios simulated per investor.  The 95th percentile of so many is, but for one
 #: investor in ten billion, within one percent of probability of the true one.
 SCENARIOS = 20_000
+#: Up to so many loans, all possible losses take less time than the scenarios.
+EXACT_LOANS = 20
 #: Loans of one investor that are simulated together.
 SLICE_LOANS = 50_000
 
@@ -77,12 +80,39 @@ def _scenario_losses(rate: np.ndarray, loss: np.ndarray, seed: int) -> np.ndarra
     return totals
 
 
+def _sums(rate: np.ndarray, loss: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every total loss that some loans can make, ascending, and the probability of each."""
+    totals, chances = np.zeros(1), np.ones(1)
+    for p, amount in zip(rate, loss):
+        totals, chances = np.concatenate([totals, totals + amount]), np.concatenate([chances * (1 - p), chances * p])
+    order = np.argsort(totals)
+    return totals[order], chances[order]
+
+
+def _exact_quantile(rate: np.ndarray, loss: np.ndarray, q: float = 0.95) -> float:
+    """The smallest total loss that is not exceeded with probability ``q``.
+
+    The loans are split into halves, whose totals are few; those of all loans are never listed.
+    """
+    (some, chance), (rest, chances) = _sums(rate[::2], loss[::2]), _sums(rate[1::2], loss[1::2])
+    up_to = np.concatenate([[0.0], np.cumsum(chances)])
+    low, high = some[0] + rest[0] - 1, some[-1] + rest[-1]
+    rounding = 1e-15 * max(abs(low), abs(high))
+    while high - low > rounding and (middle := (low + high) / 2) not in (low, high):
+        if chance @ up_to[np.searchsorted(rest, middle - some, "right")] < q - 1e-12:
+            low = middle
+        else:
+            high = middle
+    # The next total above ``low`` is the one that was closed in on.
+    return float((some + np.append(rest, np.inf)[np.searchsorted(rest, low - some, "right")]).min())
+
+
 def investor_loss_at_risk(investors: DataFrame, book: DataFrame, slice_loans: int = SLICE_LOANS) -> DataFrame:
     """Expected loss of each investor on open loans, and the loss that only one case in twenty exceeds.
 
     Each open loan fails with the charge-off rate of its grade, independently of the
-    others, and then loses the grade's usual part of what is unpaid.  Losses are
-    simulated per investor.  Those with more than ``slice_loans`` loans are cut into
+    others, and then loses the grade's usual part of what is unpaid.  The losses of up to
+    ``EXACT_LOANS`` loans are worked out exactly, those of more are simulated.  Investors with more than ``slice_loans`` loans are cut into
     slices, whose losses are added up scenario by scenario, so no task holds them whole.
     """
     rates = expected_loss_by_grade(book).select(F.col("grade").alias("rated"), "charge_off_rate", "loss_severity")
@@ -105,28 +135,39 @@ def investor_loss_at_risk(investors: DataFrame, book: DataFrame, slice_loans: in
         "investor_id",
         part.alias("part"),
         F.coalesce("slices", F.lit(1)).alias("slices"),
-        "loan_id",
         borne.alias("exposure"),
         F.col("charge_off_rate").alias("rate"),
         (borne * F.col("loss_severity")).alias("loss"),
     )
 
-    def simulate(key: tuple[pa.Scalar, ...], shares: pa.Table) -> pa.Table:
-        shares = shares.sort_by("loan_id")
-        exposure, rate, loss = (shares[c].to_numpy() for c in ("exposure", "rate", "loss"))
-        # The seed follows from the key, so a repeated task gives the same result.
-        losses = _scenario_losses(rate, loss, zlib.crc32(repr([k.as_py() for k in key]).encode()))
-        if shares["slices"][0].as_py() == 1:
-            losses = np.quantile(losses, [0.95], method="inverted_cdf")
-        columns = [[key[0].as_py()], [len(loss)], [exposure.sum()], [rate @ loss], [losses]]
-        return pa.table(columns, schema=pa.schema(
-            [("investor_id", pa.string()), ("loans", pa.int64()), ("exposure", pa.float64()),
-             ("expected_loss", pa.float64()), ("losses", pa.list_(pa.float64()))]
-        ))
-
-    simulated = exposed.groupBy("investor_id", "part").applyInArrow(
-        simulate, "investor_id string, loans long, exposure double, expected_loss double, losses array<double>"
-    )
+    def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            open_loans, losses = batch["open_loans"], []
+            rates, amounts = (open_loans.values.field(i).to_numpy() for i in (0, 1))
+            ends = open_loans.offsets.to_numpy()
+            for row, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+                rate, loss = rates[start:end], amounts[start:end]
+                whole, failing = batch["slices"][row].as_py() == 1, rate > 0
+                if whole and failing.sum() <= EXACT_LOANS:
+                    losses.append([_exact_quantile(rate[failing], loss[failing])])
+                    continue
+                # The seed follows from the key, so a repeated task gives the same result.
+                key = [batch[k][row].as_py() for k in ("investor_id", "part")]
+                scenarios = _scenario_losses(rate, loss, zlib.crc32(repr(key).encode()))
+                losses.append(np.quantile(scenarios, [0.95], method="inverted_cdf") if whole else scenarios)
+            kept = [batch[c] for c in ("investor_id", "loans", "exposure", "expected_loss")]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(losses, pa.list_(pa.float64()))], ["investor_id", "loans", "exposure", "expected_loss", "losses"]
+            )
+
+    # One row per investor, or slice of one; its loans are sorted, so a repeated task finds the same order.
+    simulated = exposed.groupBy("investor_id", "part").agg(
+        F.max("slices").alias("slices"),
+        F.count("*").alias("loans"),
+        F.sum("exposure").alias("exposure"),
+        F.sum(F.col("rate") * F.col("loss")).alias("expected_loss"),
+        F.sort_array(F.collect_list(F.struct("rate", "loss"))).alias("open_loans"),
+    ).mapInArrow(simulate, "investor_id string, loans long, exposure double, expected_loss double, losses array<double>")
     sums = ("loans", "exposure", "expected_loss")
     return (
         simulated.select("investor_id", *sums, F.posexplode("losses").alias("scenario", "loss"))

@@ -2,6 +2,9 @@
 
 import os
 
+import numpy as np
+
+from creditflow.operators import outlook
 from creditflow.plans.backlog import landing_backlog_load
 from creditflow.sources.catalog import Warehouse, shared_dir
 
@@ -21,3 +24,12 @@ def test_backlog_stores_no_second_copy_of_the_drops(spark):
     (row,) = landing_backlog_load(spark, _landed(spark), wh).collect()
     assert (row["status"], row["rows_loaded"], row["distinct_keys"]) == ("completed", 2, 1)
     assert "staging" not in os.listdir(wh.root.removeprefix("file:"))
+
+
+def test_few_loans_have_their_exact_loss_at_risk():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 2, 7, 12):
+        rate, loss = rng.choice([0.02, 0.1, 0.4, 1.0], n), rng.integers(0, 500, n).astype(float)
+        totals, chances = outlook._sums(rate, loss)
+        expected = totals[np.searchsorted(np.cumsum(chances), 0.95 - 1e-12)]
+        assert np.isclose(outlook._exact_quantile(rate, loss), expected, atol=1e-9)
