@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 from creditflow.operators import outlook
-from creditflow.plans.backlog import landing_backlog_load
+from creditflow.plans.backlog import landing_backlog_load, rescue_unreadable_values
 from creditflow.sources.catalog import Warehouse, shared_dir
 
 
@@ -26,6 +26,12 @@ def test_backlog_stores_no_second_copy_of_the_drops(spark):
     assert "staging" not in os.listdir(wh.root.removeprefix("file:"))
 
 
+def test_rescued_fields_come_straight_from_the_drops(spark):
+    wh = Warehouse.scratch(spark, "test-rescue")
+    assert [r["rescued"] for r in rescue_unreadable_values(spark, _landed(spark), wh).collect()] == [1]
+    assert "staging" not in os.listdir(wh.root.removeprefix("file:"))
+
+
 def test_few_loans_have_their_exact_loss_at_risk():
     rng = np.random.default_rng(5)
     for n in (0, 1, 2, 7, 12):
