@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS, SCORED_FEEDS
@@ -35,10 +35,23 @@ def erase_rescued(spark: SparkSession, wh: Warehouse, feed: str, members: DataFr
         rows = spark.table(name)
         touched = [r[0] for r in rows.join(members, "member_id", "left_semi").select("run_date").distinct().collect()]
         if touched:
-            left = rows.where(F.col("run_date").isin(*touched)).join(members, "member_id", "left_anti").select(*rows.columns)
+            left = without_members(rows.where(F.col("run_date").isin(*touched)), members)
             keep_rescued(spark, wh, feed, left, touched)
 
 
+def without_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``rows (member_id, run_date, ...)`` that belong to none of ``members``, together by day.
+
+    A mark for every day and member to erase is sorted in among the rows, so these are
+    shuffled once, for the removal and for writing them by day.
+    """
+    key = ["run_date", "member_id"]
+    marks = rows.select(*key).join(members, "member_id", "left_semi").distinct().withColumn("erased", F.lit(True))
+    marked = rows.unionByName(marks, allowMissingColumns=True).repartitionByRange(*key)
+    erased = F.max("erased").over(Window.partitionBy(*key))
+    return marked.withColumn("erased", erased).where("erased IS NULL").select(*rows.columns)
+
+
 def erase_members(spark: SparkSession, wh: Warehouse, members: DataFrame) -> DataFrame:
     """Remove the rows of ``members (member_id)`` from the work tables and the published scores.
 
@@ -58,7 +71,7 @@ def erase_members(spark: SparkSession, wh: Warehouse, members: DataFrame) -> Dat
         days = marked.groupBy("run_date").agg(F.count(F.lit(1)), F.count("erased")).collect()
         touched = [day for day, _, removed in days if removed]
         if touched:
-            left = rows.where(F.col("run_date").isin(*touched)).join(members, "member_id", "left_anti")
+            left = without_members(rows.where(F.col("run_date").isin(*touched)), members)
             load_cleaned(spark, wh, feed, left, touched)
         erase_rescued(spark, wh, feed, members)
         return [(spec.table, *day) for day in days]

@@ -1,11 +1,13 @@
 """What keeps jobs on large tables small: rows are moved and stored no more often than needed."""
 
+import datetime as dt
 import os
 
 import numpy as np
 
 from creditflow.operators import outlook
 from creditflow.plans.backlog import landing_backlog_load, rescue_unreadable_values
+from creditflow.plans.privacy import without_members
 from creditflow.sources.catalog import Warehouse, shared_dir
 
 
@@ -32,6 +34,14 @@ def test_rescued_fields_come_straight_from_the_drops(spark):
     assert "staging" not in os.listdir(wh.root.removeprefix("file:"))
 
 
+def test_members_are_removed_in_one_shuffle_of_the_rows(spark):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = [(m, d, i) for d in days for i, m in enumerate(("a", "a", "b", None, None, "A"))]
+    table = spark.createDataFrame(rows, "member_id string, run_date date, n int")
+    left = without_members(table, spark.createDataFrame([("a",), ("c",)], "member_id string"))
+    assert sorted(left.collect(), key=repr) == sorted((r for r in table.collect() if r["member_id"] != "a"), key=repr)
+
+
 def test_few_loans_have_their_exact_loss_at_risk():
     rng = np.random.default_rng(5)
     for n in (0, 1, 2, 7, 12):
