@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 
+from creditflow.functions import columns
 from creditflow.operators import outlook
 from creditflow.plans.backlog import landing_backlog_load, rescue_unreadable_values
 from creditflow.plans.privacy import without_members
@@ -42,6 +43,13 @@ def test_members_are_removed_in_one_shuffle_of_the_rows(spark):
     assert sorted(left.collect(), key=repr) == sorted((r for r in table.collect() if r["member_id"] != "a"), key=repr)
 
 
+def test_tables_with_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(columns, "TASK_ROWS", 10)
+    rows = spark.range(1000).selectExpr("id % 500 AS id", "id AS load_date")
+    distinct = columns.distinct_rows_ignoring(rows, cluster_by=("id",))
+    assert distinct.count() == 500 and distinct.rdd.getNumPartitions() > 100
+
+
 def test_few_loans_have_their_exact_loss_at_risk():
     rng = np.random.default_rng(5)
     for n in (0, 1, 2, 7, 12):
