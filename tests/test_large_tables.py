@@ -4,12 +4,16 @@ import datetime as dt
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from creditflow.functions import columns
 from creditflow.operators import outlook
 from creditflow.plans.backlog import landing_backlog_load, rescue_unreadable_values
+from creditflow.plans.ingest import load_all_drops
 from creditflow.plans.privacy import without_members
+from creditflow.sources import catalog
 from creditflow.sources.catalog import Warehouse, shared_dir
+from creditflow.sources.landing import Landing
 
 
 def _landed(spark, day="2024-01-02"):
@@ -50,6 +54,18 @@ def test_tables_with_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
     assert distinct.count() == 500 and distinct.rdd.getNumPartitions() > 100
 
 
+def test_one_large_drop_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "SORTED_ROWS", 50)
+    folder = f"{shared_dir(spark)}/test-drops-{os.urandom(4).hex()}"
+    day = "IF(id < 990, DATE '2024-01-01', DATE '2024-01-02') AS load_date"
+    values = "'c' AS cust_id, 'm' AS mem_id, 'A' AS fst_name, 'B' AS lst_name, 'TRUE' AS prm_status, 30 AS age, 'S' AS state, 'C' AS country"
+    spark.range(1000).coalesce(1).selectExpr(*values.split(", "), day).write.parquet(f"{folder}/loan_customer_data.parquet")
+    table = load_all_drops(spark, Landing(spark, folder), Warehouse.scratch(spark, "test-drops"), "loan_customer_data")
+    files = spark.table(table).groupBy("run_date", F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 1000 and max(f["count"] for f in files) <= 100
+    assert sum(f["count"] for f in files if f["run_date"] == dt.date(2024, 1, 2)) == 10
+
+
 def test_few_loans_have_their_exact_loss_at_risk():
     rng = np.random.default_rng(5)
     for n in (0, 1, 2, 7, 12):
