@@ -63,10 +63,11 @@ def feed_records(rows: DataFrame, feed: str) -> DataFrame:
 def _newest(records: DataFrame) -> DataFrame:
     """All distinct rows that carry the latest day of their record.
 
-    The rows lie sorted by bucket and member, so they are shuffled once and each task
+    The rows lie sorted by bucket, feed and member, so they are shuffled once and each task
     writes few buckets; the records of a member with very many are divided among tasks.
+    Scoring reads one feed at a time and skips the stretches of the others.
     """
-    key = ["bucket", "mem_id", "feed", "record"]
+    key = ["bucket", "feed", "mem_id", "record"]
     versions = Window.partitionBy(*key).orderBy(F.desc("load_date"), "digest")
     ranked = records.repartitionByRange(*key).withColumns(
         {"latest": F.first("load_date").over(versions), "previous": F.lag("digest").over(versions)}

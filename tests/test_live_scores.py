@@ -59,3 +59,11 @@ def test_records_are_shuffled_once_to_find_the_newest(spark):
     assert sorted(r["digest"] for r in newest.collect()) == ["y", "z"]
     assert newest._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
     assert newest._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 0
+
+
+def test_rows_of_a_feed_lie_together(spark):
+    """Scoring reads the stored records feed by feed and skips the others'."""
+    rows = [(1, m, feed, [r], 1, f"{m}{feed}{r}") for m in ("a", "b", None) for feed in ("loans", "payments") for r in ("x", None)]
+    records = spark.createDataFrame(rows, "bucket int, mem_id string, feed string, record array<string>, load_date int, digest string")
+    feeds = [r["feed"] for r in _newest(records).collect()]
+    assert feeds == ["loans"] * 6 + ["payments"] * 6
