landing_backlog_load: parse sound CSV drops once

Symptom: every landed CSV file was parsed twice, once for its work table and once to look for fields that don't fit their columns.
Evidence: on the small input of the profiler, six scans read all 500,876 landed rows again and wrote nothing, for 6.6 of 52.5 CPU seconds.
Fix: loading the work table also notes the days whose files have unfit values or rows with more or fewer fields. Only those files are read again for the fields to keep.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2212 -> 2050 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 15.53 -> 11.23 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10435 -> 7985 s, shuffle 20.94 -> 20.94 GB, spill 0.50 -> 0.49 GB, read 93.04 -> 67.26 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2321 -> 1987 s, shuffle 3.53 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 16.68 -> 12.00 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,7 +7,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.feeds import FEEDS
@@ -15,7 +15,7 @@ from creditflow.operators import ledger as led
 from creditflow.operators.cleaning import clean_feed
 from creditflow.plans.ingest import LEDGER_SCHEMA, commit_ledger, current_ledger, ensure_work_table, load_cleaned
 from creditflow.sources.catalog import Warehouse, checkpoint_table, create_database, create_external_table, replace_partitions
-from creditflow.sources.feeds import conform, read_text_drops, rescued_fields
+from creditflow.sources.feeds import conform, doubtful, read_text_drops, rescued_fields
 from creditflow.sources.landing import list_landing_files
 
 RESCUED_SCHEMA = "feed string, run_date date, column_name string, rescued bigint"
@@ -57,10 +57,14 @@ def _load_files(spark: SparkSession, wh: Warehouse, feed: str, files: list[Lande
     spec, paths, days = FEEDS[feed], [f.path for f in files], sorted({f.day for f in files})
     day = F.regexp_extract(F.col("_metadata.file_path"), LANDED_FILE, 1).cast("date")
     archive_files(spark, paths, day, f"{wh.root}/archive/{feed}/{uuid.uuid4().hex}")
-    rows = read_text_drops(spark, paths, spec, run_date=day)
+    seen = Observation()
+    doubtful_days = F.collect_set(F.when(doubtful(spec), F.col("run_date")))
+    rows = read_text_drops(spark, paths, spec, run_date=day).observe(seen, doubtful_days.alias("doubtful"))
     # Every file holds one day, so neither table needs a shuffle.
-    keep_rescued(spark, wh, feed, rescued_fields(rows, spec), days)
     load_cleaned(spark, wh, feed, clean_feed(conform(rows, spec, keep=("run_date",)), spec, F.col("run_date")), days)
+    # Most drops are sound; only the others are read again, for the fields that did not fit.
+    again = [f.path for f in files if f.day in seen.get["doubtful"]]
+    keep_rescued(spark, wh, feed, rescued_fields(read_text_drops(spark, again, spec, run_date=day), spec), days)
 
 
 def archive_files(spark: SparkSession, paths: list[str], day: Column, archive: str) -> None:

@@ -8,6 +8,8 @@ dialect; Parquet drops are conformed the same way, so both land on identical row
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,12 @@ def read_text_drops(
     return text_values(drops, spec, *(column.alias(name) for name, column in extra.items()))
 
 
+def doubtful(spec: FeedSpec) -> Column:
+    """Whether a row of :func:`read_text_drops` may have :func:`rescued_fields`: it has an unfit value, or more or fewer fields than its feed."""
+    unfit = (F.col(n).isNotNull() & F.col(n).try_cast(t).isNull() for n, t, _ in spec.columns if t != "string")
+    return reduce(or_, unfit, F.col(RECORD).isNotNull())
+
+
 def rescued_fields(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every field of ``rows (..., run_date)`` that the feed's typed columns can't hold.
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from creditflow.functions import columns
 from creditflow.operators import outlook
+from creditflow.plans import backlog
 from creditflow.plans.backlog import landing_backlog_load, rescue_unreadable_values
 from creditflow.plans.ingest import load_all_drops
 from creditflow.plans.privacy import without_members
 from creditflow.sources import catalog
 from creditflow.sources.catalog import Warehouse, shared_dir
+from creditflow.sources.feeds import read_text_drops
 from creditflow.sources.landing import Landing
 
 
@@ -39,6 +41,26 @@ def test_rescued_fields_come_straight_from_the_drops(spark):
     assert "staging" not in os.listdir(wh.root.removeprefix("file:"))
 
 
+def test_only_drops_with_unfit_fields_are_read_again(spark, monkeypatch):
+    """A sound day beside one with an age that is no number, one with a surplus field and one without rows; all made up for the test."""
+    folder, wh, read = _landed(spark), Warehouse.scratch(spark, "test-again"), []
+    names = "cust_id,mem_id,fst_name,lst_name,prm_status,age,state,country\n"
+    for day, rows in (("2024-01-03", "c1,m1,A,B,true,30,S,C\n,,,,,,,\n"), ("2024-01-04", "c1,m1,A,B,true,30,S,C,x\n"), ("2024-01-05", "")):
+        os.makedirs(f"{folder.removeprefix('file:')}/{day}")
+        with open(f"{folder.removeprefix('file:')}/{day}/loan_customer_data.csv", "w") as file:
+            file.write(names + rows)
+
+    def noted(session, paths, *args, **extra):
+        read.append(sorted(p.split("/")[-2] for p in paths))
+        return read_text_drops(session, paths, *args, **extra)
+
+    monkeypatch.setattr(backlog, "read_text_drops", noted)
+    rescued = rescue_unreadable_values(spark, folder, wh).collect()
+    assert sorted((str(r["run_date"]), r["column_name"], r["rescued"]) for r in rescued) == [("2024-01-02", "age", 1), ("2024-01-04", "_extra", 1)]
+    assert read == [["2024-01-02", "2024-01-03", "2024-01-04", "2024-01-05"], ["2024-01-02", "2024-01-04"]]
+    assert spark.table(wh.work("customer_details")).count() == 5
+
+
 def test_members_are_removed_in_one_shuffle_of_the_rows(spark):
     days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
     rows = [(m, d, i) for d in days for i, m in enumerate(("a", "a", "b", None, None, "A"))]
