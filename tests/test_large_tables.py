@@ -61,6 +61,22 @@ def test_only_drops_with_unfit_fields_are_read_again(spark, monkeypatch):
     assert spark.table(wh.work("customer_details")).count() == 5
 
 
+def test_partitions_are_switched_without_reading_their_rows(spark):
+    wh = Warehouse.scratch(spark, "test-switch")
+    table, path = wh.work("numbers"), f"{wh.root}/work/numbers-load"
+    rows = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "n int, bucket int")
+    catalog.create_database(spark, wh.work_db, f"{wh.root}/work")
+    catalog.create_external_table(spark, table, rows.schema, wh.work_path("numbers"), ("bucket",))
+    written = catalog.write_partitions(rows, path, "bucket")
+    spark.sparkContext.setJobGroup(path, "switch")
+    catalog.switch_partitions(spark, table, written, path, "bucket", [1, 2])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job writes the folder for values without rows.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(path)) == 1
+    assert sorted(r["n"] for r in spark.table(table).collect()) == [1, 2]
+    assert catalog.stored_values(spark, table, "bucket") == {"1", "2"}
+
+
 def test_members_are_removed_in_one_shuffle_of_the_rows(spark):
     days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
     rows = [(m, d, i) for d in days for i, m in enumerate(("a", "a", "b", None, None, "A"))]
